@@ -1,0 +1,8 @@
+from compare import assert_same
+
+from spreadbook import jobs
+from spreadbook.plans.kpis_sql import MONTHLY_PAYMENT_KPIS_SQL
+
+
+def test_monthly_payment_kpis_matches_sql(spark, small_dir):
+    assert_same(jobs.monthly_payment_kpis(spark, small_dir), small_dir, MONTHLY_PAYMENT_KPIS_SQL)

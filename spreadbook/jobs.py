@@ -18,6 +18,8 @@ from spreadbook.plans import analysis, kpis, legacy, quality, reports
 from spreadbook.sources import files
 from spreadbook.sources.schemas import INPUT_TABLES
 from spreadbook.sources.tables import Tables
+from spreadbook.streaming import attempts as streams
+from spreadbook.streaming.repricing import IncrementalPricer, run_incremental_pricing
 
 PRICING_INPUTS = [
     "payment_attempts",
@@ -425,3 +427,58 @@ def export_priced_tables_csv(spark: SparkSession, path: str) -> DataFrame:
     """Priced payments and monthly pricing as CSV folders under the checkpoint folder."""
     return files.export_priced_tables_csv(spark, path, files.job_output_dir(spark, "csv"))
 
+
+
+# Streaming -----------------------------------------------------------------------------------
+
+
+def _pricer(spark: SparkSession, path: str) -> tuple[IncrementalPricer, str]:
+    t = Tables(spark, path)
+    out = files.job_output_dir(spark, "incremental")
+    pricer = IncrementalPricer(out, t.subscriptions, t.account_risk_profiles, t.tariff_payment_conditions,
+                               t.payment_system_volume_tiers)
+    run_incremental_pricing(streams.attempt_stream(spark, path), pricer, f"{out}/_checkpoint")
+    return pricer, out
+
+
+def reprice_changed_months(spark: SparkSession, path: str) -> DataFrame:
+    """Price the attempt stream incrementally, repricing provider-months whose tier moved."""
+    pricer, _ = _pricer(spark, path)
+    return pricer.priced(spark)
+
+
+def stream_monthly_kpis(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly KPIs kept current as attempts stream in, late tier moves included."""
+    pricer, _ = _pricer(spark, path)
+    return pricer.monthly_kpis(spark)
+
+
+def stream_dedupe_attempts(spark: SparkSession, path: str) -> DataFrame:
+    """Each attempt forwarded once to an append-only table."""
+    streams.use_rocksdb_state_store(spark)
+    out = files.job_output_dir(spark, "dedupe")
+    return streams.run_stream_dedupe(streams.attempt_stream(spark, path), out)
+
+
+def stream_provider_month_volume(spark: SparkSession, path: str) -> DataFrame:
+    """Running valid volume per provider and month from the attempt stream."""
+    streams.use_rocksdb_state_store(spark)
+    out = files.job_output_dir(spark, "volume")
+    streams.run_provider_month_volume(streams.attempt_stream(spark, path), out)
+    return streams.read_snapshot(spark, f"{out}/volume", streams.VOLUME_SCHEMA)
+
+
+def stream_tier_crossing_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """Alerts when a provider's running monthly volume reaches a higher tier floor."""
+    streams.use_rocksdb_state_store(spark)
+    out = files.job_output_dir(spark, "alerts")
+    tiers_table = Tables(spark, path).payment_system_volume_tiers
+    streams.run_provider_month_volume(streams.attempt_stream(spark, path), out, tiers_table)
+    return streams.read_alerts(spark, out)
+
+
+def stream_hourly_payment_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Hourly attempt counts and amounts by status from the attempt stream."""
+    streams.use_rocksdb_state_store(spark)
+    out = files.job_output_dir(spark, "hourly")
+    return streams.run_hourly_payment_counts(streams.attempt_stream(spark, path), out)

@@ -164,7 +164,26 @@ def price_payments(
     """
     conformed = conform_payment_attempts(attempts)
     pricing = monthly_provider_pricing(conformed, tiers).checkpoint(eager=True)
+    payments = price_conformed(
+        conformed, subscriptions, risk_profiles, conditions, pricing, hot_min_rows=hot_min_rows
+    )
+    return PricingResult(payments=payments, monthly_pricing=pricing)
+
+
+def price_conformed(
+    conformed: DataFrame,
+    subscriptions: DataFrame,
+    risk_profiles: DataFrame,
+    conditions: DataFrame,
+    pricing: DataFrame,
+    *,
+    hot_min_rows: int | None = None,
+) -> DataFrame:
+    """Price conformed attempts (copies allowed) against a given monthly provider pricing.
 
+    ``pricing`` must be small and cheap to count (stored or checkpointed);
+    it must hold a row for every provider-month of the attempts.
+    """
     risk = risk_profiles.select(
         "account_id", F.col("risk_surcharge_rate").alias("_risk_rate"), F.lit(True).alias("_has_risk")
     )
@@ -239,4 +258,4 @@ def price_payments(
         money(amount * (client - cost)).alias("platform_fee_amount"),
         money(amount * (F.lit(1) - client)).alias("merchant_net_amount"),
     )
-    return PricingResult(payments=payments, monthly_pricing=pricing)
+    return payments

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from spreadbook.operators.attempts import conform_payment_attempts
+from spreadbook.functions.joins import shuffle_partitions
 from spreadbook.operators.pricing import PRICED_COLUMNS, price_payments
 from spreadbook.sources.schemas import INPUT_TABLES, MONTHLY_PRICING, PRICED_PAYMENTS, column_names
 from spreadbook.sources.tables import Tables, read_table
@@ -53,6 +53,22 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def clustered_for_write(df: DataFrame, partition_columns: list[str], spread_column: str,
+                        buckets: int | None = None) -> DataFrame:
+    """Gather each output partition's rows into a few tasks before a partitioned write.
+
+    Without this every task writes a file into every partition it holds rows
+    for (tasks x partitions small files).  Rows are hashed on the partition
+    columns plus a bucket of ``spread_column``, so a partition gets at most
+    ``buckets`` files and a large partition is still spread over that many
+    tasks.  The default is one bucket per 8 shuffle partitions.
+    """
+    if buckets is None:
+        buckets = max(1, shuffle_partitions(df.sparkSession) // 8)
+    bucket = F.pmod(F.xxhash64(F.col(spread_column)), F.lit(buckets))
+    return df.repartition(*[F.col(c) for c in partition_columns], bucket)
+
+
 def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
@@ -101,7 +117,8 @@ def publish_priced_tables(spark: SparkSession, path: str, out: str) -> dict[str,
     )
     version_dir = f"{out.rstrip('/')}/v={new_version()}"
     result.monthly_pricing.write.mode("error").parquet(f"{version_dir}/payment_system_monthly_pricing")
-    result.payments.write.mode("error").partitionBy("pricing_month").parquet(f"{version_dir}/payments")
+    payments = clustered_for_write(result.payments, ["pricing_month"], "payment_id")
+    payments.write.mode("error").partitionBy("pricing_month").parquet(f"{version_dir}/payments")
     mark_complete(spark, version_dir)
     return {
         "payment_system_monthly_pricing": read_published(spark, out, "payment_system_monthly_pricing", MONTHLY_PRICING),
@@ -234,7 +251,10 @@ def load_payment_tables(spark: SparkSession, path: str, out: str) -> DataFrame:
         version_dir = f"{out.rstrip('/')}/v={new_version()}"
         for name, df in tables.items():
             if name == "payment_attempts":
-                df = df.withColumn("payment_month", conform_payment_attempts(df).payment_month)
+                df = clustered_for_write(
+                    df.withColumn("payment_month", F.trunc(F.col("created_at").cast("date"), "month")),
+                    ["payment_month"], "payment_id",
+                )
                 df.write.mode("error").partitionBy("payment_month").parquet(f"{version_dir}/{name}")
             else:
                 df.write.mode("error").parquet(f"{version_dir}/{name}")

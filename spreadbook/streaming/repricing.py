@@ -106,7 +106,8 @@ class IncrementalPricer:
         stored_touched = stored.join(F.broadcast(pairs), ["payment_system_id", "pricing_month"], "left_semi")
         batch_ids = bounded_broadcast(conformed.select("payment_id"))
         seen = stored.select("payment_id").join(batch_ids, "payment_id", "left_semi")
-        new = conformed.join(seen, "payment_id", "left_anti").select(*_ATTEMPT_COLUMNS)
+        # Materialised before any write: the stored files read here are replaced below.
+        new = conformed.join(seen, "payment_id", "left_anti").select(*_ATTEMPT_COLUMNS).checkpoint(eager=True)
 
         candidates = (
             stored_touched.select(*_ATTEMPT_COLUMNS).unionByName(new).checkpoint(eager=True)

@@ -5,6 +5,8 @@ from compare import assert_same
 
 from spreadbook import jobs
 from spreadbook.operators import pricing_sql, providers_sql, risk_sql, subscriptions_sql
+from spreadbook.sources import files_sql
+from spreadbook.streaming import streams_sql
 from spreadbook.plans import analysis_sql, kpis_sql, legacy_sql, quality_sql, reports_sql
 
 CASES = {
@@ -65,6 +67,10 @@ CASES = {
     "graduated_provider_pricing": analysis_sql.GRADUATED_PROVIDER_PRICING_SQL,
     "total_platform_revenue": analysis_sql.TOTAL_PLATFORM_REVENUE_SQL,
     "price_payments": pricing_sql.PRICE_PAYMENTS_SQL,
+    "load_payment_tables": files_sql.LOAD_PAYMENT_TABLES_SQL,
+    "export_priced_tables_csv": files_sql.EXPORT_PRICED_TABLES_CSV_SQL,
+    "stream_provider_month_volume": streams_sql.STREAM_PROVIDER_MONTH_VOLUME_SQL,
+    "stream_tier_crossing_alerts": streams_sql.STREAM_TIER_CROSSING_ALERTS_SQL,
 }
 
 

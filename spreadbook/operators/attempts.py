@@ -46,22 +46,26 @@ def conform_payment_attempts(raw: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_payment_attempts(raw: DataFrame) -> DataFrame:
-    """One row per ``payment_id`` with its stored values and the number of extra copies.
+def distinct_attempts(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each payment once.
 
-    Copies of a payment are identical, so any copy carries its values.  The
-    aggregation combines map-side, so a shuffle moves at most one row per
-    payment and map task.
+    Rows sharing a ``payment_id`` are identical copies, so grouping on all
+    columns keeps exactly one row per payment.  Grouping on every column
+    (rather than on the id with ``first`` of the rest) keeps the aggregate a
+    hash aggregate that combines map-side, with no sort of the fact.
     """
-    values = [F.any_value(c).alias(c) for c in ATTEMPT_COLUMNS[1:]]
-    return raw.groupBy("payment_id").agg(
-        *values, (F.count(F.lit(1)) - F.lit(1)).cast(LongType()).alias("duplicate_copies")
+    return raw.select(*(columns or ATTEMPT_COLUMNS)).distinct()
+
+
+def dedupe_payment_attempts(raw: DataFrame) -> DataFrame:
+    """One row per ``payment_id`` with its stored values and the number of extra copies."""
+    return raw.groupBy(*ATTEMPT_COLUMNS).agg(
+        (F.count(F.lit(1)) - F.lit(1)).cast(LongType()).alias("duplicate_copies")
     ).select(*ATTEMPT_COLUMNS, "duplicate_copies")
 
 
 def valid_payments(raw: DataFrame) -> DataFrame:
     """Distinct payments that succeeded and are not deleted, with ``is_deleted`` false."""
-    distinct = raw.dropDuplicates(["payment_id"])
-    return distinct.filter(is_valid()).select(
+    return distinct_attempts(raw).filter(is_valid()).select(
         *ATTEMPT_COLUMNS[:-1], F.lit(False).alias("is_deleted")
     )

@@ -23,11 +23,14 @@ small, size-checked and broadcast.
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadbook.functions.exact import WHOLE
 from spreadbook.functions.joins import (
     SALT,
     bounded_broadcast,
@@ -61,6 +64,8 @@ PRICED_COLUMNS = [
     "merchant_net_amount",
 ]
 
+_EPOCH = dt.datetime(1970, 1, 1)
+
 _FACT_VALUES = ["payment_system_id", "created_at", "amount", "status", "is_deleted", "payment_month"]
 
 
@@ -71,7 +76,7 @@ def subscription_periods(subscriptions: DataFrame) -> DataFrame:
     """
     return (
         subscriptions.select("subscription_id", "account_id", "tariff_id", "valid_from", "paid_till")
-        .dropDuplicates(["subscription_id"])
+        .distinct()
         .filter(F.col("valid_from") < F.col("paid_till"))
     )
 
@@ -109,18 +114,19 @@ def _period_lookup(
         & (F.col("created_at") < F.col("_p_till")),
         "left",
     )
-    winner = F.max(
-        F.when(
-            F.col("_p_id").isNotNull(),
-            F.struct(
-                F.col("_p_from").alias("valid_from"),
-                F.col("_p_id").alias("subscription_id"),
-                *[F.col(f"_p_{c}").alias(c) for c in period_fields],
-            ),
-        )
-    ).alias("_period")
-    values = [F.any_value(c).alias(c) for c in _FACT_VALUES if c in attempts.columns]
-    return joined.groupBy("account_id", SALT, "payment_id").agg(*values, winner)
+    # One exact, orderable key per period: latest valid_from, then highest subscription_id.
+    # Scalar max_by buffers keep the aggregate a hash aggregate (a struct buffer would force a sort).
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), F.col("_p_from")).cast(WHOLE)
+    order = (micros * F.lit(Decimal(10**20)).cast(WHOLE) + F.col("_p_id").cast(WHOLE)).cast(WHOLE)
+    joined = joined.withColumn("_p_order", order)
+    picks = [F.max_by(F.col(src), F.col("_p_order")).alias(name) for name, src in
+             [("valid_from", "_p_from"), ("subscription_id", "_p_id")] + [(c, f"_p_{c}") for c in period_fields]]
+    keys = ["account_id", SALT, "payment_id"] + [c for c in _FACT_VALUES if c in attempts.columns]
+    grouped = joined.groupBy(*keys).agg(F.max("_p_order").alias("_p_order"), *picks)
+    fields = ["valid_from", "subscription_id", *period_fields]
+    return grouped.select(
+        *keys, F.when(F.col("_p_order").isNotNull(), F.struct(*fields)).alias("_period")
+    )
 
 
 def attach_tariff(attempts: DataFrame, subscriptions: DataFrame, *, hot_min_rows: int | None = None) -> DataFrame:

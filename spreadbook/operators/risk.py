@@ -56,7 +56,8 @@ def _lookup(mapping: dict[str, str], key: Column) -> Column:
 
 
 def _clip(x: Column, bounds: tuple[str, str]) -> Column:
-    return F.least(F.greatest(x, _dec(bounds[0])), _dec(bounds[1]))
+    """Clip to ``bounds``; NULL stays NULL (``greatest`` and ``least`` alone would skip it)."""
+    return F.when(x.isNotNull(), F.least(F.greatest(x, _dec(bounds[0])), _dec(bounds[1])))
 
 
 def score_account_risk(accounts: DataFrame, noise: str | None = None,

@@ -39,7 +39,7 @@ def build_subscription_periods(
         F.coalesce(F.col("closed_at"), F.lit(as_of).cast("timestamp_ntz")).alias("_end"),
     )
     points = (
-        subscriptions.dropDuplicates(["subscription_id"])
+        subscriptions.distinct()
         .filter(F.col("valid_from") < F.col("paid_till"))
         .groupBy("account_id", F.col("valid_from").alias("changed_at"))
         .agg(F.max(F.struct("subscription_id", "tariff_id", "purchased_at")).alias("_p"))
@@ -88,7 +88,7 @@ def latest_tariff_distribution(subscriptions: DataFrame, tariffs: DataFrame) ->
 
 def tariff_migration_matrix(subscriptions: DataFrame) -> DataFrame:
     """Moves between tariffs from one subscription period to the next, per account."""
-    rows = subscriptions.dropDuplicates(["subscription_id"]).filter(F.col("valid_from") < F.col("paid_till"))
+    rows = subscriptions.distinct().filter(F.col("valid_from") < F.col("paid_till"))
     order = Window.partitionBy("account_id").orderBy("valid_from", "subscription_id")
     moves = rows.select(
         "account_id",
@@ -110,7 +110,7 @@ def tariff_in_force_at(subscriptions: DataFrame, instants: DataFrame) -> DataFra
     """
     periods = (
         subscriptions.select("subscription_id", "account_id", "tariff_id", "valid_from", "paid_till")
-        .dropDuplicates(["subscription_id"])
+        .distinct()
         .filter(F.col("valid_from") < F.col("paid_till"))
         .withColumnRenamed("account_id", "_s_account")
     )

@@ -26,6 +26,7 @@ from spreadbook.functions.measures import (
     flag_valid,
     valid_aggs,
 )
+from spreadbook.operators.attempts import distinct_attempts
 from spreadbook.functions.quantiles import exact_median, round_half_up
 from spreadbook.sources.schemas import MONEY, TOTAL
 
@@ -82,7 +83,7 @@ def monthly_payment_kpis(priced: DataFrame) -> DataFrame:
 
 def payment_status_distribution(attempts: DataFrame) -> DataFrame:
     """Distinct payments by status and deletion flag, with their share of all payments."""
-    distinct = attempts.dropDuplicates(["payment_id"]).select(
+    distinct = distinct_attempts(attempts, ["payment_id", "status", "is_deleted"]).select(
         "status", F.coalesce(F.col("is_deleted"), F.lit(False)).alias("is_deleted")
     )
     counts = distinct.groupBy("status", "is_deleted").agg(F.count(F.lit(1)).cast(LongType()).alias("payment_count"))
@@ -100,7 +101,7 @@ def payment_status_distribution(attempts: DataFrame) -> DataFrame:
 def monthly_status_mix(attempts: DataFrame) -> DataFrame:
     """Monthly share of each status among distinct, non-deleted attempts."""
     kept = (
-        attempts.dropDuplicates(["payment_id"])
+        distinct_attempts(attempts, ["payment_id", "created_at", "status", "is_deleted"])
         .filter(~F.coalesce(F.col("is_deleted"), F.lit(False)))
         .select(F.trunc(F.col("created_at").cast("date"), "month").alias("payment_month"), "status")
     )

@@ -90,7 +90,7 @@ class IncrementalPricer:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        conformed = conform_payment_attempts(batch).dropDuplicates(["payment_id"]).checkpoint(eager=True)
+        conformed = conform_payment_attempts(batch).distinct().checkpoint(eager=True)
         touched = [
             (r["payment_system_id"], r["payment_month"])
             for r in conformed.select("payment_system_id", "payment_month").distinct().collect()

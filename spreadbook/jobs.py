@@ -21,15 +21,6 @@ from spreadbook.sources.tables import Tables
 from spreadbook.streaming import attempts as streams
 from spreadbook.streaming.repricing import IncrementalPricer, run_incremental_pricing
 
-PRICING_INPUTS = [
-    "payment_attempts",
-    "subscriptions",
-    "account_risk_profiles",
-    "tariff_payment_conditions",
-    "payment_system_volume_tiers",
-]
-
-
 def _priced(t: Tables) -> pricing_ops.PricingResult:
     return pricing_ops.price_payments(
         t.payment_attempts,
@@ -482,3 +473,18 @@ def stream_hourly_payment_counts(spark: SparkSession, path: str) -> DataFrame:
     streams.use_rocksdb_state_store(spark)
     out = files.job_output_dir(spark, "hourly")
     return streams.run_hourly_payment_counts(streams.attempt_stream(spark, path), out)
+
+
+# Further analyses ----------------------------------------------------------------------------
+
+
+def merchant_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    """Share of each creation-month cohort of merchants making valid payments N months later."""
+    t = Tables(spark, path)
+    return analysis.merchant_cohort_retention(attempt_ops.valid_payments(t.payment_attempts), t.accounts)
+
+
+def provider_routing_savings(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly provider cost against routing all valid volume at the month's cheapest provider rate."""
+    result = _priced(Tables(spark, path))
+    return analysis.provider_routing_savings(result.payments, result.monthly_pricing)

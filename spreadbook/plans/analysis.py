@@ -23,6 +23,7 @@ from spreadbook.functions.measures import (
     FEES,
     GMV,
     N,
+    PCT2,
     PCT3,
     REV,
     finish,
@@ -363,3 +364,63 @@ def approx_transacting_accounts_by_month(valid: DataFrame, rsd: float = 0.01) ->
         "successful_payments",
         F.greatest(F.col("_approx"), F.lit(1)).cast(LongType()).alias("approx_transacting_accounts"),
     )
+
+
+def merchant_cohort_retention(valid: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Merchants of each creation-month cohort with a valid payment ``months_since_creation`` months later.
+
+    ``valid`` holds one row per valid payment.  The fact is first reduced to
+    distinct (merchant, month) pairs with a map-side-combining aggregate, so
+    the join to the merchant dimension moves one row per active merchant-month.
+    Payments before a merchant's creation month are not counted.
+    """
+    active = valid.select(
+        "account_id", F.trunc(F.col("created_at").cast("date"), "month").alias("payment_month")
+    ).distinct()
+    cohorts = accounts.select("account_id", F.trunc(F.col("created_at").cast("date"), "month").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("_size"))
+    since = (
+        (F.year("payment_month") - F.year("cohort_month")) * 12 + F.month("payment_month") - F.month("cohort_month")
+    )
+    counts = (
+        active.join(cohorts, "account_id", "inner")
+        .select("cohort_month", since.alias("months_since_creation"))
+        .filter(F.col("months_since_creation") >= 0)
+        .groupBy("cohort_month", "months_since_creation")
+        .agg(F.count(F.lit(1)).cast(LongType()).alias("active_accounts"))
+    )
+    return counts.join(sizes, "cohort_month", "inner").select(
+        "cohort_month",
+        F.col("months_since_creation").cast("int").alias("months_since_creation"),
+        F.col("_size").cast(LongType()).alias("cohort_accounts"),
+        "active_accounts",
+        pct(F.col("active_accounts"), F.col("_size"), 2, num_scale=0, den_scale=0, result=PCT2).alias("retention_pct"),
+    )
+
+
+def provider_routing_savings(priced: DataFrame, pricing: DataFrame) -> DataFrame:
+    """Each month's provider cost against routing all valid volume at that month's cheapest cost rate.
+
+    The cheapest rate is the lowest tier cost any provider reached that
+    month; moving volume would also move tiers, so this is a first-order
+    estimate of the value of routing, not a repricing.
+    """
+    sums = (
+        flag_valid(priced)
+        .filter(F.col("_valid"))
+        .groupBy(F.col("pricing_month").alias("payment_month"))
+        .agg(F.sum("amount").alias("_gmv"), F.sum("payment_system_fee_amount").alias("_cost"))
+    )
+    cheapest = pricing.groupBy(F.col("pricing_month").alias("payment_month")).agg(
+        F.min("provider_cost_rate").alias("cheapest_cost_rate")
+    )
+    joined = sums.join(cheapest, "payment_month", "inner")
+    routed = F.round(F.col("_gmv") * F.col("cheapest_cost_rate"), 2).cast(TOTAL)
+    return joined.select(
+        "payment_month",
+        F.col("_gmv").cast(TOTAL).alias("gross_payment_volume"),
+        F.col("_cost").cast(TOTAL).alias("actual_provider_cost"),
+        "cheapest_cost_rate",
+        routed.alias("routed_provider_cost"),
+        (F.col("_cost").cast(TOTAL) - routed).cast(TOTAL).alias("potential_saving"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from spreadbook.functions.duck import measure_list, pct, ratio, select_finished
+from spreadbook.functions.duck import measure_list, month, pct, ratio, select_finished
 from spreadbook.operators.pricing_sql import MONTHLY_PRICING_CTES, PRICED_CTES
 
 PROVIDER_MONTH_ECONOMICS_SQL = f"""WITH {PRICED_CTES},
@@ -187,3 +187,36 @@ SELECT c.payment_month, CAST(coalesce(tx.rev, 0) AS DECIMAL(22,2)) AS transactio
   CAST(coalesce(subs.billed, 0) AS BIGINT) AS billed_accounts,
   CAST(coalesce(tx.rev, 0) + coalesce(subs.price, 0) AS DECIMAL(22,2)) AS total_revenue
 FROM cal c LEFT JOIN tx ON tx.payment_month = c.payment_month LEFT JOIN subs ON subs.payment_month = c.payment_month"""
+
+
+MERCHANT_COHORT_RETENTION_SQL = f"""WITH active AS (
+  SELECT DISTINCT account_id, {month('created_at')} AS payment_month FROM payment_attempts
+  WHERE status = 'succeeded' AND NOT coalesce(is_deleted, false)
+), cohorts AS (
+  SELECT account_id, {month('created_at')} AS cohort_month FROM accounts
+), sizes AS (
+  SELECT cohort_month, count(*) AS size FROM cohorts GROUP BY cohort_month
+), counts AS (
+  SELECT c.cohort_month,
+    (year(a.payment_month) - year(c.cohort_month)) * 12 + month(a.payment_month) - month(c.cohort_month) AS k,
+    count(*) AS active_accounts
+  FROM active a JOIN cohorts c ON c.account_id = a.account_id
+  GROUP BY ALL HAVING k >= 0
+)
+SELECT c.cohort_month, CAST(c.k AS INTEGER) AS months_since_creation, CAST(s.size AS BIGINT) AS cohort_accounts,
+  CAST(c.active_accounts AS BIGINT) AS active_accounts,
+  {pct('c.active_accounts', 's.size', 2, num_scale=0, den_scale=0, result='DECIMAL(9,2)')} AS retention_pct
+FROM counts c JOIN sizes s ON s.cohort_month = c.cohort_month"""
+
+PROVIDER_ROUTING_SAVINGS_SQL = f"""WITH {PRICED_CTES},
+sums AS (
+  SELECT pricing_month AS payment_month, sum(amount) AS gmv, sum(payment_system_fee_amount) AS cost
+  FROM priced WHERE valid GROUP BY pricing_month
+), cheapest AS (
+  SELECT pricing_month AS payment_month, min(provider_cost_rate) AS rate FROM monthly_pricing GROUP BY pricing_month
+)
+SELECT s.payment_month, CAST(s.gmv AS DECIMAL(22,2)) AS gross_payment_volume,
+  CAST(s.cost AS DECIMAL(22,2)) AS actual_provider_cost, c.rate AS cheapest_cost_rate,
+  CAST(round(s.gmv * c.rate, 2) AS DECIMAL(22,2)) AS routed_provider_cost,
+  CAST(CAST(s.cost AS DECIMAL(22,2)) - round(s.gmv * c.rate, 2) AS DECIMAL(22,2)) AS potential_saving
+FROM sums s JOIN cheapest c ON c.payment_month = s.payment_month"""

@@ -67,6 +67,8 @@ CASES = {
     "graduated_provider_pricing": analysis_sql.GRADUATED_PROVIDER_PRICING_SQL,
     "total_platform_revenue": analysis_sql.TOTAL_PLATFORM_REVENUE_SQL,
     "price_payments": pricing_sql.PRICE_PAYMENTS_SQL,
+    "merchant_cohort_retention": analysis_sql.MERCHANT_COHORT_RETENTION_SQL,
+    "provider_routing_savings": analysis_sql.PROVIDER_ROUTING_SAVINGS_SQL,
     "load_payment_tables": files_sql.LOAD_PAYMENT_TABLES_SQL,
     "export_priced_tables_csv": files_sql.EXPORT_PRICED_TABLES_CSV_SQL,
     "stream_provider_month_volume": streams_sql.STREAM_PROVIDER_MONTH_VOLUME_SQL,

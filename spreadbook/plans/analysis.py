@@ -9,6 +9,7 @@ of sums and rounded once.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,6 @@ from spreadbook.functions.measures import (
     flag_valid,
     valid_aggs,
 )
-from spreadbook.operators.subscriptions import tariff_in_force_at
 from spreadbook.sources.schemas import MONEY, TOTAL
 
 
@@ -287,6 +287,20 @@ SPAN_START = dt.date(2022, 1, 1)
 SPAN_END = dt.date(2026, 6, 1)
 
 
+def _month_starts_in_period(first_month: dt.date, last_month: dt.date) -> Column:
+    """Month starts ``m`` with ``valid_from <= m < paid_till``, within the billing span."""
+    vf, pt = F.col("valid_from"), F.col("paid_till")
+    vf_month = F.trunc(vf.cast("date"), "month")
+    first = F.when(vf_month.cast("timestamp_ntz") == vf, vf_month).otherwise(F.add_months(vf_month, 1))
+    pt_month = F.trunc(pt.cast("date"), "month")
+    last = F.when(pt_month.cast("timestamp_ntz") == pt, F.add_months(pt_month, -1)).otherwise(pt_month)
+    first = F.greatest(first, F.lit(first_month))
+    last = F.least(last, F.lit(last_month))
+    return F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).otherwise(
+        F.array().cast("array<date>")
+    )
+
+
 def total_platform_revenue(
     priced: DataFrame,
     subscriptions: DataFrame,
@@ -298,15 +312,26 @@ def total_platform_revenue(
     """Monthly transaction revenue plus subscription fees of the tariffs in force.
 
     Each account is billed the full price of the tariff in force at the first
-    instant of each month of the span.
+    instant of each month of the span, chosen as for payments (any status,
+    latest ``valid_from``, then highest ``subscription_id``).  Each period is
+    expanded into the month starts it covers, so no account is joined to a
+    calendar; overlapping periods are resolved per account and month with a
+    ``max_by`` aggregate.
     """
-    months = F.sequence(F.lit(first_month), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
-    instants = accounts.select("account_id", F.explode(months).alias("payment_month")).withColumn(
-        "at", F.col("payment_month").cast("timestamp_ntz")
-    )
-    billed = tariff_in_force_at(subscriptions, instants).join(
-        bounded_broadcast(tariffs.select("tariff_id", "monthly_price")), "tariff_id", "inner"
-    )
+    periods = (
+        subscriptions.select("subscription_id", "account_id", "tariff_id", "valid_from", "paid_till")
+        .distinct()
+        .filter(F.col("valid_from") < F.col("paid_till"))
+        .join(accounts.select("account_id").distinct(), "account_id", "left_semi")
+    )
+    micros = F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)), F.col("valid_from")).cast(WHOLE)
+    order = (micros * F.lit(Decimal(10**20)).cast(WHOLE) + F.col("subscription_id").cast(WHOLE)).cast(WHOLE)
+    covered = periods.select(
+        "account_id", "tariff_id", order.alias("_order"),
+        F.explode(_month_starts_in_period(first_month, last_month)).alias("payment_month"),
+    )
+    in_force = covered.groupBy("account_id", "payment_month").agg(F.max_by("tariff_id", "_order").alias("tariff_id"))
+    billed = in_force.join(bounded_broadcast(tariffs.select("tariff_id", "monthly_price")), "tariff_id", "inner")
     subscription = billed.groupBy("payment_month").agg(
         F.sum("monthly_price").alias("_subs"),
         F.count_if(F.col("monthly_price") > 0).cast(LongType()).alias("billed_accounts"),
@@ -317,6 +342,7 @@ def total_platform_revenue(
         .groupBy(F.col("pricing_month").alias("payment_month"))
         .agg(F.sum("platform_fee_amount").alias("_rev"))
     )
+    months = F.sequence(F.lit(first_month), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
     calendar = accounts.sparkSession.range(1).select(F.explode(months).alias("payment_month"))
     joined = calendar.join(transaction, "payment_month", "left").join(subscription, "payment_month", "left")
     rev = F.coalesce(F.col("_rev"), F.lit(0)).cast(TOTAL)

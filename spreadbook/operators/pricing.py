@@ -11,7 +11,9 @@ monthly tier cost, its merchant's risk surcharge and the four-way fee split:
 each rounded half-up to cents from the exact product.  Invalid attempts
 keep their rates and get zero money.
 
-Plan shape: the attempts are shuffled once, by ``(account_id, salt)``.
+Plan shape: the attempts are shuffled once, by ``(account_id, salt)``, by
+the join itself (with no hot merchant the salt folds away and the key is
+``account_id`` alone).
 Hot merchants are split over several salt buckets and only their
 subscription periods are copied per bucket.  The tariff lookup is a range
 join on that key; a single aggregate on ``(account_id, salt, payment_id)``
@@ -96,7 +98,7 @@ def _period_lookup(
     highest ``subscription_id``; ``_period`` is NULL when nothing covers the
     attempt.
     """
-    fact = salt_rows(attempts, "account_id", hot, "payment_id").repartition("account_id", SALT)
+    fact = salt_rows(attempts, "account_id", hot, "payment_id")
     dim = replicate_for_salts(periods, "account_id", hot)
     dim = dim.select(
         F.col("account_id").alias("_p_account"),

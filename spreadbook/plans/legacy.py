@@ -96,7 +96,8 @@ def top_clients(legacy: DataFrame, accounts: DataFrame, top: int = 20) -> DataFr
     """The ``top`` merchants by valid volume with their main provider and share of all volume.
 
     The share is of all merchants that exist in ``accounts``, computed before
-    the limit; the total is a one-row broadcast side on a constant key.
+    the limit.  The per-merchant sums (one row per merchant) are checkpointed,
+    so the total is read from them without pricing the fact twice.
     """
     valid = _valid(legacy)
     per_account = valid.groupBy("account_id").agg(
@@ -106,14 +107,12 @@ def top_clients(legacy: DataFrame, accounts: DataFrame, top: int = 20) -> DataFr
     )
     known = per_account.join(
         accounts.select("account_id", "email", "region", "business_segment", "company_size"), "account_id", "inner"
-    ).withColumn("_one", F.lit(1))
-    total = known.groupBy("_one").agg(F.sum("_gross").alias("_total"))
+    ).checkpoint(eager=True)
+    total = known.agg(F.sum("_gross")).first()[0]
     main = customer_main_system(legacy).select("account_id", F.col("payment_system").alias("main_payment_system"))
-    ranked = (
-        known.join(F.broadcast(total), "_one", "inner")
-        .orderBy(F.col("_gross").desc(), F.col("account_id").asc())
-        .limit(top)
-    )
+    ranked = known.withColumn("_total", F.lit(total).cast(TOTAL)).orderBy(
+        F.col("_gross").desc(), F.col("account_id").asc()
+    ).limit(top)
     return ranked.join(main, "account_id", "left").select(
         "account_id",
         "email",

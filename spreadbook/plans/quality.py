@@ -68,13 +68,27 @@ def _unmatched(child: DataFrame, column: str, parent: DataFrame, parent_column:
 
 def orphan_counts(attempts: DataFrame, subscriptions: DataFrame, accounts: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Payments and subscriptions pointing to a missing account or tariff; NULL keys count."""
-    def total(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(_long(F.coalesce(F.sum("_rows"), F.lit(0))).alias(name)).withColumn("_one", F.lit(1))
+    parts = {
+        "payments_without_account": _unmatched(attempts, "account_id", accounts, "account_id"),
+        "subscriptions_without_account": _unmatched(subscriptions, "account_id", accounts, "account_id"),
+        "subscriptions_without_tariff": _unmatched(subscriptions, "tariff_id", tariffs, "tariff_id"),
+    }
+    return one_row({name: df.agg(F.sum("_rows").alias("_value")) for name, df in parts.items()})
+
 
-    a = total(_unmatched(attempts, "account_id", accounts, "account_id"), "payments_without_account")
-    s = total(_unmatched(subscriptions, "account_id", accounts, "account_id"), "subscriptions_without_account")
-    t = total(_unmatched(subscriptions, "tariff_id", tariffs, "tariff_id"), "subscriptions_without_tariff")
-    return a.join(s, "_one").join(t, "_one").drop("_one")
+def one_row(counts: Mapping[str, DataFrame]) -> DataFrame:
+    """One row with a bigint column per named one-row count (``_value``); a NULL count is 0.
+
+    The counts are stacked as (name, value) rows and pivoted back into
+    columns, an aggregate rather than a join of one-row tables.
+    """
+    names = list(counts)
+    stacked = None
+    for name, df in counts.items():
+        part = df.select(F.lit(name).alias("_metric"), F.col("_value").cast(LongType()).alias("_value"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    wide = stacked.groupBy().pivot("_metric", names).agg(F.first("_value"))
+    return wide.select(*[_long(F.coalesce(F.col(n), F.lit(0))).alias(n) for n in names])
 
 
 def invalid_subscription_dates(subscriptions: DataFrame) -> DataFrame:
@@ -305,10 +319,10 @@ def validate_dataset(
     for rule, (table, n) in sizes.items():
         parts.append(tables[table].agg(_long(F.abs(F.count(F.lit(1)) - F.lit(n))).alias("failing_rows"))
                      .select(F.lit(rule).alias("rule_name"), "failing_rows"))
-    risk_rows = tables["account_risk_profiles"].agg(F.count(F.lit(1)).alias("_r")).withColumn("_one", F.lit(1))
-    account_rows = tables["accounts"].agg(F.count(F.lit(1)).alias("_a")).withColumn("_one", F.lit(1))
-    parts.append(risk_rows.join(account_rows, "_one").select(
-        F.lit("risk_profiles_count").alias("rule_name"), _long(F.abs(F.col("_r") - F.col("_a"))).alias("failing_rows")))
+    signed = tables["account_risk_profiles"].select(F.lit(1).alias("_s")).unionByName(
+        tables["accounts"].select(F.lit(-1).alias("_s")))
+    parts.append(signed.agg(_long(F.abs(F.coalesce(F.sum("_s"), F.lit(0)))).alias("failing_rows")).select(
+        F.lit("risk_profiles_count").alias("rule_name"), "failing_rows"))
     any_null = None
     for c in priced.columns:
         any_null = F.col(c).isNull() if any_null is None else (any_null | F.col(c).isNull())

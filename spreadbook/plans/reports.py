@@ -103,21 +103,22 @@ def provider_tier_history(pricing: DataFrame, systems: DataFrame, tiers: DataFra
 def provider_volume_share(valid: DataFrame, systems: DataFrame) -> DataFrame:
     """Each listed provider's share of valid payment volume.
 
-    ``valid`` holds one row per valid payment.  The total is joined back as
-    a one-row broadcast side on a constant key.
+    ``valid`` holds one row per valid payment.  The per-provider volumes are
+    checkpointed (one row per provider) and their total is read back as a
+    single value.
     """
     names = bounded_broadcast(systems.select("payment_system_id", "payment_system_name"))
     volumes = (
         valid.groupBy("payment_system_id")
         .agg(F.sum("amount").alias("_gmv"))
         .join(names, "payment_system_id", "inner")
-        .withColumn("_one", F.lit(1))
+        .checkpoint(eager=True)
     )
-    total = volumes.groupBy("_one").agg(F.sum("_gmv").alias("_total"))
-    return volumes.join(F.broadcast(total), "_one", "inner").select(
+    total = volumes.agg(F.sum("_gmv")).first()[0]
+    return volumes.select(
         "payment_system_name",
         F.col("_gmv").cast(TOTAL).alias("gross_payment_volume"),
-        pct(F.col("_gmv"), F.col("_total"), 2, result=PCT2).alias("payment_volume_share_pct"),
+        pct(F.col("_gmv"), F.lit(total).cast(TOTAL), 2, result=PCT2).alias("payment_volume_share_pct"),
     )
 
 

@@ -235,16 +235,18 @@ def load_payment_tables(spark: SparkSession, path: str, out: str) -> DataFrame:
         else:
             orphans = spark.range(1).select(F.lit(0).cast(LongType()).alias("orphan_rows"))
         rows = df.agg(F.count(F.lit(1)).cast(LongType()).alias("row_count"))
-        reports.append(
-            rows.withColumn("_one", F.lit(1))
-            .join(dup.withColumn("_one", F.lit(1)), "_one")
-            .join(orphans.withColumn("_one", F.lit(1)), "_one")
-            .select(F.lit(name).alias("table_name"), "row_count", "duplicate_keys", "orphan_rows")
-        )
-    report = reports[0]
+        for metric, part in (("row_count", rows), ("duplicate_keys", dup), ("orphan_rows", orphans)):
+            reports.append(part.select(F.lit(name).alias("table_name"), F.lit(metric).alias("_metric"),
+                                       F.col(metric).cast(LongType()).alias("_value")))
+    stacked = reports[0]
     for r in reports[1:]:
-        report = report.unionByName(r)
-    report = report.checkpoint(eager=True)
+        stacked = stacked.unionByName(r)
+    metrics = ["row_count", "duplicate_keys", "orphan_rows"]
+    report = (
+        stacked.groupBy("table_name").pivot("_metric", metrics).agg(F.first("_value"))
+        .select("table_name", *[F.coalesce(F.col(m), F.lit(0)).cast(LongType()).alias(m) for m in metrics])
+        .checkpoint(eager=True)
+    )
     problems = report.filter((F.col("duplicate_keys") > 0) | (F.col("orphan_rows") > 0)).count()
     loaded = problems == 0
     if loaded:

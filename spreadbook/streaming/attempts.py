@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType
 
 from spreadbook.functions.joins import bounded_broadcast
 from spreadbook.functions.measures import is_valid, month_of
-from spreadbook.sources.files import _hadoop_fs, latest_version, mark_complete
+from spreadbook.sources.files import COMPLETE_MARK, _hadoop_fs, latest_version, mark_complete
 from spreadbook.sources.schemas import MONEY, PAYMENT_ATTEMPTS, TOTAL
 from spreadbook.sources.tables import table_path
 
@@ -77,8 +77,6 @@ def _snapshot_writer(root: str) -> Callable[[DataFrame, int], None]:
 
 def mark_complete_if_missing(spark: SparkSession, version_dir: str) -> None:
     fs, p = _hadoop_fs(spark, version_dir)
-    from spreadbook.sources.files import COMPLETE_MARK
-
     if not fs.exists(p.suffix(f"/{COMPLETE_MARK}")):
         mark_complete(spark, version_dir)
 

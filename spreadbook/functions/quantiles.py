@@ -5,7 +5,7 @@ aggregation buffer, which does not survive a global median over billions of
 payments.  Instead the values are first counted per distinct cent amount
 (a distributed aggregate that combines map-side), the count table is
 checkpointed, and then at most a few narrowing passes each bring back a
-histogram of at most ``buckets`` rows until the ranks needed are pinned to
+histogram of at most ``buckets`` rows (65,536 by default) until the ranks needed are pinned to
 exact values.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spreadbook.functions.exact import WHOLE, whole_div
 
-DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 65536
 
 
 def _value_counts(df: DataFrame, column: str, scale: int) -> DataFrame:
@@ -31,34 +31,46 @@ def _value_counts(df: DataFrame, column: str, scale: int) -> DataFrame:
     )
 
 
-def _value_at_rank(counts: DataFrame, rank: int, lo: int, hi: int, buckets: int) -> int:
-    """Value with 1-based ``rank`` among the counted values, all in ``[lo, hi]``."""
-    offset = 0
-    while True:
+def _values_at_ranks(counts: DataFrame, ranks: list[int], lo: int, hi: int, buckets: int) -> dict[int, int]:
+    """Values with the given 1-based ranks among the counted values, all in ``[lo, hi]``.
+
+    Ranks that fall in the same bucket share each narrowing pass (the two
+    middle ranks of a median nearly always do).
+    """
+    found: dict[int, int] = {}
+    pending = [(sorted(ranks), lo, hi, 0)]
+    while pending:
+        wanted, lo, hi, offset = pending.pop()
         window = counts.filter((F.col("_v") >= lo) & (F.col("_v") <= hi))
         width = hi - lo + 1
         if width <= buckets:
             rows = window.groupBy("_v").agg(F.sum("_n").alias("_n")).orderBy("_v").collect()
             seen = offset
+            todo = list(wanted)
             for row in rows:
                 seen += row["_n"]
-                if seen >= rank:
-                    return row["_v"]
-            raise ValueError("rank beyond the counted values")
+                while todo and seen >= todo[0]:
+                    found[todo.pop(0)] = row["_v"]
+            if todo:
+                raise ValueError("rank beyond the counted values")
+            continue
         shifted = ((F.col("_v") - F.lit(lo)).cast(WHOLE) * F.lit(buckets)).cast(WHOLE)
         bucket = whole_div(shifted, F.lit(width).cast(WHOLE)).cast("long")
         rows = window.groupBy(bucket.alias("_b")).agg(F.sum("_n").alias("_n")).orderBy("_b").collect()
         seen = offset
+        groups: dict[int, tuple[list[int], int]] = {}
+        todo = list(wanted)
         for row in rows:
-            if seen + row["_n"] >= rank:
-                b = row["_b"]
-                new_lo = lo + (b * width + buckets - 1) // buckets
-                new_hi = lo + ((b + 1) * width + buckets - 1) // buckets - 1
-                lo, hi, offset = new_lo, min(new_hi, hi), seen
-                break
+            while todo and seen + row["_n"] >= todo[0]:
+                groups.setdefault(row["_b"], ([], seen))[0].append(todo.pop(0))
             seen += row["_n"]
-        else:
+        if todo:
             raise ValueError("rank beyond the counted values")
+        for b, (group, before) in groups.items():
+            new_lo = lo + (b * width + buckets - 1) // buckets
+            new_hi = min(lo + ((b + 1) * width + buckets - 1) // buckets - 1, hi)
+            pending.append((group, new_lo, new_hi, before))
+    return found
 
 
 def exact_quantile_cont(
@@ -79,8 +91,10 @@ def exact_quantile_cont(
     position = Decimal(n - 1) * Decimal(str(q))
     below = int(position)
     frac = position - below
-    first = _value_at_rank(counts, below + 1, lo, hi, buckets)
-    second = first if frac == 0 else _value_at_rank(counts, below + 2, lo, hi, buckets)
+    ranks = [below + 1] if frac == 0 else [below + 1, below + 2]
+    values = _values_at_ranks(counts, ranks, lo, hi, buckets)
+    first = values[below + 1]
+    second = first if frac == 0 else values[below + 2]
     value = Decimal(first) + (Decimal(second) - Decimal(first)) * frac
     return value.scaleb(-scale)
 

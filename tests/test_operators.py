@@ -176,6 +176,9 @@ def test_exact_median(spark):
     expected = values[n // 2] if n % 2 else (values[n // 2 - 1] + values[n // 2]) / 2
     assert exact_median(many, "amount") == expected
     assert exact_median(spark.createDataFrame([], "amount decimal(18,2)"), "amount") is None
+    # The two middle values fall in different first-pass buckets.
+    far = spark.createDataFrame([(D("0.00"),), (D("50000000.00"),)], "amount decimal(18,2)")
+    assert exact_median(far, "amount") == D("25000000.00")
 
 
 def test_risk_score_thresholds(spark):

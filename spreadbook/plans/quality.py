@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from spreadbook.functions.joins import bounded_broadcast
 from spreadbook.functions.measures import is_valid
 from spreadbook.sources.schemas import INPUT_TABLES
 
@@ -97,8 +98,7 @@ def invalid_subscription_dates(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.agg(_long(F.count_if(bad)).alias("invalid_subscription_dates"))
 
 
-def fee_formula_checks(priced: DataFrame) -> DataFrame:
-    """Fee split, merchant net and margin rate against their formulas; money on invalid rows."""
+def _priced_check_columns() -> dict[str, Column]:
     valid = is_valid()
     cent = F.lit(0.01).cast("decimal(3,2)")
     micro = F.lit(0.000001).cast("decimal(7,6)")
@@ -108,25 +108,50 @@ def fee_formula_checks(priced: DataFrame) -> DataFrame:
     money = [F.col(c) != 0 for c in
              ("client_fee_amount", "payment_system_fee_amount", "platform_fee_amount", "merchant_net_amount")]
     any_money = money[0] | money[1] | money[2] | money[3]
-    return priced.agg(
-        _long(F.count_if(split > cent)).alias("invalid_fee_split_rows"),
-        _long(F.count_if(valid & (net > cent))).alias("invalid_merchant_net_rows"),
-        _long(F.count_if(margin > micro)).alias("invalid_margin_rate_rows"),
-        _long(F.count_if(~valid & any_money)).alias("non_successful_rows_with_money"),
+    matched = F.col("_card_rate").isNotNull()
+    diff = F.when(matched, F.abs(F.col("client_fee_rate") - F.col("_card_rate") - F.col("risk_surcharge_rate")))
+    return {
+        "invalid_fee_split_rows": _long(F.count_if(split > cent)),
+        "invalid_merchant_net_rows": _long(F.count_if(valid & (net > cent))),
+        "invalid_margin_rate_rows": _long(F.count_if(margin > micro)),
+        "non_successful_rows_with_money": _long(F.count_if(~valid & any_money)),
+        "checked_rows": _long(F.count_if(matched)),
+        "invalid_risk_surcharge_rows": _long(F.count_if(diff > micro)),
+        "maximum_rate_difference": F.round(F.max(diff), 6).cast("decimal(7,6)"),
+    }
+
+
+def priced_row_checks(priced: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Every row-level check of the priced fact in one pass.
+
+    Fee split, merchant net and margin rate against their formulas, money on
+    invalid rows, and the client rate against rate-card base rate plus
+    surcharge (over rows whose tariff and provider have a rate card).  The
+    rate card is small and broadcast, so the fact is read once.
+    """
+    card = bounded_broadcast(
+        conditions.select("tariff_id", "payment_system_id", F.col("client_fee_rate").alias("_card_rate"))
+    )
+    joined = priced.join(card, ["tariff_id", "payment_system_id"], "left")
+    return joined.agg(*[c.alias(n) for n, c in _priced_check_columns().items()])
+
+
+FEE_CHECKS = ["invalid_fee_split_rows", "invalid_merchant_net_rows", "invalid_margin_rate_rows",
+              "non_successful_rows_with_money"]
+
+
+def fee_formula_checks(priced: DataFrame) -> DataFrame:
+    """Fee split, merchant net and margin rate against their formulas; money on invalid rows."""
+    cols = _priced_check_columns()
+    return priced.withColumn("_card_rate", F.lit(None).cast("decimal(7,6)")).agg(
+        *[cols[n].alias(n) for n in FEE_CHECKS]
     )
 
 
 def risk_surcharge_check(priced: DataFrame, conditions: DataFrame) -> DataFrame:
     """Client rate against rate-card base rate plus surcharge, over rows with a rate card."""
-    card = F.broadcast(
-        conditions.select("tariff_id", "payment_system_id", F.col("client_fee_rate").alias("_card_rate"))
-    )
-    joined = priced.join(card, ["tariff_id", "payment_system_id"], "inner")
-    diff = F.abs(F.col("client_fee_rate") - F.col("_card_rate") - F.col("risk_surcharge_rate"))
-    return joined.agg(
-        _long(F.count(F.lit(1))).alias("checked_rows"),
-        _long(F.count_if(diff > F.lit(0.000001).cast("decimal(7,6)"))).alias("invalid_risk_surcharge_rows"),
-        F.round(F.max(diff), 6).cast("decimal(7,6)").alias("maximum_rate_difference"),
+    return priced_row_checks(priced, conditions).select(
+        "checked_rows", "invalid_risk_surcharge_rows", "maximum_rate_difference"
     )
 
 
@@ -377,11 +402,9 @@ def data_quality_report(tables: Mapping[str, DataFrame], priced: DataFrame) -> D
         ),
         _one_row_checks(invalid_subscription_dates(tables["subscriptions"]), ["invalid_subscription_dates"]),
         _one_row_checks(
-            fee_formula_checks(priced),
-            ["invalid_fee_split_rows", "invalid_merchant_net_rows", "invalid_margin_rate_rows",
-             "non_successful_rows_with_money"],
+            priced_row_checks(priced, tables["tariff_payment_conditions"]),
+            FEE_CHECKS + ["invalid_risk_surcharge_rows"],
         ),
-        _one_row_checks(risk_surcharge_check(priced, tables["tariff_payment_conditions"]), ["invalid_risk_surcharge_rows"]),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 # Broadcast limit for a checked side, in rows.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 HOT_MIN_ROWS_CONF = "spreadbook.hotKeyMinRows"
 DEFAULT_HOT_MIN_ROWS = 1_000_000

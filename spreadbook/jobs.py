@@ -488,3 +488,9 @@ def provider_routing_savings(spark: SparkSession, path: str) -> DataFrame:
     """Monthly provider cost against routing all valid volume at the month's cheapest provider rate."""
     result = _priced(Tables(spark, path))
     return analysis.provider_routing_savings(result.payments, result.monthly_pricing)
+
+
+def churned_merchant_revenue_loss(spark: SparkSession, path: str) -> DataFrame:
+    """Merchants closed each month and the revenue they brought in the three months before."""
+    t, priced = _payments(spark, path)
+    return analysis.churned_merchant_revenue_loss(priced, t.accounts)

@@ -450,3 +450,42 @@ def provider_routing_savings(priced: DataFrame, pricing: DataFrame) -> DataFrame
         routed.alias("routed_provider_cost"),
         (F.col("_cost").cast(TOTAL) - routed).cast(TOTAL).alias("potential_saving"),
     )
+
+
+def churned_merchant_revenue_loss(priced: DataFrame, accounts: DataFrame, trailing_months: int = 3) -> DataFrame:
+    """Per month: merchants that closed that month and the valid volume and revenue they brought before.
+
+    The trailing window is the ``trailing_months`` calendar months before the
+    closing month.  ``monthly_revenue_at_risk`` is the window's platform
+    revenue per month, half-up to cents.  The fact is reduced to one row per
+    merchant and month before it meets the (closed) merchants.
+    """
+    per_month = (
+        flag_valid(priced)
+        .filter(F.col("_valid"))
+        .groupBy("account_id", F.col("pricing_month").alias("payment_month"))
+        .agg(F.sum("amount").alias("_gmv"), F.sum("platform_fee_amount").alias("_rev"))
+    )
+    closed = accounts.filter(F.col("closed_at").isNotNull()).select(
+        "account_id", F.trunc(F.col("closed_at").cast("date"), "month").alias("churn_month")
+    )
+    in_window = (F.col("payment_month") >= F.add_months(F.col("churn_month"), -trailing_months)) & (
+        F.col("payment_month") < F.col("churn_month")
+    )
+    trailing = closed.join(per_month, "account_id", "left").withColumn(
+        "_gmv", F.when(in_window, F.col("_gmv"))
+    ).withColumn("_rev", F.when(in_window, F.col("_rev")))
+    sums = trailing.groupBy("churn_month").agg(
+        F.count_distinct("account_id").cast(LongType()).alias("churned_accounts"),
+        F.coalesce(F.sum("_gmv"), F.lit(0)).alias("_gmv"),
+        F.coalesce(F.sum("_rev"), F.lit(0)).alias("_rev"),
+    )
+    return sums.select(
+        "churn_month",
+        "churned_accounts",
+        F.col("_gmv").cast(TOTAL).alias("trailing_gross_payment_volume"),
+        F.col("_rev").cast(TOTAL).alias("trailing_platform_revenue"),
+        half_up_ratio(F.col("_rev"), F.lit(trailing_months), 2, den_scale=0, result=TOTAL).alias(
+            "monthly_revenue_at_risk"
+        ),
+    )

@@ -220,3 +220,24 @@ SELECT s.payment_month, CAST(s.gmv AS DECIMAL(22,2)) AS gross_payment_volume,
   CAST(round(s.gmv * c.rate, 2) AS DECIMAL(22,2)) AS routed_provider_cost,
   CAST(CAST(s.cost AS DECIMAL(22,2)) - round(s.gmv * c.rate, 2) AS DECIMAL(22,2)) AS potential_saving
 FROM sums s JOIN cheapest c ON c.payment_month = s.payment_month"""
+
+
+CHURNED_MERCHANT_REVENUE_LOSS_SQL = f"""WITH {PRICED_CTES},
+per_month AS (
+  SELECT account_id, pricing_month AS payment_month, sum(amount) AS gmv, sum(platform_fee_amount) AS rev
+  FROM priced WHERE valid GROUP BY account_id, pricing_month
+), closed AS (
+  SELECT account_id, {month('closed_at')} AS churn_month FROM accounts WHERE closed_at IS NOT NULL
+), sums AS (
+  SELECT c.churn_month, count(DISTINCT c.account_id) AS churned,
+    coalesce(sum(p.gmv) FILTER (WHERE p.payment_month >= c.churn_month - INTERVAL 3 MONTH
+                                  AND p.payment_month < c.churn_month), 0) AS gmv,
+    coalesce(sum(p.rev) FILTER (WHERE p.payment_month >= c.churn_month - INTERVAL 3 MONTH
+                                  AND p.payment_month < c.churn_month), 0) AS rev
+  FROM closed c LEFT JOIN per_month p ON p.account_id = c.account_id
+  GROUP BY c.churn_month
+)
+SELECT churn_month, CAST(churned AS BIGINT) AS churned_accounts,
+  CAST(gmv AS DECIMAL(22,2)) AS trailing_gross_payment_volume, CAST(rev AS DECIMAL(22,2)) AS trailing_platform_revenue,
+  {ratio('rev', '3', 2, den_scale=0, result='DECIMAL(22,2)')} AS monthly_revenue_at_risk
+FROM sums"""

@@ -181,8 +181,14 @@ LOAD_LINKS = [
 
 
 def conform_table(df: DataFrame, table: str) -> DataFrame:
-    """Declared types and column defaults: NULL ``is_active`` is true, NULL ``is_deleted`` false."""
-    schema = INPUT_TABLES[table]
+    """Declared types and column defaults: NULL ``is_active`` is true, NULL ``is_deleted`` false.
+
+    For the priced ``payments`` table a missing ``platform_margin_rate`` is
+    derived as client rate minus provider cost rate.
+    """
+    schema = INPUT_TABLES.get(table) or {"payments": PRICED_PAYMENTS, "payment_system_monthly_pricing": MONTHLY_PRICING}[table]
+    if table == "payments" and "platform_margin_rate" not in df.columns:
+        df = df.withColumn("platform_margin_rate", F.col("client_fee_rate") - F.col("provider_cost_rate"))
     cols = []
     for field in schema.fields:
         c = F.col(field.name).cast(field.dataType)

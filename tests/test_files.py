@@ -71,3 +71,12 @@ def test_readers_take_the_latest_complete_version(spark, small_dir, scratch):
     spark.range(3).write.parquet(os.path.join(out, "v=99999999999999999999-stopped", "payments"))
     again = files.read_published(spark, out, "payments", PRICED_PAYMENTS)
     assert _rows(again) == _rows(first)
+
+
+def test_conform_derives_the_margin_rate_of_priced_rows(spark, small_dir):
+    t = Tables(spark, small_dir)
+    priced = price_payments(t.payment_attempts, t.subscriptions, t.account_risk_profiles,
+                            t.tariff_payment_conditions, t.payment_system_volume_tiers).payments
+    conformed = files.conform_table(priced.drop("platform_margin_rate"), "payments")
+    assert conformed.columns == PRICED_COLUMNS
+    assert _rows(conformed) == _rows(priced.select(*PRICED_COLUMNS))

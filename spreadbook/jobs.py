@@ -494,3 +494,9 @@ def churned_merchant_revenue_loss(spark: SparkSession, path: str) -> DataFrame:
     """Merchants closed each month and the revenue they brought in the three months before."""
     t, priced = _payments(spark, path)
     return analysis.churned_merchant_revenue_loss(priced, t.accounts)
+
+
+def tier_headroom_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Months each provider needs at its recent volume trend to reach its next tier floor."""
+    t = Tables(spark, path)
+    return analysis.tier_headroom_forecast(monthly_provider_pricing(spark, path), t.payment_system_volume_tiers)

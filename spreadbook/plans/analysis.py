@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from spreadbook.functions.exact import WHOLE, half_up_ratio, pct
+from spreadbook.functions.exact import WHOLE, half_up_ratio, pct, whole_div
 from spreadbook.functions.joins import bounded_broadcast
 from spreadbook.functions.measures import (
     ACC,
@@ -180,8 +180,8 @@ def tier_transitions(pricing: DataFrame, tiers: DataFrame, systems: DataFrame) -
     )
 
 
-def tier_threshold_proximity(pricing: DataFrame, tiers: DataFrame, within: str = "0.05") -> DataFrame:
-    """Volume missing to the next tier and cushion above the current floor, per provider-month."""
+def _tier_floors(tiers: DataFrame) -> DataFrame:
+    """Per tier: its floor (``_floor``) and the next higher floor of its provider (NULL in the top tier)."""
     floors = tiers.select("payment_system_id", "min_monthly_volume").distinct()
     next_floor = floors.select(
         "payment_system_id",
@@ -190,10 +190,14 @@ def tier_threshold_proximity(pricing: DataFrame, tiers: DataFrame, within: str =
             "next_tier_floor"
         ),
     )
-    current = tiers.select("volume_tier_id", F.col("min_monthly_volume").alias("_floor"), "payment_system_id").join(
+    return tiers.select("volume_tier_id", F.col("min_monthly_volume").alias("_floor"), "payment_system_id").join(
         next_floor.withColumnRenamed("min_monthly_volume", "_floor"), ["payment_system_id", "_floor"], "inner"
     ).drop("payment_system_id")
-    joined = pricing.join(bounded_broadcast(current), "volume_tier_id", "inner")
+
+
+def tier_threshold_proximity(pricing: DataFrame, tiers: DataFrame, within: str = "0.05") -> DataFrame:
+    """Volume missing to the next tier and cushion above the current floor, per provider-month."""
+    joined = pricing.join(bounded_broadcast(_tier_floors(tiers)), "volume_tier_id", "inner")
     share = F.lit(within).cast("decimal(9,6)")
     to_next = (F.col("next_tier_floor") - F.col("monthly_volume")).cast(TOTAL)
     cushion = (F.col("monthly_volume") - F.col("_floor")).cast(TOTAL)
@@ -489,3 +493,40 @@ def churned_merchant_revenue_loss(priced: DataFrame, accounts: DataFrame, traili
             "monthly_revenue_at_risk"
         ),
     )
+
+
+def tier_headroom_forecast(pricing: DataFrame, tiers: DataFrame, trailing_months: int = 3) -> DataFrame:
+    """Months a provider needs, at its recent average monthly volume change, to reach its next tier floor.
+
+    For each provider-month that also has a row ``trailing_months`` calendar
+    months earlier, the change is (volume now - volume then) / trailing
+    months.  With a positive change and a next tier, ``months_to_next_tier``
+    is the whole number of months, rounded up, until the floor is reached at
+    that pace (0 when it is already reached); otherwise NULL.  All on exact
+    integer cents.
+    """
+    earlier = pricing.select(
+        "payment_system_id",
+        F.add_months(F.col("pricing_month"), trailing_months).alias("pricing_month"),
+        F.col("monthly_volume").alias("_before"),
+    )
+    joined = pricing.join(earlier, ["payment_system_id", "pricing_month"], "inner").join(
+        bounded_broadcast(_tier_floors(tiers)), "volume_tier_id", "inner"
+    )
+    delta = ((F.col("monthly_volume") - F.col("_before")) * F.lit(100)).cast(WHOLE)
+    need = ((F.col("next_tier_floor") - F.col("monthly_volume")) * F.lit(100)).cast(WHOLE)
+    scaled_need = (need * F.lit(trailing_months)).cast(WHOLE)
+    months = F.when(
+        F.col("next_tier_floor").isNotNull() & (delta > 0),
+        F.when(need <= 0, F.lit(0).cast(WHOLE)).otherwise(whole_div((scaled_need + delta - 1).cast(WHOLE), delta)),
+    )
+    return joined.select(
+        "payment_system_id",
+        "pricing_month",
+        "monthly_volume",
+        F.col("_before").alias("volume_before"),
+        half_up_ratio(F.col("monthly_volume") - F.col("_before"), F.lit(trailing_months), 2, den_scale=0,
+                      result=TOTAL).alias("average_monthly_change"),
+        F.col("next_tier_floor").cast(MONEY).alias("next_tier_floor"),
+        months.cast(LongType()).alias("months_to_next_tier"),
+    )

@@ -241,3 +241,27 @@ SELECT churn_month, CAST(churned AS BIGINT) AS churned_accounts,
   CAST(gmv AS DECIMAL(22,2)) AS trailing_gross_payment_volume, CAST(rev AS DECIMAL(22,2)) AS trailing_platform_revenue,
   {ratio('rev', '3', 2, den_scale=0, result='DECIMAL(22,2)')} AS monthly_revenue_at_risk
 FROM sums"""
+
+
+TIER_HEADROOM_FORECAST_SQL = f"""WITH {MONTHLY_PRICING_CTES},
+floors AS (
+  SELECT v.volume_tier_id,
+    (SELECT min(o.min_monthly_volume) FROM payment_system_volume_tiers o
+      WHERE o.payment_system_id = v.payment_system_id AND o.min_monthly_volume > v.min_monthly_volume)
+      AS next_tier_floor
+  FROM payment_system_volume_tiers v
+), j AS (
+  SELECT m.payment_system_id, m.pricing_month, m.monthly_volume, b.monthly_volume AS volume_before, f.next_tier_floor,
+    CAST((m.monthly_volume - b.monthly_volume) * 100 AS HUGEINT) AS delta,
+    CAST((f.next_tier_floor - m.monthly_volume) * 100 AS HUGEINT) AS need
+  FROM monthly_pricing m
+  JOIN monthly_pricing b ON b.payment_system_id = m.payment_system_id
+   AND b.pricing_month = m.pricing_month - INTERVAL 3 MONTH
+  JOIN floors f ON f.volume_tier_id = m.volume_tier_id
+)
+SELECT payment_system_id, pricing_month, monthly_volume, volume_before,
+  {ratio('monthly_volume - volume_before', '3', 2, den_scale=0, result='DECIMAL(22,2)')} AS average_monthly_change,
+  CAST(next_tier_floor AS DECIMAL(18,2)) AS next_tier_floor,
+  CAST(CASE WHEN next_tier_floor IS NOT NULL AND delta > 0 THEN
+    CASE WHEN need <= 0 THEN 0 ELSE (need * 3 + delta - 1) // delta END END AS BIGINT) AS months_to_next_tier
+FROM j"""

@@ -68,6 +68,7 @@ CASES = {
     "total_platform_revenue": analysis_sql.TOTAL_PLATFORM_REVENUE_SQL,
     "price_payments": pricing_sql.PRICE_PAYMENTS_SQL,
     "merchant_cohort_retention": analysis_sql.MERCHANT_COHORT_RETENTION_SQL,
+    "tier_headroom_forecast": analysis_sql.TIER_HEADROOM_FORECAST_SQL,
     "churned_merchant_revenue_loss": analysis_sql.CHURNED_MERCHANT_REVENUE_LOSS_SQL,
     "provider_routing_savings": analysis_sql.PROVIDER_ROUTING_SAVINGS_SQL,
     "load_payment_tables": files_sql.LOAD_PAYMENT_TABLES_SQL,

@@ -46,6 +46,7 @@ def attempt(pid, account, provider, created, amount, status="succeeded", deleted
 @pytest.fixture()
 def world(spark):
     """Two merchants, one provider with three tiers, two tariffs."""
+    # Made-up merchants, periods and rates for the test.
     subs = frame(spark, schemas.SUBSCRIPTIONS, [
         (1, 1, 1, ts(0), ts(0), ts(10), "expired"),
         (2, 1, 2, ts(10), ts(10), ts(400), "active"),
@@ -182,6 +183,7 @@ def test_exact_median(spark):
 
 
 def test_risk_score_thresholds(spark):
+    # Made-up merchants for the test.
     accounts = frame(spark, schemas.ACCOUNTS, [
         (1, "a@x", ts(0), "EU", "education", "small", "active", None),      # 0.13 exactly: medium
         (2, "b@x", ts(0), "EU", "saas", "large", "active", None),           # 0.02

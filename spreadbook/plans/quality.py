@@ -171,8 +171,13 @@ def _not_null(cols: list[str]) -> list[tuple[str, Column]]:
     return [(f"{c}_not_null", F.col(c).isNotNull()) for c in cols]
 
 
-def row_rules() -> dict[str, list[tuple[str, Column]]]:
-    """Row rules of each input table: NOT NULL columns, lengths, value sets and checks."""
+def row_rules(columns: Mapping[str, list[str]] | None = None) -> dict[str, list[tuple[str, Column]]]:
+    """Row rules of each input table: NOT NULL columns, lengths, value sets and checks.
+
+    ``columns`` (table to column names) turns on rules for optional columns,
+    such as a stored discount on the rate card.
+    """
+    columns = columns or {}
     return {
         "accounts": _not_null(["account_id", "email", "created_at", "region", "business_segment",
                                "company_size", "account_status"]) + [
@@ -205,7 +210,8 @@ def row_rules() -> dict[str, list[tuple[str, Column]]]:
         "tariff_payment_conditions": _not_null(["condition_id", "tariff_id", "payment_system_id",
                                                 "client_fee_rate"]) + [
             ("client_fee_rate_range", _between_rate("client_fee_rate")),
-        ],
+        ] + ([("discount_from_market_rate_range", _between_rate("discount_from_market_rate"))]
+             if "discount_from_market_rate" in columns.get("tariff_payment_conditions", ()) else []),
         "subscriptions": _not_null(["subscription_id", "account_id", "tariff_id", "purchased_at",
                                     "valid_from", "paid_till", "status"]) + [
             _length("status", 30),
@@ -237,14 +243,50 @@ def row_rules() -> dict[str, list[tuple[str, Column]]]:
     }
 
 
+def priced_row_rules() -> dict[str, list[tuple[str, Column]]]:
+    """Row rules of the two priced tables, checked when they are among the tables given."""
+    valid = (F.col("status") == "succeeded") & (F.col("is_deleted") == F.lit(False))
+    fees = ["client_fee_amount", "payment_system_fee_amount", "platform_fee_amount", "merchant_net_amount"]
+    no_money = F.col(fees[0]) == 0
+    for c in fees[1:]:
+        no_money = no_money & (F.col(c) == 0)
+    return {
+        "payment_system_monthly_pricing": _not_null(["monthly_pricing_id", "payment_system_id", "pricing_month",
+                                                     "monthly_volume", "volume_tier_id", "provider_cost_rate"]) + [
+            ("monthly_volume_not_negative", F.col("monthly_volume") >= 0),
+            ("provider_cost_rate_range", _between_rate("provider_cost_rate")),
+        ],
+        "payments": _not_null(["payment_id", "account_id", "payment_system_id", "tariff_id", "created_at",
+                               "amount", "client_fee_rate", "provider_cost_rate", "risk_surcharge_rate", *fees,
+                               "status", "is_deleted"]) + [
+            _length("status", 30),
+            ("amount_not_negative", F.col("amount") >= 0),
+            ("client_fee_rate_range", _between_rate("client_fee_rate")),
+            ("provider_cost_rate_range", _between_rate("provider_cost_rate")),
+            ("risk_surcharge_rate_range", _between_rate("risk_surcharge_rate")),
+            *[(f"{c}_not_negative", F.col(c) >= 0) for c in fees],
+            ("status_allowed", _in("status", ["succeeded", "failed", "refunded", "pending"])),
+            ("client_rate_not_below_cost", F.col("client_fee_rate") >= F.col("provider_cost_rate")),
+            ("client_fee_not_below_provider_fee", F.col("client_fee_amount") >= F.col("payment_system_fee_amount")),
+            ("fee_split_within_a_cent",
+             F.abs(F.col("platform_fee_amount") - (F.col("client_fee_amount") - F.col("payment_system_fee_amount")))
+             <= F.lit(0.01).cast("decimal(3,2)")),
+            ("money_only_on_valid_payments", valid | no_money),
+        ],
+    }
+
+
+PRICED_TABLE_ORDER = ["payment_system_monthly_pricing", "payments"]
+
+
 def row_constraint_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Violations per table and declared row rule; a rule that evaluates to NULL passes.
 
     Each table is scanned once: all its rules are counted in one aggregate.
     """
-    rules = row_rules()
+    rules = {**row_rules({n: df.columns for n, df in tables.items()}), **priced_row_rules()}
     parts = []
-    for name in TABLE_ORDER:
+    for name in TABLE_ORDER + PRICED_TABLE_ORDER:
         if name not in tables:
             continue
         checks = rules[name]

@@ -280,3 +280,19 @@ def test_row_rules_count_each_broken_rule(spark):
     assert out["closed_at_matches_status"] == 1
     assert out["closed_after_created"] == 1
     assert out["account_status_allowed"] == 0
+
+
+def test_priced_row_rules_catch_broken_fee_rows(spark, small_dir):
+    t = Tables(spark, small_dir)
+    priced = price_payments(t.payment_attempts, t.subscriptions, t.account_risk_profiles,
+                            t.tariff_payment_conditions, t.payment_system_volume_tiers)
+    clean = {r["rule_name"]: r["violations"] for r in quality.row_constraint_violations(
+        {"payments": priced.payments, "payment_system_monthly_pricing": priced.monthly_pricing}).collect()}
+    assert clean and all(v == 0 for v in clean.values()), clean
+    # A deliberately corrupted row for the test: money on a failed payment and a fee split off by 0.02.
+    bad = priced.payments.limit(1).withColumn("status", F.lit("failed")).withColumn(
+        "platform_fee_amount", F.col("client_fee_amount") - F.col("payment_system_fee_amount") + F.lit(D("0.02")))
+    out = {r["rule_name"]: r["violations"] for r in quality.row_constraint_violations({"payments": bad}).collect()}
+    assert out["fee_split_within_a_cent"] == 1
+    assert out["money_only_on_valid_payments"] == (0 if bad.first()["client_fee_amount"] == 0
+                                                   and bad.first()["platform_fee_amount"] == 0 else 1)

@@ -108,3 +108,15 @@ FROM payment_attempts GROUP BY payment_id"""
 VALID_PAYMENTS_SQL = f"""SELECT DISTINCT payment_id, account_id, payment_system_id, created_at, amount, status,
        false AS is_deleted
 FROM payment_attempts WHERE {VALID}"""
+
+BUILD_VOLUME_TIERS_SQL = """WITH bands AS (
+  SELECT tier_name, min(min_monthly_volume) AS min_monthly_volume, max(max_monthly_volume) AS max_monthly_volume
+  FROM payment_system_volume_tiers GROUP BY tier_name
+), costs AS (
+  SELECT payment_system_id, tier_name, first(provider_cost_rate) AS provider_cost_rate
+  FROM payment_system_volume_tiers GROUP BY payment_system_id, tier_name
+)
+SELECT CAST(row_number() OVER (ORDER BY c.payment_system_id, b.min_monthly_volume, c.tier_name) AS BIGINT)
+    AS volume_tier_id,
+  c.payment_system_id, c.tier_name, b.min_monthly_volume, b.max_monthly_volume, c.provider_cost_rate
+FROM costs c JOIN bands b ON b.tier_name = c.tier_name"""

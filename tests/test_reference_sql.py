@@ -12,6 +12,7 @@ from spreadbook.plans import analysis_sql, kpis_sql, legacy_sql, quality_sql, re
 CASES = {
     "monthly_provider_pricing": pricing_sql.MONTHLY_PROVIDER_PRICING_SQL,
     "attach_tariff": pricing_sql.ATTACH_TARIFF_SQL,
+    "build_volume_tiers": pricing_sql.BUILD_VOLUME_TIERS_SQL,
     "conform_payment_attempts": pricing_sql.CONFORM_PAYMENT_ATTEMPTS_SQL,
     "dedupe_payment_attempts": pricing_sql.DEDUPE_PAYMENT_ATTEMPTS_SQL,
     "valid_payments": pricing_sql.VALID_PAYMENTS_SQL,

@@ -134,3 +134,65 @@ checks AS (
   UNION ALL SELECT 'invalid_risk_surcharge_rows', (SELECT r FROM risk)
 )
 SELECT check_name, CAST(issue_count AS BIGINT) AS issue_count FROM checks"""
+
+
+def _not_null(cols: list[str]) -> list[tuple[str, str]]:
+    return [(f"{c}_not_null", f"{c} IS NOT NULL") for c in cols]
+
+
+def _length(col: str, n: int) -> tuple[str, str]:
+    return f"{col}_length", f"length({col}) <= {n}"
+
+
+def _rate(col: str) -> tuple[str, str]:
+    return f"{col}_range", f"{col} >= 0 AND {col} < 1"
+
+
+# Declared row rules of the input tables, as SQL conditions that must hold.
+ROW_RULES_SQL: dict[str, list[tuple[str, str]]] = {
+    "payment_systems": _not_null(["payment_system_id", "payment_system_name", "provider_type",
+                                  "base_market_fee_rate", "description", "benefits"])
+    + [_length("payment_system_name", 100), _length("provider_type", 50), _rate("base_market_fee_rate")],
+    "payment_system_volume_tiers": _not_null(["volume_tier_id", "payment_system_id", "tier_name",
+                                              "min_monthly_volume", "provider_cost_rate"])
+    + [_length("tier_name", 50), ("min_monthly_volume_not_negative", "min_monthly_volume >= 0"),
+       _rate("provider_cost_rate"),
+       ("max_above_min", "max_monthly_volume IS NULL OR max_monthly_volume > min_monthly_volume")],
+    "tariffs": _not_null(["tariff_id", "tariff_name", "monthly_price", "description"])
+    + [_length("tariff_name", 50), ("monthly_price_not_negative", "monthly_price >= 0")],
+    "tariff_payment_conditions": _not_null(["condition_id", "tariff_id", "payment_system_id", "client_fee_rate"])
+    + [_rate("client_fee_rate")],
+    "accounts": _not_null(["account_id", "email", "created_at", "region", "business_segment", "company_size",
+                           "account_status"])
+    + [_length("email", 255), _length("region", 100), _length("business_segment", 50),
+       _length("company_size", 20), _length("account_status", 20),
+       ("company_size_allowed", "company_size IN ('small', 'medium', 'large')"),
+       ("account_status_allowed", "account_status IN ('active', 'churned')"),
+       ("closed_at_matches_status", "(account_status = 'active' AND closed_at IS NULL) OR "
+                                    "(account_status = 'churned' AND closed_at IS NOT NULL)"),
+       ("closed_after_created", "closed_at IS NULL OR closed_at > created_at")],
+    "subscriptions": _not_null(["subscription_id", "account_id", "tariff_id", "purchased_at", "valid_from",
+                                "paid_till", "status"])
+    + [_length("status", 30), ("status_allowed", "status IN ('active', 'expired', 'cancelled')"),
+       ("purchased_not_after_start", "purchased_at <= valid_from"), ("ends_after_start", "paid_till > valid_from")],
+    "account_risk_profiles": _not_null(["risk_profile_id", "account_id", "risk_level", "risk_score",
+                                        "chargeback_rate", "refund_rate", "risk_surcharge_rate", "assessed_at"])
+    + [_length("risk_level", 20), ("risk_level_allowed", "risk_level IN ('low', 'medium', 'high')"),
+       ("risk_score_range", "risk_score >= 0 AND risk_score <= 1"), _rate("chargeback_rate"), _rate("refund_rate"),
+       _rate("risk_surcharge_rate")],
+    "payment_attempts": _not_null(["payment_id", "account_id", "payment_system_id", "created_at", "amount",
+                                   "status"])
+    + [_length("status", 30), ("amount_not_negative", "amount >= 0"),
+       ("status_allowed", "status IN ('succeeded', 'failed', 'refunded', 'pending')")],
+    "checkout_requests": _not_null(["request_id", "account_id", "requested_payment_system_id", "created_at",
+                                    "status", "request_reason"])
+    + [_length("status", 30), _length("request_reason", 100),
+       ("status_allowed", "status IN ('new', 'in_progress', 'approved', 'rejected')")],
+}
+
+ROW_CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{rule}' AS rule_name, "
+    f"CAST(count(*) FILTER (WHERE NOT ({cond})) AS BIGINT) AS violations FROM {table}"
+    for table, rules in ROW_RULES_SQL.items()
+    for rule, cond in rules
+)

@@ -54,6 +54,7 @@ CASES = {
     "fee_formula_checks": quality_sql.FEE_FORMULA_CHECKS_SQL,
     "risk_surcharge_check": quality_sql.RISK_SURCHARGE_CHECK_SQL,
     "key_violations": quality_sql.KEY_VIOLATIONS_SQL,
+    "row_constraint_violations": quality_sql.ROW_CONSTRAINT_VIOLATIONS_SQL,
     "foreign_key_violations": quality_sql.FOREIGN_KEY_VIOLATIONS_SQL,
     "validate_dataset": quality_sql.VALIDATE_DATASET_SQL,
     "data_quality_report": quality_sql.DATA_QUALITY_REPORT_SQL,

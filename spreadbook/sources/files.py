@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructType
 
 from spreadbook.functions.joins import shuffle_partitions
 from spreadbook.operators.pricing import PRICED_COLUMNS, price_payments
+from spreadbook.sources.storage import shared_folder
 from spreadbook.sources.schemas import INPUT_TABLES, MONTHLY_PRICING, PRICED_PAYMENTS, column_names
 from spreadbook.sources.tables import Tables, read_table
 
@@ -34,17 +35,9 @@ CSV_OPTIONS = {
 }
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return root.rstrip("/")
-
-
 def job_output_dir(spark: SparkSession, kind: str) -> str:
     """A fresh folder for one run's output under the checkpoint folder."""
-    return f"{checkpoint_root(spark)}/spreadbook-{kind}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/spreadbook-{kind}-{uuid.uuid4().hex}"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from spreadbook.sources.schemas import INPUT_TABLES, OUTPUT_TABLES
+from spreadbook.sources.storage import shared_folder
 
 
 def table_path(base: str, table: str) -> str:
@@ -33,6 +34,7 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, base: str):
+        shared_folder(spark)  # jobs checkpoint
         self.spark = spark
         self.base = base
         self._frames: dict[str, DataFrame] = {}

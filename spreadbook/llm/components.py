@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Edges that one task handles at least; more tasks would mostly write empty shuffle blocks.
+TASK_EDGES = 200_000
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from each node: node and component. `edges` has two long columns, a and b.
 
@@ -22,17 +26,17 @@ def components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
-        before = now
+        before, tasks = now, 1 + now[0] // TASK_EDGES
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = _to_smallest(both, F.col("b") > F.col("a"))
-        edges = _to_smallest(edges, F.lit(True)).checkpoint()
+        edges = _to_smallest(both.coalesce(tasks), F.col("b") > F.col("a"), tasks)
+        edges = _to_smallest(edges, F.lit(True), tasks).checkpoint()
 
 
-def _to_smallest(edges: DataFrame, moved) -> DataFrame:
+def _to_smallest(edges: DataFrame, moved: Column, tasks: int) -> DataFrame:
     """Links each node a, and its neighbours b for which `moved` holds, to the smallest node among a and its neighbours.
 
     Only neighbours given in `edges` count; the result has a > b.
     """
     smallest = edges.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
     neighbours = edges.where(moved).join(smallest, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return neighbours.unionByName(smallest.select("a", F.col("least").alias("b"))).where("a > b").distinct()
+    return neighbours.unionByName(smallest.select("a", F.col("least").alias("b"))).where("a > b").coalesce(tasks).distinct().coalesce(tasks)

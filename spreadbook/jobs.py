@@ -46,13 +46,18 @@ def _legacy(spark: SparkSession, path: str) -> tuple[Tables, DataFrame]:
 
 def price_payments(spark: SparkSession, path: str) -> DataFrame:
     """Price every attempt, publish the priced tables under the checkpoint folder and return the fact."""
-    out = files.job_output_dir(spark, "priced")
+    out = files.job_output_dir(spark, "priced", path)
     written = files.publish_priced_tables(spark, path, out)
     return written["payments"]
 
 
 def monthly_provider_pricing(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly provider volume, tier reached and the cost rate it sets."""
+    """Monthly provider volume, tier reached and the cost rate it sets, written as a new version of that table."""
+    return files.publish(spark, {"payment_system_monthly_pricing": _monthly_pricing(spark, path)},
+                         files.job_output_dir(spark, "pricing", path))["payment_system_monthly_pricing"]
+
+
+def _monthly_pricing(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     conformed = attempt_ops.conform_payment_attempts(t.payment_attempts)
     return tiers.monthly_provider_pricing(conformed, t.payment_system_volume_tiers)
@@ -245,7 +250,7 @@ def provider_performance(spark: SparkSession, path: str) -> DataFrame:
 def provider_tier_history(spark: SparkSession, path: str) -> DataFrame:
     """Each provider's monthly volume, tier, band, cost and discount."""
     t = Tables(spark, path)
-    return reports.provider_tier_history(monthly_provider_pricing(spark, path), t.payment_systems,
+    return reports.provider_tier_history(_monthly_pricing(spark, path), t.payment_systems,
                                          t.payment_system_volume_tiers)
 
 
@@ -258,7 +263,7 @@ def provider_volume_share(spark: SparkSession, path: str) -> DataFrame:
 def tier_distribution(spark: SparkSession, path: str) -> DataFrame:
     """Months per provider and tier with the volume range."""
     t = Tables(spark, path)
-    return reports.tier_distribution(monthly_provider_pricing(spark, path), t.payment_systems,
+    return reports.tier_distribution(_monthly_pricing(spark, path), t.payment_systems,
                                      t.payment_system_volume_tiers)
 
 
@@ -355,14 +360,14 @@ def revenue_bridge(spark: SparkSession, path: str) -> DataFrame:
 def tier_transitions(spark: SparkSession, path: str) -> DataFrame:
     """Provider-months whose tier changed."""
     t = Tables(spark, path)
-    return analysis.tier_transitions(monthly_provider_pricing(spark, path), t.payment_system_volume_tiers,
+    return analysis.tier_transitions(_monthly_pricing(spark, path), t.payment_system_volume_tiers,
                                      t.payment_systems)
 
 
 def tier_threshold_proximity(spark: SparkSession, path: str) -> DataFrame:
     """Distance to the next tier and cushion above the floor, per provider-month."""
     t = Tables(spark, path)
-    return analysis.tier_threshold_proximity(monthly_provider_pricing(spark, path), t.payment_system_volume_tiers)
+    return analysis.tier_threshold_proximity(_monthly_pricing(spark, path), t.payment_system_volume_tiers)
 
 
 def tariff_break_even(spark: SparkSession, path: str) -> DataFrame:
@@ -380,7 +385,7 @@ def paid_tariff_payback(spark: SparkSession, path: str) -> DataFrame:
 def graduated_provider_pricing(spark: SparkSession, path: str) -> DataFrame:
     """Whole-volume against graduated provider cost per provider-month."""
     t = Tables(spark, path)
-    return analysis.graduated_provider_pricing(monthly_provider_pricing(spark, path), t.payment_system_volume_tiers)
+    return analysis.graduated_provider_pricing(_monthly_pricing(spark, path), t.payment_system_volume_tiers)
 
 
 def total_platform_revenue(spark: SparkSession, path: str) -> DataFrame:
@@ -411,12 +416,12 @@ def approx_transacting_accounts_by_month(spark: SparkSession, path: str) -> Data
 
 def load_payment_tables(spark: SparkSession, path: str) -> DataFrame:
     """Full refresh of the platform tables into a versioned folder under the checkpoint folder."""
-    return files.load_payment_tables(spark, path, files.job_output_dir(spark, "tables"))
+    return files.load_payment_tables(spark, path, files.job_output_dir(spark, "tables", path))
 
 
 def export_priced_tables_csv(spark: SparkSession, path: str) -> DataFrame:
     """Priced payments and monthly pricing as CSV folders under the checkpoint folder."""
-    return files.export_priced_tables_csv(spark, path, files.job_output_dir(spark, "csv"))
+    return files.export_priced_tables_csv(spark, path, files.job_output_dir(spark, "csv", path))
 
 
 
@@ -425,7 +430,7 @@ def export_priced_tables_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _pricer(spark: SparkSession, path: str) -> tuple[IncrementalPricer, str]:
     t = Tables(spark, path)
-    out = files.job_output_dir(spark, "incremental")
+    out = files.job_output_dir(spark, "incremental", path)
     pricer = IncrementalPricer(out, t.subscriptions, t.account_risk_profiles, t.tariff_payment_conditions,
                                t.payment_system_volume_tiers)
     run_incremental_pricing(streams.attempt_stream(spark, path), pricer, f"{out}/_checkpoint")
@@ -447,14 +452,14 @@ def stream_monthly_kpis(spark: SparkSession, path: str) -> DataFrame:
 def stream_dedupe_attempts(spark: SparkSession, path: str) -> DataFrame:
     """Each attempt forwarded once to an append-only table."""
     streams.use_rocksdb_state_store(spark)
-    out = files.job_output_dir(spark, "dedupe")
+    out = files.job_output_dir(spark, "dedupe", path)
     return streams.run_stream_dedupe(streams.attempt_stream(spark, path), out)
 
 
 def stream_provider_month_volume(spark: SparkSession, path: str) -> DataFrame:
     """Running valid volume per provider and month from the attempt stream."""
     streams.use_rocksdb_state_store(spark)
-    out = files.job_output_dir(spark, "volume")
+    out = files.job_output_dir(spark, "volume", path)
     streams.run_provider_month_volume(streams.attempt_stream(spark, path), out)
     return streams.read_snapshot(spark, f"{out}/volume", streams.VOLUME_SCHEMA)
 
@@ -462,7 +467,7 @@ def stream_provider_month_volume(spark: SparkSession, path: str) -> DataFrame:
 def stream_tier_crossing_alerts(spark: SparkSession, path: str) -> DataFrame:
     """Alerts when a provider's running monthly volume reaches a higher tier floor."""
     streams.use_rocksdb_state_store(spark)
-    out = files.job_output_dir(spark, "alerts")
+    out = files.job_output_dir(spark, "alerts", path)
     tiers_table = Tables(spark, path).payment_system_volume_tiers
     streams.run_provider_month_volume(streams.attempt_stream(spark, path), out, tiers_table)
     return streams.read_alerts(spark, out)
@@ -471,7 +476,7 @@ def stream_tier_crossing_alerts(spark: SparkSession, path: str) -> DataFrame:
 def stream_hourly_payment_counts(spark: SparkSession, path: str) -> DataFrame:
     """Hourly attempt counts and amounts by status from the attempt stream."""
     streams.use_rocksdb_state_store(spark)
-    out = files.job_output_dir(spark, "hourly")
+    out = files.job_output_dir(spark, "hourly", path)
     return streams.run_hourly_payment_counts(streams.attempt_stream(spark, path), out)
 
 
@@ -499,4 +504,4 @@ def churned_merchant_revenue_loss(spark: SparkSession, path: str) -> DataFrame:
 def tier_headroom_forecast(spark: SparkSession, path: str) -> DataFrame:
     """Months each provider needs at its recent volume trend to reach its next tier floor."""
     t = Tables(spark, path)
-    return analysis.tier_headroom_forecast(monthly_provider_pricing(spark, path), t.payment_system_volume_tiers)
+    return analysis.tier_headroom_forecast(_monthly_pricing(spark, path), t.payment_system_volume_tiers)

@@ -21,7 +21,9 @@ ATTEMPT_COLUMNS = ["payment_id", "account_id", "payment_system_id", "created_at"
 def guard(df: DataFrame, failures: list[tuple[Column, str]]) -> DataFrame:
     """Fail the job when any row meets a failure condition.
 
-    The check is a filter, so column pruning cannot drop it.
+    The check is a filter, so column pruning cannot drop it.  Its random part is
+    always true; it keeps Spark from moving later filters below the check, where
+    they would hide failing rows from it.
     """
     check = None
     for bad, message in failures:
@@ -29,7 +31,7 @@ def guard(df: DataFrame, failures: list[tuple[Column, str]]) -> DataFrame:
                  else check.when(bad, F.raise_error(F.lit(message))))
     if check is None:
         return df
-    return df.filter(check.otherwise(F.lit(True)))
+    return df.filter(check.otherwise(F.rand(0) >= 0))
 
 
 def conform_payment_attempts(raw: DataFrame) -> DataFrame:

@@ -25,11 +25,10 @@ small, size-checked and broadcast.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadbook.functions.exact import WHOLE
@@ -66,11 +65,19 @@ PRICED_COLUMNS = [
     "merchant_net_amount",
 ]
 
-_EPOCH = dt.datetime(1970, 1, 1)
-
 _FACT_VALUES = ["payment_system_id", "created_at", "amount", "status", "is_deleted", "payment_month"]
 
 
+def period_order(valid_from: Column, subscription_id: Column) -> Column:
+    """One exact number that orders periods: latest ``valid_from``, then highest ``subscription_id``.
+
+    It is built from the date and the time of day, so the session's time zone has no part in it.
+    """
+    seconds = F.unix_date(valid_from.cast("date")).cast(WHOLE) * 86400 + F.hour(valid_from) * 3600 + F.minute(valid_from) * 60
+    micros = (seconds * 1_000_000 + F.extract(F.lit("SECOND"), valid_from) * 1_000_000).cast(WHOLE)
+    return (micros * F.lit(Decimal(10**20)).cast(WHOLE) + subscription_id.cast(WHOLE)).cast(WHOLE)
+
+
 def subscription_periods(subscriptions: DataFrame) -> DataFrame:
     """Distinct subscription rows that cover time: ``valid_from < paid_till``.
 
@@ -116,11 +123,8 @@ def _period_lookup(
         & (F.col("created_at") < F.col("_p_till")),
         "left",
     )
-    # One exact, orderable key per period: latest valid_from, then highest subscription_id.
     # Scalar max_by buffers keep the aggregate a hash aggregate (a struct buffer would force a sort).
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH), F.col("_p_from")).cast(WHOLE)
-    order = (micros * F.lit(Decimal(10**20)).cast(WHOLE) + F.col("_p_id").cast(WHOLE)).cast(WHOLE)
-    joined = joined.withColumn("_p_order", order)
+    joined = joined.withColumn("_p_order", period_order(F.col("_p_from"), F.col("_p_id")))
     picks = [F.max_by(F.col(src), F.col("_p_order")).alias(name) for name, src in
              [("valid_from", "_p_from"), ("subscription_id", "_p_id")] + [(c, f"_p_{c}") for c in period_fields]]
     keys = ["account_id", SALT, "payment_id"] + [c for c in _FACT_VALUES if c in attempts.columns]

@@ -17,9 +17,6 @@ from spreadbook.sources.schemas import TOTAL
 
 REQUEST_STATUSES = ["new", "in_progress", "approved", "rejected"]
 
-# Most providers a literal list may hold before eligibility falls back to a join.
-MAX_LISTED_PROVIDERS = 10_000
-
 
 def primary_provider(attempts: DataFrame) -> DataFrame:
     """``account_id``, its main ``payment_system_id`` and that provider's valid volume."""
@@ -39,16 +36,14 @@ def primary_provider(attempts: DataFrame) -> DataFrame:
 def eligible_providers(accounts: DataFrame, systems: DataFrame, attempts: DataFrame) -> DataFrame:
     """Pairs of account and provider it may request: all providers but its main one.
 
-    The provider list is small and fixed, so it is expanded per account from
-    a literal array rather than by joining every account to every provider.
+    The providers come as one array from a scalar subquery and are expanded
+    per account, so no account is joined to every provider.
     """
-    ids = [r["payment_system_id"] for r in systems.select("payment_system_id").distinct().collect()]
-    if len(ids) > MAX_LISTED_PROVIDERS:
-        raise ValueError("too many providers to list per account")
+    providers = systems.agg(F.collect_set("payment_system_id")).scalar()
     main = primary_provider(attempts).select("account_id", F.col("payment_system_id").alias("_main"))
     with_main = accounts.select("account_id").join(main, "account_id", "left")
-    expanded = with_main.select(
-        "account_id", "_main", F.explode(F.array(*[F.lit(i).cast(LongType()) for i in sorted(ids)])).alias("payment_system_id")
+    expanded = with_main.withColumn("_providers", providers).select(
+        "account_id", "_main", F.explode("_providers").alias("payment_system_id")
     )
     return expanded.filter(F.col("_main").isNull() | (F.col("payment_system_id") != F.col("_main"))).select(
         "account_id", "payment_system_id"

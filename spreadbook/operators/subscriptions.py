@@ -36,7 +36,7 @@ def build_subscription_periods(
         "account_id",
         F.col("created_at").alias("_created"),
         F.col("account_status").alias("_account_status"),
-        F.coalesce(F.col("closed_at"), F.lit(as_of).cast("timestamp_ntz")).alias("_end"),
+        F.coalesce(F.col("closed_at"), F.lit(as_of.isoformat(" ")).cast("timestamp_ntz")).alias("_end"),
     )
     points = (
         subscriptions.distinct()

@@ -9,7 +9,6 @@ of sums and rounded once.
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +30,7 @@ from spreadbook.functions.measures import (
     flag_valid,
     valid_aggs,
 )
+from spreadbook.operators.pricing import period_order
 from spreadbook.sources.schemas import MONEY, TOTAL
 
 
@@ -328,8 +328,7 @@ def total_platform_revenue(
         .filter(F.col("valid_from") < F.col("paid_till"))
         .join(accounts.select("account_id").distinct(), "account_id", "left_semi")
     )
-    micros = F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)), F.col("valid_from")).cast(WHOLE)
-    order = (micros * F.lit(Decimal(10**20)).cast(WHOLE) + F.col("subscription_id").cast(WHOLE)).cast(WHOLE)
+    order = period_order(F.col("valid_from"), F.col("subscription_id"))
     covered = periods.select(
         "account_id", "tariff_id", order.alias("_order"),
         F.explode(_month_starts_in_period(first_month, last_month)).alias("payment_month"),
@@ -402,7 +401,8 @@ def merchant_cohort_retention(valid: DataFrame, accounts: DataFrame) -> DataFram
     ``valid`` holds one row per valid payment.  The fact is first reduced to
     distinct (merchant, month) pairs with a map-side-combining aggregate, so
     the join to the merchant dimension moves one row per active merchant-month.
-    Payments before a merchant's creation month are not counted.
+    Payments before a merchant's creation month are not counted.  Every month up
+    to the last one with a payment has a row, also when no merchant paid.
     """
     active = valid.select(
         "account_id", F.trunc(F.col("created_at").cast("date"), "month").alias("payment_month")
@@ -419,12 +419,18 @@ def merchant_cohort_retention(valid: DataFrame, accounts: DataFrame) -> DataFram
         .groupBy("cohort_month", "months_since_creation")
         .agg(F.count(F.lit(1)).cast(LongType()).alias("active_accounts"))
     )
-    return counts.join(sizes, "cohort_month", "inner").select(
+    last = active.agg(F.max("payment_month")).scalar()
+    ages = sizes.withColumn("_last", last).filter(F.col("cohort_month") <= F.col("_last")).select(
+        "cohort_month", "_size",
+        F.explode(F.sequence(F.lit(0), F.months_between("_last", "cohort_month").cast("int"))).alias("months_since_creation"),
+    )
+    paying = F.coalesce("active_accounts", F.lit(0)).cast(LongType())
+    return ages.join(counts, ["cohort_month", "months_since_creation"], "left").select(
         "cohort_month",
-        F.col("months_since_creation").cast("int").alias("months_since_creation"),
+        "months_since_creation",
         F.col("_size").cast(LongType()).alias("cohort_accounts"),
-        "active_accounts",
-        pct(F.col("active_accounts"), F.col("_size"), 2, num_scale=0, den_scale=0, result=PCT2).alias("retention_pct"),
+        paying.alias("active_accounts"),
+        pct(paying, F.col("_size"), 2, num_scale=0, den_scale=0, result=PCT2).alias("retention_pct"),
     )
 
 

@@ -202,11 +202,14 @@ MERCHANT_COHORT_RETENTION_SQL = f"""WITH active AS (
     count(*) AS active_accounts
   FROM active a JOIN cohorts c ON c.account_id = a.account_id
   GROUP BY ALL HAVING k >= 0
+), ages AS (
+  SELECT cohort_month, size, unnest(range(0, date_diff('month', cohort_month, (SELECT max(payment_month) FROM active)) + 1)) AS k
+  FROM sizes
 )
-SELECT c.cohort_month, CAST(c.k AS INTEGER) AS months_since_creation, CAST(s.size AS BIGINT) AS cohort_accounts,
-  CAST(c.active_accounts AS BIGINT) AS active_accounts,
-  {pct('c.active_accounts', 's.size', 2, num_scale=0, den_scale=0, result='DECIMAL(9,2)')} AS retention_pct
-FROM counts c JOIN sizes s ON s.cohort_month = c.cohort_month"""
+SELECT s.cohort_month, CAST(s.k AS INTEGER) AS months_since_creation, CAST(s.size AS BIGINT) AS cohort_accounts,
+  CAST(coalesce(c.active_accounts, 0) AS BIGINT) AS active_accounts,
+  {pct('coalesce(c.active_accounts, 0)', 's.size', 2, num_scale=0, den_scale=0, result='DECIMAL(9,2)')} AS retention_pct
+FROM ages s LEFT JOIN counts c ON c.cohort_month = s.cohort_month AND c.k = s.k"""
 
 PROVIDER_ROUTING_SAVINGS_SQL = f"""WITH {PRICED_CTES},
 sums AS (

@@ -11,11 +11,12 @@ operator to retire.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from spreadbook.functions.joins import shuffle_partitions
 from spreadbook.operators.pricing import PRICED_COLUMNS, price_payments
@@ -29,15 +30,25 @@ CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "nullValue": "",
-    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
 
-def job_output_dir(spark: SparkSession, kind: str) -> str:
-    """A fresh folder for one run's output under the checkpoint folder."""
-    return f"{shared_folder(spark)}/spreadbook-{kind}-{uuid.uuid4().hex}"
+#: What an empty text reads as: in the files it is quoted, while NULL is an empty field.
+EMPTY_TEXT = "\x00empty\x00"
+
+
+def job_output_dir(spark: SparkSession, kind: str, path: str) -> str:
+    """The folder for the output of one kind of job over the tables in ``path``, the same for every run.
+
+    It lies in the folder that spreadbook.outputDir names, or else in the
+    shared one, so a later run finds and continues what earlier ones left.
+    """
+    root = spark.conf.get("spreadbook.outputDir", None) or shared_folder(spark)
+    return f"{root.rstrip('/')}/spreadbook/{kind}-{hashlib.sha256(path.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -119,28 +130,40 @@ def publish_priced_tables(spark: SparkSession, path: str, out: str) -> dict[str,
     }
 
 
+def publish(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """Write ``tables`` as one new version of ``out`` and return them read back from it."""
+    version_dir = f"{out.rstrip('/')}/v={new_version()}"
+    for name, df in tables.items():
+        df.write.parquet(f"{version_dir}/{name}")
+    mark_complete(spark, version_dir)
+    return {name: spark.read.schema(df.schema).parquet(f"{version_dir}/{name}") for name, df in tables.items()}
+
+
 def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Typed read of a UTF-8 CSV with a header: empty fields are NULL, a bad value fails the read."""
     schema = INPUT_TABLES.get(table) or {"payments": PRICED_PAYMENTS, "payment_system_monthly_pricing": MONTHLY_PRICING}[table]
-    reader = spark.read.schema(schema).option("mode", "FAILFAST")
+    reader = spark.read.schema(schema).option("mode", "FAILFAST").option("emptyValue", EMPTY_TEXT)
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    return reader.csv(path)
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    return reader.csv(path).withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder with a header, replacing an earlier export at ``path``."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as a new CSV folder with a header: NULL as an empty field, empty text in quotes."""
+    writer = df.write.option("emptyValue", '""')
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(path)
 
 
 def export_priced_tables_csv(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Price the attempts and write payments and monthly pricing as CSV folders under ``out``.
+    """Price the attempts and write payments and monthly pricing as CSV folders in a new version of ``out``.
 
-    Returns the data rows written per table, counted from the files.
+    The new version takes the place of earlier exports once both are
+    written.  Returns the data rows of each table, counted from the files.
     """
+    version_dir = f"{out.rstrip('/')}/v={new_version()}"
     t = Tables(spark, path)
     result = price_payments(
         t.payment_attempts, t.subscriptions, t.account_risk_profiles, t.tariff_payment_conditions,
@@ -152,9 +175,10 @@ def export_priced_tables_csv(spark: SparkSession, path: str, out: str) -> DataFr
     }
     counts = []
     for name, df in targets.items():
-        folder = f"{out.rstrip('/')}/{name}"
+        folder = f"{version_dir}/{name}"
         export_csv(df, folder)
         counts.append((name, load_csv(spark, folder, name).count()))
+    mark_complete(spark, version_dir)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -210,14 +234,34 @@ def _orphan_rows(child: DataFrame, links: list[tuple[str, str, str]], parents: d
     return combos.agg(F.coalesce(F.sum(F.when(missing, F.col("_rows"))), F.lit(0)).cast(LongType()).alias("orphan_rows"))
 
 
-def load_payment_tables(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Full refresh: typed read, defaults, exact repeats dropped, key and link checks, then all or nothing.
+def _read_complete(spark: SparkSession, path: str, table: str, form: str) -> DataFrame:
+    """One input table with its declared types; a table that lacks a declared column fails."""
+    folder = f"{path.rstrip('/')}/{table}.{form}"
+    stored = spark.read.option("header", "true").format(form).load(folder).columns
+    missing = [c for c in column_names(INPUT_TABLES[table]) if c not in stored]
+    if missing:
+        raise ValueError(f"{folder} has no column {', '.join(missing)}")
+    return load_csv(spark, folder, table) if form == "csv" else read_table(spark, path, table)
+
 
-    When every table has unique first-column values and no orphan links, all
-    nine tables are written as one new complete version of ``out``;
-    otherwise nothing is written.  Returns the load report.
+def load_payment_tables(spark: SparkSession, path: str, out: str, form: str = "parquet") -> DataFrame:
+    """Full refresh from ``parquet`` or ``csv`` files: typed read, defaults, exact repeats dropped, all or nothing.
+
+    Every table is written once, into a new version of ``out``.  The stored
+    rows are then counted and checked; only when every table has unique
+    first-column values and no orphan links is the version marked complete,
+    which is when readers see it.  Returns the load report.
     """
-    tables = {name: conform_table(read_table(spark, path, name), name).distinct() for name in INPUT_TABLES}
+    version_dir = f"{out.rstrip('/')}/v={new_version()}"
+    given = {name: _read_complete(spark, path, name, form) for name in INPUT_TABLES}
+    for name, df in given.items():
+        df = conform_table(df, name).distinct()
+        if name == "payment_attempts":
+            df = df.withColumn("payment_month", F.trunc(F.col("created_at").cast("date"), "month"))
+            clustered_for_write(df, ["payment_month"], "payment_id").write.partitionBy("payment_month").parquet(f"{version_dir}/{name}")
+        else:
+            df.write.parquet(f"{version_dir}/{name}")
+    tables = {name: spark.read.schema(schema).parquet(f"{version_dir}/{name}") for name, schema in INPUT_TABLES.items()}
     reports = []
     for name, df in tables.items():
         key = INPUT_TABLES[name].fields[0].name
@@ -246,18 +290,7 @@ def load_payment_tables(spark: SparkSession, path: str, out: str) -> DataFrame:
         .select("table_name", *[F.coalesce(F.col(m), F.lit(0)).cast(LongType()).alias(m) for m in metrics])
         .checkpoint(eager=True)
     )
-    problems = report.filter((F.col("duplicate_keys") > 0) | (F.col("orphan_rows") > 0)).count()
-    loaded = problems == 0
+    loaded = report.filter((F.col("duplicate_keys") > 0) | (F.col("orphan_rows") > 0)).isEmpty()
     if loaded:
-        version_dir = f"{out.rstrip('/')}/v={new_version()}"
-        for name, df in tables.items():
-            if name == "payment_attempts":
-                df = clustered_for_write(
-                    df.withColumn("payment_month", F.trunc(F.col("created_at").cast("date"), "month")),
-                    ["payment_month"], "payment_id",
-                )
-                df.write.mode("error").partitionBy("payment_month").parquet(f"{version_dir}/{name}")
-            else:
-                df.write.mode("error").parquet(f"{version_dir}/{name}")
         mark_complete(spark, version_dir)
     return report.withColumn("loaded", F.lit(loaded))

@@ -9,7 +9,7 @@ through a checkpointed sink, so a restart neither skips nor doubles a batch:
   commit log makes each file visible exactly once;
 * running aggregates are written with ``foreachBatch`` as versioned
   snapshots, each marked complete after it is written, and readers take the
-  newest complete one, so a re-run batch just rewrites its own version.
+  newest complete one, so a re-run batch just writes its version again.
 
 State grows with the number of distinct payments; on a cluster run these
 jobs with the RocksDB state store (:func:`use_rocksdb_state_store`), which
@@ -18,6 +18,7 @@ keeps state on local disk per partition and checkpoints it incrementally.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql.types import LongType
 
 from spreadbook.functions.joins import bounded_broadcast
 from spreadbook.functions.measures import is_valid, month_of
-from spreadbook.sources.files import COMPLETE_MARK, _hadoop_fs, latest_version, mark_complete
+from spreadbook.sources.files import _hadoop_fs, latest_version, mark_complete
 from spreadbook.sources.schemas import MONEY, PAYMENT_ATTEMPTS, TOTAL
 from spreadbook.sources.tables import table_path
 
@@ -42,12 +43,12 @@ def attempt_stream(spark: SparkSession, base: str, *, max_files_per_trigger: int
     """The ``payment_attempts`` table under ``base`` read as a stream, in file order.
 
     The table may be a folder of part files or a single file; a single file
-    is read through its folder with a name filter.
+    is read through its folder with a name filter.  A micro-batch takes at most
+    ``max_files_per_trigger`` files, by default spreadbook.maxFilesPerTrigger or 100.
     """
+    max_files_per_trigger = max_files_per_trigger or int(spark.conf.get("spreadbook.maxFilesPerTrigger", "100"))
     path = table_path(base, "payment_attempts")
-    reader = spark.readStream.schema(PAYMENT_ATTEMPTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(PAYMENT_ATTEMPTS).option("maxFilesPerTrigger", str(max_files_per_trigger))
     fs, p = _hadoop_fs(spark, path)
     if fs.getFileStatus(p).isDirectory():
         return reader.parquet(path)
@@ -65,22 +66,16 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def _snapshot_writer(root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch as version ``v=<batch>`` of ``root``."""
+    """A ``foreachBatch`` function writing each batch as a new version of ``root``, named by the batch."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        version_dir = f"{root}/v={batch_id:012d}"
-        df.write.mode("overwrite").parquet(version_dir)
-        mark_complete_if_missing(df.sparkSession, version_dir)
+        version_dir = f"{root}/v={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(version_dir)
+        mark_complete(df.sparkSession, version_dir)
 
     return write
 
 
-def mark_complete_if_missing(spark: SparkSession, version_dir: str) -> None:
-    fs, p = _hadoop_fs(spark, version_dir)
-    if not fs.exists(p.suffix(f"/{COMPLETE_MARK}")):
-        mark_complete(spark, version_dir)
-
-
 def read_snapshot(spark: SparkSession, root: str, empty_schema: str) -> DataFrame:
     version = latest_version(spark, root)
     if version is None:

@@ -2,49 +2,44 @@
 
 A provider-month's tier prices its whole volume, so a late valid payment can
 change the cost rate and fees of every payment of that provider and month.
-Each micro-batch therefore:
-
-1. drops attempts already priced (the priced fact itself records what has
-   been seen, so the check is exact across batches and restarts);
-2. recomputes the volume and tier of every provider-month the batch touches,
-   from the stored priced rows of those months plus the new rows;
-3. reprices every stored payment of provider-months whose tier moved, and
-   overwrites just those ``(pricing_month, payment_system_id)`` partitions;
-4. prices the new rows of provider-months whose tier held and appends them;
-5. writes the new monthly pricing and monthly KPI sums as the next version.
-
-Every step is idempotent for a re-run of the same batch: step 1 finds rows
-written by an interrupted run, step 3 overwrites, and the pricing that
-decides which months changed is only replaced in step 5.  Only the months a
-batch touches are read, through partition pruning.
+Each micro-batch therefore
+
+1. adds its valid amounts to the stored monthly volumes and finds the tiers;
+2. prices its own rows, and again the stored rows of those provider-months
+   whose tier moved; no other stored row is read;
+3. writes both as one new segment of the fact, and then a new version of the
+   state: the monthly pricing, and which segments are live for each
+   provider-month.
+
+Files are never changed.  Only the last step, marking the version complete,
+makes a batch count, so a stop at any point leaves the version before it in
+force, and the batch is simply done again.  Segments that no version lists
+stay on disk until the operator retires them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from spreadbook.functions.joins import bounded_broadcast
-from spreadbook.operators.attempts import conform_payment_attempts
+from spreadbook.operators.attempts import ATTEMPT_COLUMNS, conform_payment_attempts
 from spreadbook.operators.pricing import PRICED_COLUMNS, price_conformed
 from spreadbook.operators.tiers import assign_volume_tier, monthly_volumes
 from spreadbook.plans.kpis import finish_monthly_kpis, monthly_sums
-from spreadbook.sources.files import _hadoop_fs, clustered_for_write, latest_version, mark_complete
+from spreadbook.sources.files import clustered_for_write, latest_version, mark_complete
 from spreadbook.sources.schemas import MONTHLY_PRICING, PRICED_PAYMENTS, column_names
-from spreadbook.streaming.attempts import _run
-
-_ATTEMPT_COLUMNS = ["payment_id", "account_id", "payment_system_id", "created_at", "amount", "status", "is_deleted"]
-
-# The stored priced fact is partitioned by month and provider, the unit of repricing.
-FACT_PARTITIONS = ["pricing_month", "payment_system_id"]
+from spreadbook.streaming.attempts import _run, distinct_attempts
 
-# Most provider-months one micro-batch may touch; they are handled as a literal list.
-MAX_TOUCHED_PROVIDER_MONTHS = 100_000
+PROVIDER_MONTH = ["payment_system_id", "pricing_month"]
+LIVE = "payment_system_id bigint, pricing_month date, segment string"
 
 
 class IncrementalPricer:
-    """Maintains ``<out>/payments`` (the priced fact), ``<out>/pricing`` and ``<out>/monthly_sums``."""
+    """Maintains the priced fact in ``<out>/payments`` and the versions of its state in ``<out>/state``."""
 
     def __init__(self, out: str, subscriptions: DataFrame, risk_profiles: DataFrame,
                  conditions: DataFrame, tiers: DataFrame):
@@ -54,138 +49,78 @@ class IncrementalPricer:
         self.conditions = conditions
         self.tiers = tiers
 
-    # Stored state -------------------------------------------------------------------------
-
-    @property
-    def fact_path(self) -> str:
-        return f"{self.out}/payments"
-
-    def _exists(self, spark: SparkSession, path: str) -> bool:
-        fs, p = _hadoop_fs(spark, path)
-        return fs.exists(p)
-
-    def priced(self, spark: SparkSession) -> DataFrame:
-        """The stored priced fact, in the declared column order."""
-        if not self._exists(spark, self.fact_path):
-            return spark.createDataFrame([], PRICED_PAYMENTS)
-        return spark.read.schema(PRICED_PAYMENTS).parquet(self.fact_path).select(*PRICED_COLUMNS)
-
-    def pricing(self, spark: SparkSession) -> DataFrame:
-        version = latest_version(spark, f"{self.out}/pricing")
+    def _state(self, spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+        version = latest_version(spark, f"{self.out}/state")
         if version is None:
-            return spark.createDataFrame([], MONTHLY_PRICING)
-        return spark.read.schema(MONTHLY_PRICING).parquet(version).select(*column_names(MONTHLY_PRICING))
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{version}/{table}")
+
+    def priced(self, spark: SparkSession, provider_months: DataFrame | None = None) -> DataFrame:
+        """The live rows of the priced fact, for all or some provider-months."""
+        live = self._state(spark, "live", LIVE)
+        if provider_months is not None:
+            live = live.join(provider_months, PROVIDER_MONTH, "left_semi")
+        live = live.checkpoint()
+        if live.isEmpty():
+            return spark.createDataFrame([], PRICED_PAYMENTS).select(*PRICED_COLUMNS)
+        schema = StructType([*PRICED_PAYMENTS.fields, StructField("segment", StringType())])
+        stored = spark.read.schema(schema).parquet(f"{self.out}/payments")
+        return stored.join(bounded_broadcast(live), [*PROVIDER_MONTH, "segment"], "left_semi").select(*PRICED_COLUMNS)
 
-    def sums(self, spark: SparkSession) -> DataFrame | None:
-        version = latest_version(spark, f"{self.out}/monthly_sums")
-        return None if version is None else spark.read.parquet(version)
+    def pricing(self, spark: SparkSession) -> DataFrame:
+        return self._state(spark, "pricing", MONTHLY_PRICING).select(*column_names(MONTHLY_PRICING))
 
     def monthly_kpis(self, spark: SparkSession) -> DataFrame:
-        sums = self.sums(spark)
-        if sums is None:
-            return finish_monthly_kpis(monthly_sums(self.priced(spark)))
-        return finish_monthly_kpis(sums)
-
-    # One micro-batch -------------------------------------------------------------------------
+        return finish_monthly_kpis(monthly_sums(self.priced(spark)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Prices one micro-batch of payments that no earlier batch had."""
         spark = batch.sparkSession
-        conformed = conform_payment_attempts(batch).distinct().checkpoint(eager=True)
-        touched = [
-            (r["payment_system_id"], r["payment_month"])
-            for r in conformed.select("payment_system_id", "payment_month").distinct().collect()
-        ]
-        if not touched:
+        done = latest_version(spark, f"{self.out}/state")
+        if done is not None and int(done.rsplit("v=", 1)[1].split("-")[0]) >= batch_id:
+            return
+        new = conform_payment_attempts(batch).checkpoint(eager=True)
+        if new.isEmpty():
             return
-        if len(touched) > MAX_TOUCHED_PROVIDER_MONTHS:
-            raise ValueError("a micro-batch touches too many provider-months; lower maxFilesPerTrigger")
-        months = sorted({m for _, m in touched})
-        pairs = spark.createDataFrame(touched, "payment_system_id bigint, pricing_month date")
-
-        stored = self.priced(spark).filter(F.col("pricing_month").isin(months))
-        stored_touched = stored.join(F.broadcast(pairs), ["payment_system_id", "pricing_month"], "left_semi")
-        batch_ids = bounded_broadcast(conformed.select("payment_id"))
-        seen = stored.select("payment_id").join(batch_ids, "payment_id", "left_semi")
-        # Materialised before any write: the stored files read here are replaced below.
-        new = conformed.join(seen, "payment_id", "left_anti").select(*_ATTEMPT_COLUMNS).checkpoint(eager=True)
-
-        candidates = (
-            stored_touched.select(*_ATTEMPT_COLUMNS).unionByName(new).checkpoint(eager=True)
-        )
-        volumes = monthly_volumes(candidates).drop("valid_payments")
-        fresh = assign_volume_tier(volumes, self.tiers)
         current = self.pricing(spark)
-        compare = fresh.alias("f").join(
-            current.alias("c"), ["payment_system_id", "pricing_month"], "left"
-        ).select(
-            "payment_system_id",
-            "pricing_month",
-            (F.col("c.volume_tier_id").isNull() | (F.col("c.volume_tier_id") != F.col("f.volume_tier_id"))).alias(
-                "_moved"
-            ),
-        )
-        moved = [
-            (r["payment_system_id"], r["pricing_month"]) for r in compare.filter("_moved").collect()
-        ]
-        next_pricing = self._next_pricing(current, fresh, pairs).checkpoint(eager=True)
-
-        if moved:
-            moved_df = spark.createDataFrame(moved, "payment_system_id bigint, pricing_month date")
-            moved_rows = conform_payment_attempts(candidates).join(
-                F.broadcast(moved_df.withColumnRenamed("pricing_month", "payment_month")),
-                ["payment_system_id", "payment_month"],
-                "left_semi",
-            )
-            repriced = clustered_for_write(self._price(moved_rows, next_pricing), FACT_PARTITIONS, "payment_id")
-            (repriced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("pricing_month", "payment_system_id").parquet(self.fact_path))
-        moved_set = set(moved)
-        steady = [p for p in touched if p not in moved_set]
-        if steady:
-            steady_df = spark.createDataFrame(steady, "payment_system_id bigint, pricing_month date")
-            steady_new = conform_payment_attempts(new).join(
-                F.broadcast(steady_df.withColumnRenamed("pricing_month", "payment_month")),
-                ["payment_system_id", "payment_month"],
-                "left_semi",
-            )
-            priced_new = clustered_for_write(self._price(steady_new, next_pricing), FACT_PARTITIONS, "payment_id")
-            priced_new.write.mode("append").partitionBy("pricing_month", "payment_system_id").parquet(self.fact_path)
-
-        version = f"v={batch_id:012d}"
-        pricing_dir = f"{self.out}/pricing/{version}"
-        if not self._exists(spark, f"{pricing_dir}/_version_complete"):
-            next_pricing.write.mode("overwrite").parquet(pricing_dir)
-            mark_complete(spark, pricing_dir)
-        self._update_sums(spark, months, version)
-
-    def _price(self, conformed: DataFrame, pricing: DataFrame) -> DataFrame:
-        return price_conformed(conformed, self.subscriptions, self.risk_profiles, self.conditions, pricing)
-
-    def _next_pricing(self, current: DataFrame, fresh: DataFrame, pairs: DataFrame) -> DataFrame:
-        kept = current.join(F.broadcast(pairs), ["payment_system_id", "pricing_month"], "left_anti").select(
-            "payment_system_id", "pricing_month", "monthly_volume", "volume_tier_id", "provider_cost_rate"
+        touched = new.select("payment_system_id", F.col("payment_month").alias("pricing_month")).distinct()
+        volumes = (
+            current.join(touched, PROVIDER_MONTH, "left_semi").select(*PROVIDER_MONTH, "monthly_volume")
+            .unionByName(monthly_volumes(new).select(*PROVIDER_MONTH, "monthly_volume"))
+            .groupBy(*PROVIDER_MONTH).agg(F.sum("monthly_volume").cast("decimal(22,2)").alias("monthly_volume"))
         )
-        merged = kept.unionByName(
-            fresh.select("payment_system_id", "pricing_month", "monthly_volume", "volume_tier_id", "provider_cost_rate")
+        fresh = assign_volume_tier(volumes, self.tiers).checkpoint(eager=True)
+        before = current.select(*PROVIDER_MONTH, F.col("volume_tier_id").alias("_before"))
+        moved = (
+            fresh.join(before, PROVIDER_MONTH).filter(F.col("_before") != F.col("volume_tier_id"))
+            .select(*PROVIDER_MONTH).checkpoint(eager=True)
         )
-        order = Window.orderBy("payment_system_id", "pricing_month")
-        return merged.select(
-            F.row_number().over(order).cast(LongType()).alias("monthly_pricing_id"),
-            "payment_system_id", "pricing_month", "monthly_volume", "volume_tier_id", "provider_cost_rate",
+        pricing = self._next_pricing(current, fresh).checkpoint(eager=True)
+
+        again = conform_payment_attempts(self.priced(spark, moved).select(*ATTEMPT_COLUMNS))
+        priced = price_conformed(again.unionByName(new), self.subscriptions, self.risk_profiles, self.conditions, pricing)
+        segment = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        (clustered_for_write(priced, ["pricing_month", "payment_system_id"], "payment_id")
+         .write.partitionBy("pricing_month", "payment_system_id").parquet(f"{self.out}/payments/segment={segment}"))
+
+        live = self._state(spark, "live", LIVE).join(moved, PROVIDER_MONTH, "left_anti").unionByName(
+            fresh.select(*PROVIDER_MONTH, F.lit(segment).alias("segment"))
         )
+        version = f"{self.out}/state/v={segment}"
+        live.write.parquet(f"{version}/live")
+        pricing.write.parquet(f"{version}/pricing")
+        mark_complete(spark, version)
 
-    def _update_sums(self, spark: SparkSession, months: list, version: str) -> None:
-        target = f"{self.out}/monthly_sums/{version}"
-        if self._exists(spark, f"{target}/_version_complete"):
-            return
-        recomputed = monthly_sums(self.priced(spark).filter(F.col("pricing_month").isin(months)))
-        previous = self.sums(spark)
-        if previous is not None:
-            recomputed = previous.filter(~F.col("payment_month").isin(months)).unionByName(recomputed)
-        recomputed.write.mode("overwrite").parquet(target)
-        mark_complete(spark, target)
+    def _next_pricing(self, current: DataFrame, fresh: DataFrame) -> DataFrame:
+        columns = [*PROVIDER_MONTH, "monthly_volume", "volume_tier_id", "provider_cost_rate"]
+        merged = current.join(fresh, PROVIDER_MONTH, "left_anti").select(*columns).unionByName(fresh.select(*columns))
+        order = Window.orderBy(*PROVIDER_MONTH)  # one row for each provider and month
+        return merged.select(F.row_number().over(order).cast(LongType()).alias("monthly_pricing_id"), *columns)
 
 
 def run_incremental_pricing(stream: DataFrame, pricer: IncrementalPricer, checkpoint: str) -> None:
-    """Drive ``pricer`` over the attempt stream until all available input is processed."""
-    _run(stream.writeStream.foreachBatch(pricer.process), checkpoint)
+    """Drive ``pricer`` over the attempt stream until all available input is processed.
+
+    Re-delivered copies are dropped by the stream's own state, whenever they arrive.
+    """
+    _run(distinct_attempts(stream).writeStream.foreachBatch(pricer.process), checkpoint)

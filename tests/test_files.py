@@ -2,9 +2,12 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from spreadbook.operators.pricing import PRICED_COLUMNS, price_payments
 from spreadbook.sources import files
-from spreadbook.sources.schemas import MONTHLY_PRICING, PRICED_PAYMENTS, column_names
+from spreadbook.sources.schemas import INPUT_TABLES, MONTHLY_PRICING, PRICED_PAYMENTS, column_names
 from spreadbook.sources.tables import Tables
 
 
@@ -18,14 +21,38 @@ def test_csv_export_round_trips_without_loss(spark, small_dir, scratch):
                             t.tariff_payment_conditions, t.payment_system_volume_tiers)
     out = os.path.join(scratch, "csv")
     report = {r["table_name"]: r["row_count"] for r in files.export_priced_tables_csv(spark, small_dir, out).collect()}
-    back = files.load_csv(spark, os.path.join(out, "payments"), "payments").select(*PRICED_COLUMNS)
+    version = files.latest_version(spark, out)
+    back = files.load_csv(spark, os.path.join(version, "payments"), "payments").select(*PRICED_COLUMNS)
     assert _rows(back) == _rows(priced.payments.select(*PRICED_COLUMNS))
-    pricing = files.load_csv(spark, os.path.join(out, "payment_system_monthly_pricing"), "payment_system_monthly_pricing")
+    pricing = files.load_csv(spark, os.path.join(version, "payment_system_monthly_pricing"), "payment_system_monthly_pricing")
     assert _rows(pricing) == _rows(priced.monthly_pricing.select(*column_names(MONTHLY_PRICING)))
     assert report == {"payments": back.count(), "payment_system_monthly_pricing": pricing.count()}
     # A second export replaces the first.
     files.export_priced_tables_csv(spark, small_dir, out)
-    assert files.load_csv(spark, os.path.join(out, "payments"), "payments").count() == report["payments"]
+    second = files.latest_version(spark, out)
+    assert second > version
+    assert files.load_csv(spark, os.path.join(second, "payments"), "payments").count() == report["payments"]
+
+
+def test_csv_keeps_spaces_and_tells_empty_text_from_null(spark, scratch):
+    # Made-up statuses.
+    statuses = [" succeeded ", "", None, 'a "quoted", one', "\t"]
+    rows = spark.createDataFrame([(i, s) for i, s in enumerate(statuses)], "payment_id long, status string")
+    full = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in PRICED_PAYMENTS.fields])
+    files.export_csv(full, os.path.join(scratch, "csv"))
+    back = files.load_csv(spark, os.path.join(scratch, "csv"), "payments")
+    assert [r.status for r in back.orderBy("payment_id").collect()] == statuses
+
+
+def test_refresh_refuses_a_table_without_a_declared_column(spark, small_dir, scratch):
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    t = Tables(spark, small_dir)
+    for name in INPUT_TABLES:
+        df = t[name].drop("amount") if name == "payment_attempts" else t[name]
+        df.write.parquet(os.path.join(source, f"{name}.parquet"))
+    with pytest.raises(ValueError, match="no column amount"):
+        files.load_payment_tables(spark, source, out)
+    assert files.latest_version(spark, out) is None
 
 
 def test_refresh_writes_nothing_when_a_check_fails(spark, small_dir, scratch):

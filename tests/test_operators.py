@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from spreadbook.functions.exact import half_up_ratio
 from spreadbook.functions.quantiles import exact_median
-from spreadbook.operators.attempts import conform_payment_attempts
+from spreadbook.operators.attempts import conform_payment_attempts, guard
 from spreadbook.operators.pricing import attach_tariff, price_payments
 from spreadbook.operators.risk import score_account_risk
+from spreadbook.operators.subscriptions import build_subscription_periods
 from spreadbook.operators.tiers import build_volume_tiers, monthly_provider_pricing, tier_bands_and_costs
 from spreadbook.plans import analysis, kpis, quality
 from spreadbook.sources import schemas
@@ -296,3 +297,37 @@ def test_priced_row_rules_catch_broken_fee_rows(spark, small_dir):
     assert out["fee_split_within_a_cent"] == 1
     assert out["money_only_on_valid_payments"] == (0 if bad.first()["client_fee_amount"] == 0
                                                    and bad.first()["platform_fee_amount"] == 0 else 1)
+
+
+@pytest.fixture()
+def new_york(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_periods_are_ordered_by_the_clock_also_in_the_hour_that_summer_time_skips(spark, new_york):
+    subscriptions = spark.sql("""SELECT bigint(id) AS subscription_id, 1L AS account_id, bigint(tariff) AS tariff_id,
+        TIMESTAMP_NTZ '2024-03-01 00:00:00' AS purchased_at, to_timestamp_ntz(start) AS valid_from,
+        TIMESTAMP_NTZ '2024-04-01 00:00:00' AS paid_till, 'active' AS status
+        FROM VALUES (1, 20, '2024-03-10 03:00:00'), (2, 10, '2024-03-10 02:30:00') AS t(id, tariff, start)""")
+    attempts = spark.sql("""SELECT 1L AS payment_id, 1L AS account_id, 1L AS payment_system_id,
+        TIMESTAMP_NTZ '2024-03-11 00:00:00' AS created_at, 1BD AS amount, 'failed' AS status, false AS is_deleted""")
+    assert attach_tariff(attempts, subscriptions).first().tariff_id == 20
+
+
+def test_last_period_ends_at_the_as_of_instant_in_any_time_zone(spark, new_york):
+    subscriptions = spark.sql("""SELECT 1L AS subscription_id, 1L AS account_id, 1L AS tariff_id,
+        TIMESTAMP_NTZ '2024-03-01 00:00:00' AS purchased_at, TIMESTAMP_NTZ '2024-03-01 00:00:00' AS valid_from,
+        TIMESTAMP_NTZ '2024-04-01 00:00:00' AS paid_till, 'active' AS status""")
+    accounts = spark.sql("""SELECT 1L AS account_id, TIMESTAMP_NTZ '2024-03-01 00:00:00' AS created_at,
+        'active' AS account_status, CAST(NULL AS TIMESTAMP_NTZ) AS closed_at""")
+    periods = build_subscription_periods(subscriptions, accounts)
+    assert periods.select(F.col("paid_till").cast("string")).first()[0] == "2026-07-01 00:00:00"
+
+
+def test_later_filters_cannot_hide_a_failing_row(spark):
+    rows = guard(spark.range(4), [(F.col("id") == 3, "three")])
+    with pytest.raises(Exception, match="three"):
+        rows.filter("id < 2").count()

@@ -25,7 +25,7 @@ from spreadbook.llm.tables import sample_rows, tasks
 from spreadbook.llm.tokens import encoder, small_batches, tokenizer_json
 
 END_OF_DOCUMENT = 0
-DICTIONARY_BYTES = 64_000
+DICTIONARY_BYTES, LEVEL = 64_000, 3
 #: Documents that the dictionary is trained on, and the most bytes taken of each one's ids. Only the
 #: compression ratio depends on them.
 TRAINING_DOCUMENTS, TRAINING_BYTES = 1_000, 16_000
@@ -55,7 +55,10 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def compress(batches):
-        packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(trained) if trained else None)
+        shared = zstandard.ZstdCompressionDict(trained) if trained else None
+        if shared:
+            shared.precompute_compress(level=LEVEL)  # else every document would digest the dictionary again
+        packer = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared)
         part, before, n, doc_ids, ends, counts, body = TaskContext.get().partitionId(), 0, 0, [], [], [], bytearray()
 
         def segment():

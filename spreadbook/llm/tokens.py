@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 #: space after it, so a text's ids are the ids of these pieces in a row. Python counts the separators
 #: U+001C to U+001F as white space, the tokenizer doesn't.
 PIECE = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
-#: Pieces whose ids a worker remembers (some 200 MB at most).
-REMEMBERED = 800_000
+#: After so many new pieces a worker forgets those it hasn't met since the last time (some 200 MB at most).
+REMEMBERED = 400_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -30,13 +30,17 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text has none."""
         pieces = [PIECE.findall(text or "") for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*pieces).difference(self.known))
+            self.known, self.older = {}, self.known
+        new = set().union(*pieces).difference(self.known)
+        again = new.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new = list(new - again)
         for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[piece] = np.array(encoding.ids, "<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, row)) for row in pieces]

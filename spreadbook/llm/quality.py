@@ -37,7 +37,7 @@ def terms(text: str | None) -> np.ndarray:
     found = distinct | {f"^{x[:n]}" for n in BEGINNINGS for x in distinct if len(x) > n}
     found.add(f" {10 * len(distinct) // max(len(words), 1)}")
     buckets = {zlib.crc32(x.encode("utf-8", "replace")) % BUCKETS for x in found}
-    return np.fromiter(buckets, np.int64, len(buckets))
+    return np.fromiter(buckets, np.int32, len(buckets))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -57,15 +57,17 @@ class GradeModel:
         return sigmoid(self.weights[found].sum() / max(len(found), 1) ** 0.5 - self.thresholds)
 
 
-def fit(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int = 200, rate: float = 0.5, shrink: float = 1e-5) -> GradeModel:
-    """Maximum likelihood by gradient steps that adapt to each weight. `texts` holds each text's terms."""
-    sizes = np.array([len(x) for x in texts])
-    columns, rows = np.concatenate([*texts, np.zeros(0, np.int64)]), np.repeat(np.arange(len(texts)), sizes)
+def fit(columns: np.ndarray, sizes: np.ndarray, grades: np.ndarray, n_grades: int, steps: int = 200, rate: float = 0.5, shrink: float = 1e-5) -> GradeModel:
+    """Maximum likelihood by gradient steps that adapt to each weight.
+
+    `columns` holds the terms of one text after another, `sizes` how many each has, at least one.
+    """
     common = np.bincount(columns, minlength=BUCKETS) >= LEAST_DOCUMENTS
     used = np.flatnonzero(common)
     keep = common[columns]
-    columns, rows = np.searchsorted(used, columns[keep]), rows[keep]
-    values = 1 / np.sqrt(sizes[rows])
+    kept = np.add.reduceat(keep, np.cumsum(sizes) - sizes, dtype=np.int64)
+    columns = (np.cumsum(common) - 1)[columns[keep]]
+    filled, starts, scale = kept > 0, (np.cumsum(kept) - kept)[kept > 0], 1 / np.sqrt(sizes)
     shares = np.array([(grades < k).mean() for k in range(1, n_grades)]).clip(0.01, 0.99)
     # The thresholds stay in order: the first one and the logarithms of the steps between them are fitted.
     start = np.log(shares / (1 - shares))
@@ -74,7 +76,9 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int =
     for step in range(1, steps + 1):
         weights, first, gaps = parameters[: len(used)], parameters[len(used)], np.exp(parameters[len(used) + 1 :])
         thresholds = np.concatenate([[-np.inf], first + np.concatenate([[0], np.cumsum(gaps)]), [np.inf]])
-        score = np.bincount(rows, weights[columns] * values, len(texts))
+        score = np.zeros(len(sizes))
+        if len(columns):
+            score[filled] = np.add.reduceat(weights[columns], starts) * scale[filled]
         upper, lower = sigmoid(thresholds[grades + 1] - score), sigmoid(thresholds[grades] - score)
         slope_upper, slope_lower = upper * (1 - upper) * (grades < n_grades - 1), lower * (1 - lower) * (grades > 0)
         chance = np.maximum(upper - lower, 1e-9)
@@ -82,8 +86,8 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int =
         np.add.at(by_threshold, grades + 1, -slope_upper / chance)
         np.add.at(by_threshold, grades, slope_lower / chance)
         by_threshold = by_threshold[1:-1]
-        by_weight = np.bincount(columns, ((slope_upper - slope_lower) / chance)[rows] * values, len(used)) / len(texts)
-        tail = np.cumsum(by_threshold[::-1])[::-1] / len(texts)
+        by_weight = np.bincount(columns, np.repeat((slope_upper - slope_lower) / chance * scale, kept), len(used)) / len(sizes)
+        tail = np.cumsum(by_threshold[::-1])[::-1] / len(sizes)
         gradient = np.concatenate([by_weight + shrink * weights, tail[:1], tail[1:] * gaps])
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         parameters = parameters - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -99,16 +103,15 @@ def train(documents: DataFrame, ratings: DataFrame, n_grades: int, rows: int = T
 
     def features(batches):
         for batch in small_batches(batches):
-            found = pa.array([terms(x).tolist() for x in batch["text"].to_pylist()], pa.list_(pa.int64()))
+            found = pa.array([terms(x) for x in batch["text"].to_pylist()], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch["grade"], found], ["grade", "terms"])
 
     chosen = F.broadcast(sample_rows(rated, "doc_id", rows))  # bounded by `rows`
-    sample = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "grade").mapInArrow(features, "grade int, terms array<long>").toArrow()
+    sample = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "grade").mapInArrow(features, "grade int, terms array<int>").toArrow()
     if not sample.num_rows:
         return None
     found = sample["terms"].combine_chunks()
-    texts = np.split(found.flatten().to_numpy(), np.cumsum(found.value_lengths().to_numpy())[:-1])
-    return fit(texts, sample["grade"].to_numpy(), n_grades)
+    return fit(found.flatten().to_numpy(), found.value_lengths().to_numpy(), sample["grade"].to_numpy(), n_grades)
 
 
 def grade(documents: DataFrame, model: GradeModel | None) -> DataFrame:

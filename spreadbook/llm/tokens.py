@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 #: space after it, so a text's ids are the ids of these pieces in a row. Python counts the separators
 #: U+001C to U+001F as white space, the tokenizer doesn't.
 PIECE = re.compile("[^\\S\x1c-\x1f]*[\\S\x1c-\x1f]+|[^\\S\x1c-\x1f]+")
-#: After so many new pieces a worker forgets those it hasn't met since the last time (some 200 MB at most).
-REMEMBERED = 400_000
+#: After so many new pieces a worker forgets those it hasn't met since the last time (some 80 MB at most).
+REMEMBERED = 200_000
 
 
 def tokenizer_json(path: str | None = None) -> str:

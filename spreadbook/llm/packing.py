@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadbook.llm.tables import number_rows
-from spreadbook.llm.tokens import encoder, small_batches, tokenizer_json
+from spreadbook.llm.tokens import encoder, sized_batches, tokenizer_json
 
 CAPACITY = 1024
 END_OF_TEXT = 2
@@ -101,9 +101,9 @@ def token_pieces(documents: DataFrame, capacity: int = CAPACITY, tokenizer: str
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def cut(batches):
-        for batch in small_batches(batches):
+        for batch in sized_batches(batches):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(definition).encode(batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(definition).encode(batch["text"])):
                 ids += end
                 n, start = len(ids) // 4, 0
                 for piece in range(-(-n // capacity)):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spreadbook.llm.tables import sample_rows, tasks
-from spreadbook.llm.tokens import encoder, small_batches, tokenizer_json
+from spreadbook.llm.tokens import encoder, sized_batches, small_batches, tokenizer_json
 
 END_OF_DOCUMENT = 0
 DICTIONARY_BYTES, LEVEL = 64_000, 3
@@ -37,8 +37,8 @@ def train_dictionary(documents: DataFrame, definition: str) -> bytes:
     """A zstandard dictionary from the id arrays of a bounded sample; empty when there is too little to learn."""
 
     def ids(batches):
-        for batch in small_batches(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([x[:TRAINING_BYTES] for x in encoder(definition).encode(batch["text"].to_pylist())], pa.binary())], ["ids"])
+        for batch in sized_batches(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([x[:TRAINING_BYTES] for x in encoder(definition).encode(batch["text"])], pa.binary())], ["ids"])
 
     sample = [row["ids"] for row in sample_rows(documents.select("doc_id", "text"), "doc_id", TRAINING_DOCUMENTS).select("text").mapInArrow(ids, "ids binary").collect()]
     try:
@@ -66,8 +66,8 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
             types = [pa.int32(), *[pa.int64()] * 3, pa.string(), *[pa.list_(pa.int64())] * 3, pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, types)], [x.split()[0] for x in SEGMENTS.split(", ")])
 
-        for batch in small_batches(batches):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(definition).encode(batch["text"].to_pylist())):
+        for batch in sized_batches(batches):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(definition).encode(batch["text"])):
                 body += packer.compress(ids + end)
                 doc_ids.append(doc_id)
                 ends.append(len(body))

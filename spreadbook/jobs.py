@@ -232,7 +232,7 @@ def payment_status_distribution(spark: SparkSession, path: str) -> DataFrame:
 def headline_economics(spark: SparkSession, path: str) -> DataFrame:
     """One-row platform overview with the exact median payment."""
     t, priced = _payments(spark, path)
-    amounts = attempt_ops.valid_payments(t.payment_attempts).select("amount")
+    amounts = attempt_ops.valid_payments(t.payment_attempts, ["amount"])
     return kpis.headline_economics(priced, amounts)
 
 
@@ -257,7 +257,7 @@ def provider_tier_history(spark: SparkSession, path: str) -> DataFrame:
 def provider_volume_share(spark: SparkSession, path: str) -> DataFrame:
     """Each provider's share of valid volume."""
     t = Tables(spark, path)
-    return reports.provider_volume_share(attempt_ops.valid_payments(t.payment_attempts), t.payment_systems)
+    return reports.provider_volume_share(attempt_ops.valid_payments(t.payment_attempts, ["payment_system_id", "amount"]), t.payment_systems)
 
 
 def tier_distribution(spark: SparkSession, path: str) -> DataFrame:
@@ -401,13 +401,15 @@ def tariff_migration_matrix(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_payment_amount_quantiles(spark: SparkSession, path: str) -> DataFrame:
     """Approximate amount quantiles per provider and month."""
-    return analysis.approx_payment_amount_quantiles(attempt_ops.valid_payments(Tables(spark, path).payment_attempts))
+    return analysis.approx_payment_amount_quantiles(
+        attempt_ops.valid_payments(Tables(spark, path).payment_attempts, ["payment_system_id", "created_at", "amount"])
+    )
 
 
 def approx_transacting_accounts_by_month(spark: SparkSession, path: str) -> DataFrame:
     """Approximate distinct merchants with a valid payment per month."""
     return analysis.approx_transacting_accounts_by_month(
-        attempt_ops.valid_payments(Tables(spark, path).payment_attempts)
+        attempt_ops.valid_payments(Tables(spark, path).payment_attempts, ["account_id", "created_at"])
     )
 
 
@@ -486,7 +488,7 @@ def stream_hourly_payment_counts(spark: SparkSession, path: str) -> DataFrame:
 def merchant_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
     """Share of each creation-month cohort of merchants making valid payments N months later."""
     t = Tables(spark, path)
-    return analysis.merchant_cohort_retention(attempt_ops.valid_payments(t.payment_attempts), t.accounts)
+    return analysis.merchant_cohort_retention(attempt_ops.valid_payments(t.payment_attempts, ["account_id", "created_at"]), t.accounts)
 
 
 def provider_routing_savings(spark: SparkSession, path: str) -> DataFrame:

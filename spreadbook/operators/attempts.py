@@ -66,8 +66,11 @@ def dedupe_payment_attempts(raw: DataFrame) -> DataFrame:
     ).select(*ATTEMPT_COLUMNS, "duplicate_copies")
 
 
-def valid_payments(raw: DataFrame) -> DataFrame:
-    """Distinct payments that succeeded and are not deleted, with ``is_deleted`` false."""
-    return distinct_attempts(raw).filter(is_valid()).select(
-        *ATTEMPT_COLUMNS[:-1], F.lit(False).alias("is_deleted")
-    )
+def valid_payments(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct payments that succeeded and are not deleted, with ``is_deleted`` false.
+
+    With ``columns``, only these and the id are shuffled to find the copies, and only these are returned.
+    """
+    wanted = columns or ATTEMPT_COLUMNS
+    valid = raw.filter(is_valid()).withColumn("is_deleted", F.lit(False))
+    return valid.select(*dict.fromkeys(["payment_id", *wanted])).distinct().select(*wanted)

@@ -20,7 +20,7 @@ REQUEST_STATUSES = ["new", "in_progress", "approved", "rejected"]
 
 def primary_provider(attempts: DataFrame) -> DataFrame:
     """``account_id``, its main ``payment_system_id`` and that provider's valid volume."""
-    per_provider = valid_payments(attempts).groupBy("account_id", "payment_system_id").agg(
+    per_provider = valid_payments(attempts, ["account_id", "payment_system_id", "amount"]).groupBy("account_id", "payment_system_id").agg(
         F.sum("amount").alias("provider_volume")
     )
     best = per_provider.groupBy("account_id").agg(

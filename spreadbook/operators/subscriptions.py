@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
+from spreadbook.functions.joins import bounded_broadcast
 from spreadbook.sources.schemas import ID
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
@@ -78,7 +79,7 @@ def latest_subscription(subscriptions: DataFrame) -> DataFrame:
 def latest_tariff_distribution(subscriptions: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Accounts by tariff and status of their latest subscription row."""
     latest = latest_subscription(subscriptions)
-    names = F.broadcast(tariffs.select("tariff_id", "tariff_name", "monthly_price"))
+    names = bounded_broadcast(tariffs.select("tariff_id", "tariff_name", "monthly_price"))
     return (
         latest.join(names, "tariff_id", "inner")
         .groupBy("tariff_name", "monthly_price", F.col("status").alias("subscription_status"))

@@ -7,7 +7,7 @@ are kept for the reports that still use them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -76,14 +76,21 @@ def revenue_by_payment_system(legacy: DataFrame) -> DataFrame:
     ).orderBy(F.col("gross_revenue").desc_nulls_last())
 
 
+def _by_system(legacy: DataFrame) -> DataFrame:
+    """Valid payments, volume and commission of each merchant and provider name."""
+    return _valid(legacy).groupBy("account_id", "payment_system").agg(
+        F.count(F.lit(1)).alias("_count"), F.sum("amount").alias("_volume"), F.sum("commission_amount").alias("_commission")
+    )
+
+
+def _main_system() -> Column:
+    """The row of :func:`_by_system` with a merchant's greatest volume; ties go to the first name."""
+    return F.min(F.struct((-F.col("_volume")).alias("_neg"), F.col("payment_system"), F.col("_count"), F.col("_volume")))
+
+
 def customer_main_system(legacy: DataFrame) -> DataFrame:
     """Each merchant's top provider name by valid volume (ties to the first name), with count and volume."""
-    per_system = _valid(legacy).groupBy("account_id", "payment_system").agg(
-        F.count(F.lit(1)).alias("_count"), F.sum("amount").alias("_volume")
-    )
-    best = per_system.groupBy("account_id").agg(
-        F.min(F.struct((-F.col("_volume")).alias("_neg"), F.col("payment_system"), F.col("_count"), F.col("_volume"))).alias("_b")
-    )
+    best = _by_system(legacy).groupBy("account_id").agg(_main_system().alias("_b"))
     return best.select(
         "account_id",
         F.col("_b.payment_system").alias("payment_system"),
@@ -96,24 +103,24 @@ def top_clients(legacy: DataFrame, accounts: DataFrame, top: int = 20) -> DataFr
     """The ``top`` merchants by valid volume with their main provider and share of all volume.
 
     The share is of all merchants that exist in ``accounts``, computed before
-    the limit.  The per-merchant sums (one row per merchant) are checkpointed,
-    so the total is read from them without pricing the fact twice.
+    the limit.  One aggregate by merchant and provider gives the sums and the
+    main provider; it is checkpointed by merchant, and the total is read from
+    that, so the fact is priced once.
     """
-    valid = _valid(legacy)
-    per_account = valid.groupBy("account_id").agg(
-        F.count(F.lit(1)).cast(LongType()).alias("successful_payments"),
-        F.sum("amount").alias("_gross"),
-        F.sum("commission_amount").alias("_commission"),
+    per_account = _by_system(legacy).groupBy("account_id").agg(
+        F.sum("_count").alias("successful_payments"),
+        F.sum("_volume").cast(TOTAL).alias("_gross"),
+        F.sum("_commission").cast(TOTAL).alias("_commission"),
+        _main_system()["payment_system"].alias("main_payment_system"),
     )
     known = per_account.join(
         accounts.select("account_id", "email", "region", "business_segment", "company_size"), "account_id", "inner"
     ).checkpoint(eager=True)
     total = known.agg(F.sum("_gross")).first()[0]
-    main = customer_main_system(legacy).select("account_id", F.col("payment_system").alias("main_payment_system"))
     ranked = known.withColumn("_total", F.lit(total).cast(TOTAL)).orderBy(
         F.col("_gross").desc(), F.col("account_id").asc()
     ).limit(top)
-    return ranked.join(main, "account_id", "left").select(
+    return ranked.select(
         "account_id",
         "email",
         "region",

@@ -191,7 +191,7 @@ def row_rules(columns: Mapping[str, list[str]] | None = None) -> dict[str, list[
             ("closed_after_created", F.col("closed_at").isNull() | (F.col("closed_at") > F.col("created_at"))),
         ],
         "payment_systems": _not_null(["payment_system_id", "payment_system_name", "provider_type",
-                                      "base_market_fee_rate", "description", "benefits"]) + [
+                                      "base_market_fee_rate", "description", "benefits", "is_active"]) + [
             _length("payment_system_name", 100), _length("provider_type", 50),
             ("base_market_fee_rate_range", _between_rate("base_market_fee_rate")),
         ],
@@ -203,7 +203,7 @@ def row_rules(columns: Mapping[str, list[str]] | None = None) -> dict[str, list[
             ("max_above_min", F.col("max_monthly_volume").isNull()
              | (F.col("max_monthly_volume") > F.col("min_monthly_volume"))),
         ],
-        "tariffs": _not_null(["tariff_id", "tariff_name", "monthly_price", "description"]) + [
+        "tariffs": _not_null(["tariff_id", "tariff_name", "monthly_price", "description", "is_active"]) + [
             _length("tariff_name", 50),
             ("monthly_price_not_negative", F.col("monthly_price") >= 0),
         ],

@@ -151,14 +151,14 @@ def _rate(col: str) -> tuple[str, str]:
 # Declared row rules of the input tables, as SQL conditions that must hold.
 ROW_RULES_SQL: dict[str, list[tuple[str, str]]] = {
     "payment_systems": _not_null(["payment_system_id", "payment_system_name", "provider_type",
-                                  "base_market_fee_rate", "description", "benefits"])
+                                  "base_market_fee_rate", "description", "benefits", "is_active"])
     + [_length("payment_system_name", 100), _length("provider_type", 50), _rate("base_market_fee_rate")],
     "payment_system_volume_tiers": _not_null(["volume_tier_id", "payment_system_id", "tier_name",
                                               "min_monthly_volume", "provider_cost_rate"])
     + [_length("tier_name", 50), ("min_monthly_volume_not_negative", "min_monthly_volume >= 0"),
        _rate("provider_cost_rate"),
        ("max_above_min", "max_monthly_volume IS NULL OR max_monthly_volume > min_monthly_volume")],
-    "tariffs": _not_null(["tariff_id", "tariff_name", "monthly_price", "description"])
+    "tariffs": _not_null(["tariff_id", "tariff_name", "monthly_price", "description", "is_active"])
     + [_length("tariff_name", 50), ("monthly_price_not_negative", "monthly_price >= 0")],
     "tariff_payment_conditions": _not_null(["condition_id", "tariff_id", "payment_system_id", "client_fee_rate"])
     + [_rate("client_fee_rate")],

@@ -6,6 +6,8 @@ import io
 import pytest
 
 from spreadbook import jobs
+from spreadbook.operators.attempts import valid_payments
+from spreadbook.sources.tables import Tables
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -56,3 +58,10 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     text = plan_text(jobs.monthly_status_mix(spark, small_dir))
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert read and all("amount" not in line and "account_id" not in line for line in read), read
+
+
+def test_finding_copies_shuffles_only_the_columns_asked_for(spark, small_dir):
+    attempts = Tables(spark, small_dir).payment_attempts
+    amounts = valid_payments(attempts, ["amount"])
+    assert "account_id" not in plan_text(amounts) and "created_at" not in plan_text(amounts)
+    assert amounts.count() == valid_payments(attempts).count()  # equal amounts of different payments stay

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadbook.functions.exact import WHOLE, whole_div
@@ -99,6 +99,39 @@ def exact_quantile_cont(
     return value.scaleb(-scale)
 
 
+def grouped_quantiles(df: DataFrame, key: str, column: str, percents: list[int], width: int) -> DataFrame:
+    """Interpolated percentiles of a whole-number column for each ``key``, as ``p<percent>`` doubles.
+
+    Values are counted, and the counts summed by buckets ``width`` wide.  The
+    running totals of the buckets show which few of them hold the ranks that
+    are asked for; only their values are ranked, each bucket on its own.
+    """
+    counts = df.filter(F.col(column).isNotNull()).groupBy(key, F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_bucket", F.floor(F.col("_v") / F.lit(width)))
+    by_key, in_order = Window.partitionBy(key), Window.partitionBy(key).orderBy("_bucket")
+    buckets = counts.groupBy(key, "_bucket").agg(F.sum("_n").alias("_rows")).select(
+        key, "_bucket",
+        (F.sum("_rows").over(in_order) - F.col("_rows")).alias("_before"),
+        F.sum("_rows").over(in_order).alias("_after"),
+        (F.sum("_rows").over(by_key) - 1).alias("_last"),
+    )
+    low = {p: F.floor(F.col("_last") * p / 100).cast("long") for p in percents}
+    ranks = {f"{side}{p}": low[p] if side == "low" else F.least(low[p] + 1, F.col("_last")) for p in percents for side in ("low", "high")}
+    holds = F.lit(False)
+    for rank in ranks.values():
+        holds = holds | ((F.col("_before") <= rank) & (rank < F.col("_after")))
+    values = counts.join(buckets.filter(holds), [key, "_bucket"])
+    end = F.col("_before") + F.sum("_n").over(Window.partitionBy(key, "_bucket").orderBy("_v"))
+    found = values.withColumn("_end", end).groupBy(key, "_last").agg(*[
+        F.max(F.when((F.col("_end") - F.col("_n") <= rank) & (rank < F.col("_end")), F.col("_v"))).alias(name)
+        for name, rank in ranks.items()
+    ])
+    return found.select(key, *[
+        (F.col(f"low{p}") + (F.col(f"high{p}") - F.col(f"low{p}")) * (F.col("_last") * p % 100) / 100).cast("double").alias(f"p{p}")
+        for p in percents
+    ])
+
+
 def exact_median(df: DataFrame, column: str, *, scale: int = 2) -> Decimal | None:
     """Exact interpolated median of a decimal column."""
     return exact_quantile_cont(df, column, 0.5, scale=scale)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spreadbook.operators import attempts as attempt_ops
 from spreadbook.operators import pricing as pricing_ops
 from spreadbook.operators import providers, risk, subscriptions, tiers
-from spreadbook.plans import analysis, kpis, legacy, quality, reports
+from spreadbook.plans import analysis, cube, decisions, kpis, legacy, quality, reports
 from spreadbook.sources import files
 from spreadbook.sources.schemas import INPUT_TABLES
 from spreadbook.sources.tables import Tables
@@ -507,3 +507,48 @@ def tier_headroom_forecast(spark: SparkSession, path: str) -> DataFrame:
     """Months each provider needs at its recent volume trend to reach its next tier floor."""
     t = Tables(spark, path)
     return analysis.tier_headroom_forecast(_monthly_pricing(spark, path), t.payment_system_volume_tiers)
+
+
+def dashboard_cube(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly economics at every level of provider, tariff, risk level and segment, written for dashboard tools."""
+    t, priced = _payments(spark, path)
+    result = cube.dashboard_cube(priced, t.accounts, t.account_risk_profiles, t.payment_systems, t.tariffs)
+    return files.publish(spark, {"dashboard_cube": result}, files.job_output_dir(spark, "cube", path))["dashboard_cube"]
+
+
+def merchant_profitability(spark: SparkSession, path: str) -> DataFrame:
+    """Transaction and subscription revenue of each merchant, less the chargebacks to be expected."""
+    t, priced = _payments(spark, path)
+    return analysis.merchant_profitability(priced, t.subscriptions, t.tariffs, t.accounts, t.account_risk_profiles)
+
+
+def month_close_cost_true_up(spark: SparkSession, path: str) -> DataFrame:
+    """What late payments change in each provider's tier and cost after the month has closed."""
+    t = Tables(spark, path)
+    return decisions.month_close_cost_true_up(t.payment_attempts, t.payment_arrivals, t.payment_system_volume_tiers)
+
+
+def plan_tier_moves(spark: SparkSession, path: str) -> DataFrame:
+    """Volume to move between providers so that one reaches its next tier at a net gain."""
+    tiers_table = Tables(spark, path).payment_system_volume_tiers
+    return decisions.plan_tier_moves(_monthly_pricing(spark, path).checkpoint(), tiers_table)
+
+
+def recommend_tariffs(spark: SparkSession, path: str) -> DataFrame:
+    """The tariff that would have cost each merchant least, and the saving."""
+    t = Tables(spark, path)
+    return decisions.recommend_tariffs(t.payment_attempts, t.subscriptions, t.tariff_payment_conditions, t.tariffs)
+
+
+def provider_enablement_time(spark: SparkSession, path: str) -> DataFrame:
+    """How long merchants wait for a provider that they asked for."""
+    t = Tables(spark, path)
+    return providers.provider_enablement_time(t.payment_systems, t.checkout_requests, t.checkout_request_changes)
+
+
+def check_priced_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Keys and links of the priced tables, checked as published."""
+    t = Tables(spark, path)
+    written = files.publish_priced_tables(spark, path, files.job_output_dir(spark, "priced", path))
+    parents = t.many(["accounts", "payment_systems", "tariffs", "payment_system_volume_tiers"])
+    return quality.check_priced_tables(written["payments"], written["payment_system_monthly_pricing"], parents)

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from spreadbook.functions.joins import bounded_broadcast
+from spreadbook.functions.quantiles import grouped_quantiles
 from spreadbook.operators.attempts import valid_payments
 from spreadbook.sources.schemas import TOTAL
 
+HOUR = 3_600_000_000  # in microseconds
 REQUEST_STATUSES = ["new", "in_progress", "approved", "rejected"]
 
 
@@ -93,6 +95,33 @@ def checkout_request_summary(requests: DataFrame, systems: DataFrame) -> DataFra
     )
 
 
+def provider_enablement_time(systems: DataFrame, requests: DataFrame, changes: DataFrame) -> DataFrame:
+    """Requests to enable each provider, how many were approved and the hours that those waited.
+
+    A request that is approved now was enabled by its first approval.
+    """
+    approvals = changes.filter(F.col("status") == "approved").groupBy("request_id").agg(F.min("changed_at").alias("_enabled_at"))
+    seconds = (F.col("_enabled_at") - F.col("created_at")).cast("interval second").cast("decimal(18,6)")
+    waits = requests.join(approvals, "request_id", "left").select(
+        F.col("requested_payment_system_id").alias("payment_system_id"),
+        F.when(F.col("status") == "approved", seconds * 1_000_000).cast("long").alias("_wait"),
+    )
+    totals = waits.groupBy("payment_system_id").agg(
+        F.count(F.lit(1)).alias("_requests"), F.count("_wait").alias("_enabled"), F.max("_wait").alias("_longest"))
+    quantiles = grouped_quantiles(waits, "payment_system_id", "_wait", [50, 90], width=HOUR)
+    joined = systems.select("payment_system_id", "payment_system_name").join(totals, "payment_system_id", "left").join(
+        quantiles, "payment_system_id", "left")
+    return joined.select(
+        "payment_system_id",
+        "payment_system_name",
+        F.coalesce("_requests", F.lit(0)).cast(LongType()).alias("request_count"),
+        F.coalesce("_enabled", F.lit(0)).cast(LongType()).alias("enabled_count"),
+        (F.col("p50") / HOUR).alias("median_hours"),
+        (F.col("p90") / HOUR).alias("p90_hours"),
+        (F.col("_longest") / HOUR).alias("longest_hours"),
+    )
+
+
 def build_tariff_conditions(conditions: DataFrame, systems: DataFrame) -> DataFrame:
     """Rate card with each cell's discount from its provider's public market rate."""
     market = bounded_broadcast(systems.select("payment_system_id", "base_market_fee_rate"))

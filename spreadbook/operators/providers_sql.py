@@ -41,3 +41,16 @@ FROM grid g LEFT JOIN c ON c.payment_system_id = g.payment_system_id AND c.statu
 BUILD_TARIFF_CONDITIONS_SQL = """SELECT c.condition_id, c.tariff_id, c.payment_system_id, c.client_fee_rate,
   CAST(s.base_market_fee_rate - c.client_fee_rate AS DECIMAL(7,6)) AS discount_from_market_rate
 FROM tariff_payment_conditions c LEFT JOIN payment_systems s ON s.payment_system_id = c.payment_system_id"""
+
+PROVIDER_ENABLEMENT_TIME_SQL = """WITH approvals AS (
+  SELECT request_id, min(changed_at) AS enabled_at FROM checkout_request_changes WHERE status = 'approved' GROUP BY request_id
+), waits AS (
+  SELECT r.requested_payment_system_id AS payment_system_id,
+    CASE WHEN r.status = 'approved' THEN (epoch_us(a.enabled_at) - epoch_us(r.created_at)) / 3600000000 END AS hours
+  FROM checkout_requests r LEFT JOIN approvals a ON a.request_id = r.request_id
+)
+SELECT s.payment_system_id, any_value(s.payment_system_name) AS payment_system_name,
+  count(w.payment_system_id) AS request_count, count(w.hours) AS enabled_count,
+  quantile_cont(w.hours, 0.5) AS median_hours, quantile_cont(w.hours, 0.9) AS p90_hours, max(w.hours) AS longest_hours
+FROM payment_systems s LEFT JOIN waits w ON w.payment_system_id = s.payment_system_id
+GROUP BY s.payment_system_id"""

@@ -30,7 +30,7 @@ from spreadbook.functions.measures import (
     flag_valid,
     valid_aggs,
 )
-from spreadbook.operators.pricing import period_order
+from spreadbook.operators.pricing import period_order, subscription_periods
 from spreadbook.sources.schemas import MONEY, TOTAL
 
 
@@ -305,36 +305,38 @@ def _month_starts_in_period(first_month: dt.date, last_month: dt.date) -> Column
     )
 
 
-def total_platform_revenue(
-    priced: DataFrame,
-    subscriptions: DataFrame,
-    tariffs: DataFrame,
-    accounts: DataFrame,
-    first_month: dt.date = SPAN_START,
-    last_month: dt.date = SPAN_END,
+def billed_subscriptions(
+    subscriptions: DataFrame, tariffs: DataFrame, accounts: DataFrame, first_month: dt.date, last_month: dt.date
 ) -> DataFrame:
-    """Monthly transaction revenue plus subscription fees of the tariffs in force.
+    """The ``monthly_price`` that each account is billed for each month of the span.
 
-    Each account is billed the full price of the tariff in force at the first
-    instant of each month of the span, chosen as for payments (any status,
-    latest ``valid_from``, then highest ``subscription_id``).  Each period is
+    An account pays the full price of the tariff in force at the first
+    instant of the month, chosen as for payments (any status, latest
+    ``valid_from``, then highest ``subscription_id``).  Each period is
     expanded into the month starts it covers, so no account is joined to a
     calendar; overlapping periods are resolved per account and month with a
     ``max_by`` aggregate.
     """
-    periods = (
-        subscriptions.select("subscription_id", "account_id", "tariff_id", "valid_from", "paid_till")
-        .distinct()
-        .filter(F.col("valid_from") < F.col("paid_till"))
-        .join(accounts.select("account_id").distinct(), "account_id", "left_semi")
-    )
+    periods = subscription_periods(subscriptions).join(accounts.select("account_id").distinct(), "account_id", "left_semi")
     order = period_order(F.col("valid_from"), F.col("subscription_id"))
     covered = periods.select(
         "account_id", "tariff_id", order.alias("_order"),
         F.explode(_month_starts_in_period(first_month, last_month)).alias("payment_month"),
     )
     in_force = covered.groupBy("account_id", "payment_month").agg(F.max_by("tariff_id", "_order").alias("tariff_id"))
-    billed = in_force.join(bounded_broadcast(tariffs.select("tariff_id", "monthly_price")), "tariff_id", "inner")
+    return in_force.join(bounded_broadcast(tariffs.select("tariff_id", "monthly_price")), "tariff_id", "inner")
+
+
+def total_platform_revenue(
+    priced: DataFrame,
+    subscriptions: DataFrame,
+    tariffs: DataFrame,
+    accounts: DataFrame,
+    first_month: dt.date = SPAN_START,
+    last_month: dt.date = SPAN_END,
+) -> DataFrame:
+    """Monthly transaction revenue plus subscription fees of the tariffs in force."""
+    billed = billed_subscriptions(subscriptions, tariffs, accounts, first_month, last_month)
     subscription = billed.groupBy("payment_month").agg(
         F.sum("monthly_price").alias("_subs"),
         F.count_if(F.col("monthly_price") > 0).cast(LongType()).alias("billed_accounts"),
@@ -359,6 +361,42 @@ def total_platform_revenue(
     )
 
 
+def merchant_profitability(
+    priced: DataFrame,
+    subscriptions: DataFrame,
+    tariffs: DataFrame,
+    accounts: DataFrame,
+    risk_profiles: DataFrame,
+    first_month: dt.date = SPAN_START,
+    last_month: dt.date = SPAN_END,
+) -> DataFrame:
+    """What each merchant leaves the platform: fees earned, less the chargebacks its risk profile predicts.
+
+    Every account has a row, with 0.00 for what it lacks.  Payments and
+    subscription fees are reduced to one row per account before they meet.
+    """
+    earned = flag_valid(priced).filter("_valid").groupBy("account_id").agg(
+        F.sum("amount").alias("_gmv"), F.sum("platform_fee_amount").alias("_rev")
+    )
+    billed = billed_subscriptions(subscriptions, tariffs, accounts, first_month, last_month).groupBy("account_id").agg(
+        F.sum("monthly_price").alias("_subs")
+    )
+    risk = risk_profiles.select("account_id", "chargeback_rate")
+    joined = accounts.select("account_id")
+    for part in (earned, billed, risk):
+        joined = joined.join(part, "account_id", "left")
+    zero = F.lit(0)
+    sums = joined.select(
+        "account_id",
+        F.coalesce("_gmv", zero).cast(TOTAL).alias("gross_payment_volume"),
+        F.coalesce("_rev", zero).cast(TOTAL).alias("transaction_revenue"),
+        F.coalesce("_subs", zero).cast(TOTAL).alias("subscription_revenue"),
+        F.coalesce(F.round(F.col("_gmv") * F.col("chargeback_rate"), 2), zero).cast(TOTAL).alias("expected_chargeback_loss"),
+    )
+    left = F.col("transaction_revenue") + F.col("subscription_revenue") - F.col("expected_chargeback_loss")
+    return sums.withColumn("contribution", left.cast(TOTAL))
+
+
 def approx_payment_amount_quantiles(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of valid amounts per provider and month.
 

@@ -159,8 +159,7 @@ SELECT payment_system_id, pricing_month, monthly_volume,
   CAST(round(graduated, 2) - round(monthly_volume * provider_cost_rate, 2) AS DECIMAL(22,2)) AS cost_difference
 FROM g"""
 
-TOTAL_PLATFORM_REVENUE_SQL = f"""WITH {PRICED_CTES},
-cal AS (
+BILLED_CTES = """cal AS (
   SELECT CAST(m AS DATE) AS payment_month FROM range(DATE '2022-01-01', DATE '2026-07-01', INTERVAL 1 MONTH) r(m)
 ),
 sub_periods AS (
@@ -174,7 +173,10 @@ billed AS (
     AND p.valid_from <= CAST(c.payment_month AS TIMESTAMP) AND CAST(c.payment_month AS TIMESTAMP) < p.paid_till
   QUALIFY row_number() OVER (PARTITION BY c.payment_month, a.account_id
                              ORDER BY p.valid_from DESC, p.subscription_id DESC) = 1
-),
+)"""
+
+TOTAL_PLATFORM_REVENUE_SQL = f"""WITH {PRICED_CTES},
+{BILLED_CTES},
 subs AS (
   SELECT b.payment_month, sum(t.monthly_price) AS price, count(*) FILTER (WHERE t.monthly_price > 0) AS billed
   FROM billed b JOIN tariffs t ON t.tariff_id = b.tariff_id GROUP BY b.payment_month
@@ -268,3 +270,22 @@ SELECT payment_system_id, pricing_month, monthly_volume, volume_before,
   CAST(CASE WHEN next_tier_floor IS NOT NULL AND delta > 0 THEN
     CASE WHEN need <= 0 THEN 0 ELSE (need * 3 + delta - 1) // delta END END AS BIGINT) AS months_to_next_tier
 FROM j"""
+
+MERCHANT_PROFITABILITY_SQL = f"""WITH {PRICED_CTES},
+{BILLED_CTES},
+earned AS (
+  SELECT account_id, sum(amount) AS gmv, sum(platform_fee_amount) AS rev FROM priced WHERE valid GROUP BY account_id
+),
+fees AS (
+  SELECT b.account_id, sum(t.monthly_price) AS price FROM billed b JOIN tariffs t ON t.tariff_id = b.tariff_id GROUP BY b.account_id
+),
+parts AS (
+  SELECT a.account_id, CAST(coalesce(e.gmv, 0) AS DECIMAL(22,2)) AS gross_payment_volume,
+    CAST(coalesce(e.rev, 0) AS DECIMAL(22,2)) AS transaction_revenue,
+    CAST(coalesce(f.price, 0) AS DECIMAL(22,2)) AS subscription_revenue,
+    CAST(coalesce(round(e.gmv * r.chargeback_rate, 2), 0) AS DECIMAL(22,2)) AS expected_chargeback_loss
+  FROM accounts a LEFT JOIN earned e ON e.account_id = a.account_id LEFT JOIN fees f ON f.account_id = a.account_id
+  LEFT JOIN account_risk_profiles r ON r.account_id = a.account_id
+)
+SELECT *, CAST(transaction_revenue + subscription_revenue - expected_chargeback_loss AS DECIMAL(22,2)) AS contribution
+FROM parts"""

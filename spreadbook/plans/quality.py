@@ -370,6 +370,52 @@ def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+PRICED_KEYS = [
+    ("payments", ["payment_id"]),
+    ("pricing", ["monthly_pricing_id"]),
+    ("pricing", ["payment_system_id", "pricing_month"]),
+]
+
+# Links of the priced tables: (child table, columns, parent table with the same columns).
+PRICED_LINKS = [
+    ("payments", ["account_id"], "accounts"),
+    ("payments", ["payment_system_id"], "payment_systems"),
+    ("pricing", ["payment_system_id"], "payment_systems"),
+    ("payments", ["tariff_id"], "tariffs"),
+    ("payments", ["volume_tier_id"], "payment_system_volume_tiers"),
+    ("pricing", ["volume_tier_id"], "payment_system_volume_tiers"),
+    ("payments", ["payment_system_id", "pricing_month"], "pricing"),
+]
+
+
+def check_priced_tables(payments: DataFrame, pricing: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Repeated keys and dangling links of the published priced tables, one row for each check.
+
+    Rows are counted by value before a link is looked up, so a parent meets
+    one row for each value, however many payments share it.
+    """
+    tables = {**parents, "payments": payments, "pricing": pricing}
+    parts = []
+    for table, columns in PRICED_KEYS:
+        counts = tables[table].groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
+        parts.append(("key", table, columns, counts.withColumn("_bad", F.col("_rows") - 1)))
+    for table, columns, parent in PRICED_LINKS:
+        counts = tables[table].groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
+        known = tables[parent].select(*columns).distinct().withColumn("_known", F.lit(True))
+        bad = F.when(F.col("_known").isNull(), F.col("_rows"))
+        parts.append(("link", table, columns, counts.join(known, columns, "left").withColumn("_bad", bad)))
+    out = None
+    for kind, table, columns, counts in parts:
+        part = counts.agg(F.sum("_rows").alias("_rows"), F.sum("_bad").alias("_bad")).select(
+            F.lit(f"{table}.{'+'.join(columns)}").alias("check_name"),
+            F.lit(kind).alias("check_type"),
+            _long(F.coalesce("_rows", F.lit(0))).alias("checked_rows"),
+            _long(F.coalesce("_bad", F.lit(0))).alias("violating_rows"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def validate_dataset(
     tables: Mapping[str, DataFrame], priced: DataFrame, expected: Mapping[str, int] | None = None
 ) -> DataFrame:

@@ -196,3 +196,27 @@ ROW_CONSTRAINT_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     for table, rules in ROW_RULES_SQL.items()
     for rule, cond in rules
 )
+
+
+def _priced_key(table: str, source: str, columns: str) -> str:
+    return f"""SELECT '{table}.{columns.replace(', ', '+')}' AS check_name, 'key' AS check_type, count(*) AS checked_rows,
+  count(*) - count(DISTINCT ({columns})) AS violating_rows FROM {source}"""
+
+
+def _priced_link(table: str, source: str, columns: str, parent: str) -> str:
+    return f"""SELECT '{table}.{columns.replace(', ', '+')}' AS check_name, 'link' AS check_type, count(*) AS checked_rows,
+  count(*) FILTER (WHERE ({columns}) NOT IN (SELECT ({columns}) FROM {parent})) AS violating_rows FROM {source}"""
+
+
+CHECK_PRICED_TABLES_SQL = f"WITH {PRICED_CTES}\n" + "\nUNION ALL\n".join([
+    _priced_key("payments", "priced", "payment_id"),
+    _priced_key("pricing", "monthly_pricing", "monthly_pricing_id"),
+    _priced_key("pricing", "monthly_pricing", "payment_system_id, pricing_month"),
+    _priced_link("payments", "priced", "account_id", "accounts"),
+    _priced_link("payments", "priced", "payment_system_id", "payment_systems"),
+    _priced_link("pricing", "monthly_pricing", "payment_system_id", "payment_systems"),
+    _priced_link("payments", "priced", "tariff_id", "tariffs"),
+    _priced_link("payments", "priced", "volume_tier_id", "payment_system_volume_tiers"),
+    _priced_link("pricing", "monthly_pricing", "volume_tier_id", "payment_system_volume_tiers"),
+    _priced_link("payments", "priced", "payment_system_id, pricing_month", "monthly_pricing"),
+])

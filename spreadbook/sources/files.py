@@ -26,10 +26,14 @@ from spreadbook.sources.tables import Tables, read_table
 
 COMPLETE_MARK = "_version_complete"
 
+PRICED_SCHEMAS = {"payments": PRICED_PAYMENTS, "payment_system_monthly_pricing": MONTHLY_PRICING}
+
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "nullValue": "",
+    "escape": '"',
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -141,7 +145,7 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> dict
 
 def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Typed read of a UTF-8 CSV with a header: empty fields are NULL, a bad value fails the read."""
-    schema = INPUT_TABLES.get(table) or {"payments": PRICED_PAYMENTS, "payment_system_monthly_pricing": MONTHLY_PRICING}[table]
+    schema = INPUT_TABLES.get(table) or PRICED_SCHEMAS[table]
     reader = spark.read.schema(schema).option("mode", "FAILFAST").option("emptyValue", EMPTY_TEXT)
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
@@ -182,19 +186,17 @@ def export_priced_tables_csv(spark: SparkSession, path: str, out: str) -> DataFr
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-# Links checked on load: (child table, column, parent table, parent column).
-LOAD_LINKS = [
-    ("payment_system_volume_tiers", "payment_system_id", "payment_systems", "payment_system_id"),
-    ("tariff_payment_conditions", "tariff_id", "tariffs", "tariff_id"),
-    ("tariff_payment_conditions", "payment_system_id", "payment_systems", "payment_system_id"),
-    ("subscriptions", "account_id", "accounts", "account_id"),
-    ("subscriptions", "tariff_id", "tariffs", "tariff_id"),
-    ("account_risk_profiles", "account_id", "accounts", "account_id"),
-    ("payment_attempts", "account_id", "accounts", "account_id"),
-    ("payment_attempts", "payment_system_id", "payment_systems", "payment_system_id"),
-    ("checkout_requests", "account_id", "accounts", "account_id"),
-    ("checkout_requests", "requested_payment_system_id", "payment_systems", "payment_system_id"),
-]
+#: The tables of a refresh from priced files: the priced ones instead of the unpriced attempts.
+PRICED_REFRESH = {name: schema for name, schema in INPUT_TABLES.items() if name != "payment_attempts"} | PRICED_SCHEMAS
+
+#: The parent table of each linking column, and its key.
+LINKED = {
+    "account_id": ("accounts", "account_id"),
+    "payment_system_id": ("payment_systems", "payment_system_id"),
+    "requested_payment_system_id": ("payment_systems", "payment_system_id"),
+    "tariff_id": ("tariffs", "tariff_id"),
+    "volume_tier_id": ("payment_system_volume_tiers", "volume_tier_id"),
+}
 
 
 def conform_table(df: DataFrame, table: str) -> DataFrame:
@@ -203,7 +205,7 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
     For the priced ``payments`` table a missing ``platform_margin_rate`` is
     derived as client rate minus provider cost rate.
     """
-    schema = INPUT_TABLES.get(table) or {"payments": PRICED_PAYMENTS, "payment_system_monthly_pricing": MONTHLY_PRICING}[table]
+    schema = INPUT_TABLES.get(table) or PRICED_SCHEMAS[table]
     if table == "payments" and "platform_margin_rate" not in df.columns:
         df = df.withColumn("platform_margin_rate", F.col("client_fee_rate") - F.col("provider_cost_rate"))
     cols = []
@@ -234,18 +236,23 @@ def _orphan_rows(child: DataFrame, links: list[tuple[str, str, str]], parents: d
     return combos.agg(F.coalesce(F.sum(F.when(missing, F.col("_rows"))), F.lit(0)).cast(LongType()).alias("orphan_rows"))
 
 
-def _read_complete(spark: SparkSession, path: str, table: str, form: str) -> DataFrame:
-    """One input table with its declared types; a table that lacks a declared column fails."""
+def _read_complete(spark: SparkSession, path: str, table: str, schema: StructType, form: str) -> DataFrame:
+    """One table with its declared types; a table that lacks a declared column fails."""
     folder = f"{path.rstrip('/')}/{table}.{form}"
     stored = spark.read.option("header", "true").format(form).load(folder).columns
-    missing = [c for c in column_names(INPUT_TABLES[table]) if c not in stored]
+    missing = [c for c in column_names(schema) if c not in stored]
     if missing:
         raise ValueError(f"{folder} has no column {', '.join(missing)}")
     return load_csv(spark, folder, table) if form == "csv" else read_table(spark, path, table)
 
 
 def load_payment_tables(spark: SparkSession, path: str, out: str, form: str = "parquet") -> DataFrame:
-    """Full refresh from ``parquet`` or ``csv`` files: typed read, defaults, exact repeats dropped, all or nothing.
+    """Full refresh of the input tables from ``parquet`` or ``csv`` files (see :func:`refresh_tables`)."""
+    return refresh_tables(spark, path, out, INPUT_TABLES, form).drop("null_fields")
+
+
+def refresh_tables(spark: SparkSession, path: str, out: str, schemas: dict[str, StructType], form: str) -> DataFrame:
+    """Full refresh: typed read, defaults, exact repeats dropped, all tables or none.
 
     Every table is written once, into a new version of ``out``.  The stored
     rows are then counted and checked; only when every table has unique
@@ -253,44 +260,44 @@ def load_payment_tables(spark: SparkSession, path: str, out: str, form: str = "p
     which is when readers see it.  Returns the load report.
     """
     version_dir = f"{out.rstrip('/')}/v={new_version()}"
-    given = {name: _read_complete(spark, path, name, form) for name in INPUT_TABLES}
+    given = {name: _read_complete(spark, path, name, schema, form) for name, schema in schemas.items()}
     for name, df in given.items():
         df = conform_table(df, name).distinct()
-        if name == "payment_attempts":
+        if name in ("payments", "payment_attempts"):
             df = df.withColumn("payment_month", F.trunc(F.col("created_at").cast("date"), "month"))
             clustered_for_write(df, ["payment_month"], "payment_id").write.partitionBy("payment_month").parquet(f"{version_dir}/{name}")
         else:
             df.write.parquet(f"{version_dir}/{name}")
-    tables = {name: spark.read.schema(schema).parquet(f"{version_dir}/{name}") for name, schema in INPUT_TABLES.items()}
-    reports = []
+    tables = {name: spark.read.schema(schema).parquet(f"{version_dir}/{name}").select(*column_names(schema))
+              for name, schema in schemas.items()}
+    report = _load_report(tables).checkpoint()
+    loaded = report.filter((F.col("duplicate_keys") > 0) | (F.col("orphan_rows") > 0)).isEmpty()
+    if loaded:
+        mark_complete(spark, version_dir)
+    return report.withColumn("loaded", F.lit(loaded))
+
+
+def _load_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, NULL fields, repeated first-column values and rows with a dangling link, per table."""
+    metrics = ["row_count", "null_fields", "duplicate_keys", "orphan_rows"]
+    parts = []
     for name, df in tables.items():
-        key = INPUT_TABLES[name].fields[0].name
-        dup = (
-            df.filter(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > 1)
-            .agg(F.count(F.lit(1)).cast(LongType()).alias("duplicate_keys"))
-        )
-        links = [(c, p, pc) for child, c, p, pc in LOAD_LINKS if child == name]
+        key, *others = df.columns
+        nulls = F.lit(0)
+        for c in df.columns:
+            nulls = nulls + F.col(c).isNull().cast("int")
+        rows = df.agg(F.count(F.lit(1)).alias("row_count"), F.sum(nulls).alias("null_fields"))
+        repeated = df.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").agg(F.count(F.lit(1)).alias("duplicate_keys"))
+        found = [rows.unpivot([], ["row_count", "null_fields"], "_metric", "_value"),
+                 repeated.unpivot([], ["duplicate_keys"], "_metric", "_value")]
+        links = [(c, *LINKED[c]) for c in others if c in LINKED]
         if links:
-            orphans = _orphan_rows(df, links, tables)
-        else:
-            orphans = spark.range(1).select(F.lit(0).cast(LongType()).alias("orphan_rows"))
-        rows = df.agg(F.count(F.lit(1)).cast(LongType()).alias("row_count"))
-        for metric, part in (("row_count", rows), ("duplicate_keys", dup), ("orphan_rows", orphans)):
-            reports.append(part.select(F.lit(name).alias("table_name"), F.lit(metric).alias("_metric"),
-                                       F.col(metric).cast(LongType()).alias("_value")))
-    stacked = reports[0]
-    for r in reports[1:]:
-        stacked = stacked.unionByName(r)
-    metrics = ["row_count", "duplicate_keys", "orphan_rows"]
-    report = (
+            found.append(_orphan_rows(df, links, tables).unpivot([], ["orphan_rows"], "_metric", "_value"))
+        parts += [part.select(F.lit(name).alias("table_name"), "_metric", "_value") for part in found]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return (
         stacked.groupBy("table_name").pivot("_metric", metrics).agg(F.first("_value"))
         .select("table_name", *[F.coalesce(F.col(m), F.lit(0)).cast(LongType()).alias(m) for m in metrics])
-        .checkpoint(eager=True)
     )
-    loaded = report.filter((F.col("duplicate_keys") > 0) | (F.col("orphan_rows") > 0)).isEmpty()
-    if loaded:
-        mark_complete(spark, version_dir)
-    return report.withColumn("loaded", F.lit(loaded))

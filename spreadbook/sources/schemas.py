@@ -122,6 +122,10 @@ CHECKOUT_REQUESTS = _struct(
     ("request_reason", TEXT),
 )
 
+PAYMENT_ARRIVALS = _struct(("payment_id", ID), ("arrived_at", TS))
+
+CHECKOUT_REQUEST_CHANGES = _struct(("change_id", ID), ("request_id", ID), ("status", TEXT), ("changed_at", TS))
+
 # Tables the pricing job writes.
 MONTHLY_PRICING = _struct(
     ("monthly_pricing_id", ID),
@@ -166,6 +170,12 @@ INPUT_TABLES: dict[str, StructType] = {
     "checkout_requests": CHECKOUT_REQUESTS,
 }
 
+# Logs kept beside the input tables; only the jobs that need them read them.
+LOG_TABLES: dict[str, StructType] = {
+    "payment_arrivals": PAYMENT_ARRIVALS,
+    "checkout_request_changes": CHECKOUT_REQUEST_CHANGES,
+}
+
 OUTPUT_TABLES: dict[str, StructType] = {
     "payment_system_monthly_pricing": MONTHLY_PRICING,
     "payments": PRICED_PAYMENTS,

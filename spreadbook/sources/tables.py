@@ -12,9 +12,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadbook.sources.schemas import INPUT_TABLES, OUTPUT_TABLES
+from spreadbook.sources.schemas import INPUT_TABLES, LOG_TABLES, OUTPUT_TABLES
 from spreadbook.sources.storage import shared_folder
 
+SCHEMAS = INPUT_TABLES | LOG_TABLES | OUTPUT_TABLES
+
 
 def table_path(base: str, table: str) -> str:
     return f"{base.rstrip('/')}/{table}.parquet"
@@ -22,8 +24,7 @@ def table_path(base: str, table: str) -> str:
 
 def read_table(spark: SparkSession, base: str, table: str) -> DataFrame:
     """Read one table with its declared schema."""
-    schema = INPUT_TABLES.get(table) or OUTPUT_TABLES[table]
-    return spark.read.schema(schema).parquet(table_path(base, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(base, table))
 
 
 class Tables:
@@ -47,7 +48,7 @@ class Tables:
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_"):
             raise AttributeError(table)
-        if table not in INPUT_TABLES and table not in OUTPUT_TABLES:
+        if table not in SCHEMAS:
             raise AttributeError(f"unknown table {table!r}")
         return self[table]
 

@@ -17,6 +17,8 @@ TABLES = [
     "account_risk_profiles",
     "payment_attempts",
     "checkout_requests",
+    "payment_arrivals",
+    "checkout_request_changes",
 ]
 
 
@@ -35,7 +37,7 @@ def _key(row):
 
 def _norm(v):
     if isinstance(v, float):
-        return Decimal(repr(v))
+        return Decimal(f"{v:.12g}")  # the last digits depend on the order of the operations
     return v
 
 

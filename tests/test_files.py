@@ -36,7 +36,7 @@ def test_csv_export_round_trips_without_loss(spark, small_dir, scratch):
 
 def test_csv_keeps_spaces_and_tells_empty_text_from_null(spark, scratch):
     # Made-up statuses.
-    statuses = [" succeeded ", "", None, 'a "quoted", one', "\t"]
+    statuses = [" succeeded ", "", None, 'a "quoted", one', "\t", "two\nlines", "back\\slash", '"', "a\r\nb", "\\"]
     rows = spark.createDataFrame([(i, s) for i, s in enumerate(statuses)], "payment_id long, status string")
     full = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in PRICED_PAYMENTS.fields])
     files.export_csv(full, os.path.join(scratch, "csv"))

@@ -9,8 +9,8 @@ import pytest
 from compare import assert_same
 
 from spreadbook import jobs
-from spreadbook.operators import pricing_sql, risk_sql, subscriptions_sql
-from spreadbook.plans import kpis_sql, legacy_sql, quality_sql, reports_sql
+from spreadbook.operators import pricing_sql, providers_sql, risk_sql, subscriptions_sql
+from spreadbook.plans import analysis_sql, cube_sql, decisions_sql, kpis_sql, legacy_sql, quality_sql, reports_sql
 
 CASES = {
     "price_payments": pricing_sql.PRICE_PAYMENTS_SQL,
@@ -24,6 +24,12 @@ CASES = {
     "key_violations": quality_sql.KEY_VIOLATIONS_SQL,
     "foreign_key_violations": quality_sql.FOREIGN_KEY_VIOLATIONS_SQL,
     "duplicate_emails": quality_sql.DUPLICATE_EMAILS_SQL,
+    "dashboard_cube": cube_sql.DASHBOARD_CUBE_SQL,
+    "merchant_profitability": analysis_sql.MERCHANT_PROFITABILITY_SQL,
+    "month_close_cost_true_up": decisions_sql.MONTH_CLOSE_COST_TRUE_UP_SQL,
+    "plan_tier_moves": decisions_sql.PLAN_TIER_MOVES_SQL,
+    "recommend_tariffs": decisions_sql.RECOMMEND_TARIFFS_SQL,
+    "provider_enablement_time": providers_sql.PROVIDER_ENABLEMENT_TIME_SQL,
 }
 
 

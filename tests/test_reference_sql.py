@@ -7,7 +7,7 @@ from spreadbook import jobs
 from spreadbook.operators import pricing_sql, providers_sql, risk_sql, subscriptions_sql
 from spreadbook.sources import files_sql
 from spreadbook.streaming import streams_sql
-from spreadbook.plans import analysis_sql, kpis_sql, legacy_sql, quality_sql, reports_sql
+from spreadbook.plans import analysis_sql, cube_sql, decisions_sql, kpis_sql, legacy_sql, quality_sql, reports_sql
 
 CASES = {
     "monthly_provider_pricing": pricing_sql.MONTHLY_PROVIDER_PRICING_SQL,
@@ -77,6 +77,13 @@ CASES = {
     "export_priced_tables_csv": files_sql.EXPORT_PRICED_TABLES_CSV_SQL,
     "stream_provider_month_volume": streams_sql.STREAM_PROVIDER_MONTH_VOLUME_SQL,
     "stream_tier_crossing_alerts": streams_sql.STREAM_TIER_CROSSING_ALERTS_SQL,
+    "dashboard_cube": cube_sql.DASHBOARD_CUBE_SQL,
+    "merchant_profitability": analysis_sql.MERCHANT_PROFITABILITY_SQL,
+    "month_close_cost_true_up": decisions_sql.MONTH_CLOSE_COST_TRUE_UP_SQL,
+    "plan_tier_moves": decisions_sql.PLAN_TIER_MOVES_SQL,
+    "recommend_tariffs": decisions_sql.RECOMMEND_TARIFFS_SQL,
+    "provider_enablement_time": providers_sql.PROVIDER_ENABLEMENT_TIME_SQL,
+    "check_priced_tables": quality_sql.CHECK_PRICED_TABLES_SQL,
 }
 
 

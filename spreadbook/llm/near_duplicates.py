@@ -3,9 +3,9 @@
 Two documents link when their shingle sets reach the similarity; the result is the connected component of each.
 
 1. Documents with equal sets become one.
-2. Sets that may link are brought together. Each set gets BANDS keys, each of four min-hashes of its 64 lowest
-   hashes. Sets at similarity 0.8 share none of them about once in ten billion pairs, and more similar ones still
-   more rarely; sets that only share a passage hardly ever share a key. Sets connected by keys form a region.
+2. Sets that may link are brought together. Each set gets BANDS keys, each of four min-hashes of the whole set. Sets
+   at similarity 0.8 share none of them less than once in ten billion pairs, whatever their sizes, and more similar
+   ones still more rarely; sets that only share a passage hardly ever share a key. Sets connected by keys form a region.
 3. In a region, an inverted index lists the sets that hold each shingle. A set that links with another must occur in
    at least T of its lists. DivideSkip merges the short lists, leaves out the longest ones, and looks the remaining
    candidates up in those by binary search. Overlaps are exact. Sets already connected aren't compared again.
@@ -27,18 +27,24 @@ from spreadbook.llm.components import components
 from spreadbook.llm.shingles import mix, shingle_sets
 from spreadbook.llm.tokens import small_batches
 
-SKETCH, BANDS, HASHES = 64, 50, 4
+BANDS, HASHES = 50, 4
 #: Shingles in a block.
 BLOCK_SHINGLES = 1_500_000
-_SEEDS = np.random.default_rng(11).integers(1, 1 << 63, (BANDS * HASHES, 2), dtype=np.uint64) | np.uint64(1)
+_FLIPS, _FACTORS = np.random.default_rng(11).integers(1, 1 << 32, (2, BANDS * HASHES, 1), dtype=np.uint32) | np.uint32(1)
+#: Shingles whose min-hashes are taken at once, so that the products stay in the processor's cache.
+_AT_ONCE = 256
 
 
 def band_keys(sets: list[np.ndarray]) -> np.ndarray:
     """BANDS keys for each non-empty set."""
-    sketch = np.stack([np.resize(x[:SKETCH], SKETCH) for x in sets])
+    lowest = np.full((len(sets), BANDS * HASHES), (1 << 32) - 1, np.uint32)
+    for low, hashes in zip(lowest, sets):
+        short = (hashes >> np.uint64(32)).astype(np.uint32)
+        for at in range(0, len(short), _AT_ONCE):
+            np.minimum(low, ((short[at : at + _AT_ONCE] ^ _FLIPS) * _FACTORS).min(axis=1), out=low)
     keys = np.zeros((len(sets), BANDS), np.uint64)
-    for i, (flip, factor) in enumerate(_SEEDS):
-        keys[:, i // HASHES] = mix(keys[:, i // HASHES] + ((sketch ^ flip) * factor).min(axis=1) + np.uint64(i))
+    for i in range(BANDS * HASHES):
+        keys[:, i // HASHES] = mix(keys[:, i // HASHES] + lowest[:, i] + np.uint64(i))
     return keys.view(np.int64)
 
 

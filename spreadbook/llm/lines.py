@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadbook.functions.joins import bounded_broadcast
+from spreadbook.llm.near_duplicates import near_duplicates
 
 #: A line is boilerplate when more than this share of its site's pages have it, and at least so many pages.
 RATIO, LEAST_PAGES = 0.1, 5
@@ -20,16 +21,21 @@ def _line_hash(line: Column) -> Column:
 def drop_boilerplate(pages: DataFrame, site: str = "source", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """All pages without the boilerplate lines of their site, and `n_dropped`, how many lines were dropped.
 
-    Lines are compared without spaces around them; blank lines stay. Pages of a site with equal text count once, so
-    copies of a page don't turn its lines into boilerplate. Pages without a site or text stay as they are. Other
-    columns are kept; one named n_dropped is replaced.
+    Lines are compared without spaces around them; blank lines stay. A group of near duplicates counts as one page of
+    its site, so copies of a page, also edited ones, don't turn its lines into boilerplate. Pages without a site or text
+    stay as they are. doc_id must be unique and not null. Other columns are kept; one named n_dropped is replaced.
     """
     lines = F.split("text", "\n")
-    seen = pages.where(F.col(site).isNotNull() & F.col("text").isNotNull()).select(F.col(site).alias("_site"), F.xxhash64("text").alias("page"), "text")
-    totals = seen.groupBy("_site").agg(F.count_distinct("page").alias("pages"))
     filled = F.filter(lines, lambda x: F.trim(x) != "")
+    hashes = F.array_distinct(F.transform(filled, _line_hash))
+    copies = near_duplicates(pages).where("component_id != doc_id").select("doc_id", "component_id").distinct().checkpoint()
+    seen = (
+        pages.where(F.col(site).isNotNull() & F.col("text").rlike("[^ \n]")).select(F.col(site).alias("_site"), "doc_id", hashes.alias("lines"))
+        .join(bounded_broadcast(copies), "doc_id", "left").select("_site", F.coalesce("component_id", "doc_id").alias("page"), "lines")
+    )
+    totals = seen.groupBy("_site").agg(F.count_distinct("page").alias("pages"))
     counts = (
-        seen.select("_site", "page", F.explode(F.array_distinct(F.transform(filled, _line_hash))).alias("line"))
+        seen.select("_site", "page", F.explode("lines").alias("line"))
         .distinct().groupBy("_site", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_pages)
     )
     common = (

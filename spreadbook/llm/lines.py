@@ -1,4 +1,4 @@
-"""Drops boilerplate lines: lines that a large share of a site's pages have."""
+"""Drops boilerplate lines: lines that stand on many pages of a site."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from spreadbook.functions.joins import bounded_broadcast
 from spreadbook.llm.near_duplicates import near_duplicates
 
-#: A line is boilerplate when more than this share of its site's pages have it, and at least so many pages.
-RATIO, LEAST_PAGES = 0.1, 5
-#: Sites whose boilerplate may be broadcast. A site has at most its mean number of lines a page / RATIO such lines.
-BROADCAST_SITES = 20_000
+#: A line is boilerplate when more than this share of its site's pages have it, and at least so many pages. At a lower
+#: share, short lines that pages have in common by chance, such as "And.", go too.
+RATIO, LEAST_PAGES = 0.005, 5
+#: Boilerplate lines of all sites that may be broadcast. A site has at most its mean number of lines a page / RATIO.
+BROADCAST_LINES = 4_000_000
 
 
 def _line_hash(line: Column) -> Column:
@@ -43,7 +44,8 @@ def drop_boilerplate(pages: DataFrame, site: str = "source", ratio: float = RATI
         .groupBy("_site").agg(F.collect_list("line").alias("_common")).checkpoint()
     )
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains("_common", _line_hash(x)))
-    joined = pages.drop("n_dropped").join(bounded_broadcast(common, BROADCAST_SITES), F.col(site) == F.col("_site"), "left")
+    n_common = common.agg(F.sum(F.size("_common"))).first()[0] or 0
+    joined = pages.drop("n_dropped").join(F.broadcast(common) if n_common <= BROADCAST_LINES else common, F.col(site) == F.col("_site"), "left")
     return (
         joined.withColumn("_kept", F.when(F.col("_common").isNotNull(), kept))
         .withColumn("n_dropped", F.coalesce(F.size(lines) - F.when(F.col("_kept").isNotNull(), F.size("_kept")), F.lit(0)))

@@ -68,5 +68,5 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the lines that more than a tenth of their source's documents have."""
+    """All documents without the lines that stand in many documents of their source."""
     return lines.drop_boilerplate(read(spark, folder, "documents"), "source").select("doc_id", "source", "text", "n_dropped")

@@ -21,13 +21,14 @@ KINDS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "phone": r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|(?=[a-f]*+\d)[0-9a-f]{16,}+)(?!\w)",
+    "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{16,}+)(?!\w)",
     "name": rf"(?=\p{{Lu}})(?<=\b(?:{TITLES})\.? (?:\p{{Lu}}[\p{{L}}'-]{{1,30}} )?)\p{{Lu}}[\p{{L}}'-]+",
 }
 ENTITY = "|".join(KINDS.values())
 #: Letters and digits that may stand for each other.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "äöü", "àâéèêëîïôûù", "áíóú", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
-HEX_ALPHABETS = ["0123456789", "abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
+HEX_ALPHABETS = ["0123456789", "abcdef", "ABCDEF"]
+KEY_ALPHABETS = ["0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 #: Each try settles nearly all values that are left; so many are only needed when a kind has no free surrogates.
 TRIES = 30
 
@@ -57,8 +58,8 @@ def surrogate(value: Column, secret: str, attempt: int = 0) -> Column:
         F.when(F.contains(value, F.lit("@")), F.concat(plain(F.substring_index(value, "@", 1)), F.lit("@"), plain(F.regexp_extract(value, r"@([\w-]+)", 1)), F.lit(".example")))
         .when(value.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.concat_ws(".", (octet(0) % 15 + 240).cast("string"), *(octet(i).cast("string") for i in (1, 2, 3))))
         .when(value.startswith("+"), F.concat(country, plain(value.substr(F.length(country) + 1, F.length(value)))))
-        .when(value.rlike("^AKIA[0-9A-Z]{16}$"), F.concat(F.lit("AKIA"), _disguised(value.substr(5, 16), secret, attempt, HEX_ALPHABETS)))
-        .when(value.rlike("^[0-9a-f -]+$"), _disguised(value, secret, attempt, HEX_ALPHABETS))
+        .when(value.rlike("^AKIA[0-9A-Z]{16}$"), F.concat(F.lit("AKIA"), _disguised(value.substr(5, 16), secret, attempt, KEY_ALPHABETS)))
+        .when(value.rlike(r"^(?=.*\d)[0-9A-Fa-f -]+$"), _disguised(value, secret, attempt, HEX_ALPHABETS))
         .otherwise(F.concat(plain(value.substr(F.lit(1), F.length(value) - 1)), F.lit(more), F.right(value, F.lit(1))))
     )
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from spreadbook.functions.joins import bounded_broadcast
 
+#: A name doesn't end in an apostrophe, a hyphen or a possessive 's, so that it is the same name wherever it stands.
+NAME = r"\p{Lu}(?:\p{L}|['-](?=\p{L})(?!s(?!\p{L})))+"
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Mme|Mlle|Herr|Frau|Señor|Señora|Sr|Sra|Господин|Госпожа"
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++",
@@ -22,9 +24,11 @@ KINDS = {
     "phone": r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
     "secret": r"(?<!\w)(?:AKIA[0-9A-Z]{16}|(?=[A-Fa-f]*+\d)[0-9A-Fa-f]{16,}+)(?!\w)",
-    "name": rf"(?=\p{{Lu}})(?<=\b(?:{TITLES})\.? (?:\p{{Lu}}[\p{{L}}'-]{{1,30}} )?)\p{{Lu}}[\p{{L}}'-]+",
+    "name": rf"(?=\p{{Lu}})(?<=\b(?:{TITLES})\.? (?:\p{{Lu}}[\p{{L}}'-]{{1,30}} )?){NAME}",
 }
 ENTITY = "|".join(KINDS.values())
+#: A name in a text that has it after a title, as a whole word.
+MENTION = r"(?<![\p{L}\p{N}_])(?:%s)(?![\p{L}\p{N}_])"
 #: Letters and digits that may stand for each other.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "äöü", "àâéèêëîïôûù", "áíóú", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
 HEX_ALPHABETS = ["0123456789", "abcdef", "ABCDEF"]
@@ -85,11 +89,18 @@ def clashing(values: DataFrame, secret: str) -> DataFrame:
     raise ValueError(f"some values have no free surrogate after {TRIES} tries")
 
 
+def _entities(found: Column) -> Column:
+    """The pattern of what to replace in a text: ENTITY and, if that has `found` names, these names anywhere."""
+    names = F.filter(F.array_distinct(found), lambda x: x.rlike(f"^{NAME}$") & ~x.rlike("^AKIA[0-9A-Z]{16}$"))
+    longest_first = F.array_join(F.sort_array(names, asc=False), "|")
+    return F.when(F.size(names) > 0, F.concat(F.lit(ENTITY + "|"), F.format_string(MENTION, longest_first))).otherwise(F.lit(ENTITY))
+
+
 def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     """All documents with personal data in `text` replaced, and `n_replaced`, how many places were.
 
     Found are mail, network and phone numbers, card numbers, access keys, long hexadecimal secrets and names after a
-    title. A null text stays null, with 0 places. Other columns are kept; one named n_replaced is replaced.
+    title, with all other mentions of such a name in the same text. A null text stays null, with 0 places. Other columns are kept; one named n_replaced is replaced.
     """
     values = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     found = documents.select("doc_id", F.explode(F.array_distinct(values)).alias("value")).checkpoint()
@@ -97,10 +108,11 @@ def pseudonymize(documents: DataFrame, secret: str) -> DataFrame:
     by_document = clashes.groupBy("doc_id").agg(F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("_clashes")).withColumnRenamed("doc_id", "_id").checkpoint()
     joined = documents.drop("n_replaced").join(bounded_broadcast(by_document), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     replaced = F.transform("_values", lambda x: F.coalesce(F.col("_clashes")[x], surrogate(x, secret)))
-    pieces = F.zip_with(F.split("text", ENTITY, -1), replaced, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
+    pieces = F.zip_with(F.split("text", F.col("_entities"), -1), replaced, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     return (
-        joined.withColumn("_values", values)
+        joined.withColumn("_values", values).withColumn("_entities", _entities(F.col("_values")))
+        .withColumn("_values", F.when(F.col("_entities") == ENTITY, F.col("_values")).otherwise(F.regexp_extract_all("text", F.col("_entities"), F.lit(0))))
         .withColumn("text", F.when(F.size("_values") > 0, F.array_join(pieces, "")).otherwise(F.col("text")))
         .withColumn("n_replaced", F.greatest(F.size("_values"), F.lit(0)))
-        .drop("_id", "_clashes", "_values")
+        .drop("_id", "_clashes", "_values", "_entities")
     )

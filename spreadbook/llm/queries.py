@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadbook.llm import decontamination, language, lines, near_duplicates, packing, quality, sharding, surrogates, token_files, vector_search
+from spreadbook.llm import credentials, decontamination, language, lines, near_duplicates, packing, phrases, quality, sharding, surrogates, token_files, vector_search
 from spreadbook.llm.tables import read
 from spreadbook.sources.storage import shared_folder
 
@@ -70,3 +70,23 @@ def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that stand in many documents of their source."""
     return lines.drop_boilerplate(read(spark, folder, "documents"), "source").select("doc_id", "source", "text", "n_dropped")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets lie in every document: counts by kind, all spans, and a digest of those that patterns found."""
+    documents = read(spark, folder, "documents")
+    found = credentials.find_secrets(documents, credentials.learn_formats(documents))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
+
+    matched = F.filter("secrets", lambda x: x["kind"] != credentials.INFERRED)
+    return found.withColumns({f"n_{kind}": count(kind) for kind in credentials.PATTERNS} | {"base_sha256": F.sha2(listed(matched), 256), "spans": listed(F.col("secrets"))}).drop("secrets")
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return phrases.find_phrases(read(spark, folder, "documents"))

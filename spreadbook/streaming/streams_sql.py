@@ -29,3 +29,17 @@ FROM v JOIN payment_system_volume_tiers t
 STREAM_HOURLY_PAYMENT_COUNTS_SQL = """SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS window_start, status,
   CAST(count(*) AS BIGINT) AS payment_count, CAST(sum(amount) AS DECIMAL(22,2)) AS amount_total
 FROM (SELECT DISTINCT * FROM payment_attempts) GROUP BY ALL"""
+
+#: Over a table `feed` of payment attempts with arrived_at.
+SETTLED_PROVIDER_MONTHS_SQL = f"""WITH timed AS (
+  SELECT *, {month('created_at')} AS pricing_month, date_trunc('month', created_at) + INTERVAL 1 MONTH + INTERVAL 60 DAY AS cutoff
+  FROM feed
+),
+known AS (
+  SELECT DISTINCT payment_id, payment_system_id, pricing_month, amount, {VALID} AS valid FROM timed
+  WHERE arrived_at < cutoff AND cutoff <= (SELECT max(arrived_at) FROM feed)
+)
+SELECT payment_system_id, pricing_month, CAST(count(*) AS BIGINT) AS all_attempts,
+  CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid_payments,
+  CAST(coalesce(sum(amount) FILTER (WHERE valid), 0) AS DECIMAL(22,2)) AS monthly_volume
+FROM known GROUP BY payment_system_id, pricing_month"""

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from spreadbook.operators import attempts as attempt_ops
 from spreadbook.operators import pricing as pricing_ops
 from spreadbook.operators import providers, risk, subscriptions, tiers
-from spreadbook.plans import analysis, cube, decisions, kpis, legacy, quality, reports
+from spreadbook.plans import analysis, cube, decisions, kpis, legacy, merchants, operations, quality, reports
 from spreadbook.sources import files
 from spreadbook.sources.schemas import INPUT_TABLES
 from spreadbook.sources.tables import Tables
 from spreadbook.streaming import attempts as streams
 from spreadbook.streaming.repricing import IncrementalPricer, run_incremental_pricing
 
+
 def _priced(t: Tables) -> pricing_ops.PricingResult:
     return pricing_ops.price_payments(
         t.payment_attempts,
@@ -552,3 +553,30 @@ def check_priced_tables(spark: SparkSession, path: str) -> DataFrame:
     written = files.publish_priced_tables(spark, path, files.job_output_dir(spark, "priced", path))
     parents = t.many(["accounts", "payment_systems", "tariffs", "payment_system_volume_tiers"])
     return quality.check_priced_tables(written["payments"], written["payment_system_monthly_pricing"], parents)
+
+
+def merchant_payouts(spark: SparkSession, path: str) -> DataFrame:
+    """What each merchant is paid out every month, with debts carried over."""
+    t, priced = _payments(spark, path)
+    return merchants.merchant_payouts(priced, t.subscriptions, t.tariffs, t.accounts)
+
+
+def merchant_survival(spark: SparkSession, path: str) -> DataFrame:
+    """The share of each business segment still open after any number of days."""
+    return merchants.merchant_survival(Tables(spark, path).accounts)
+
+
+def review_refund_risk(spark: SparkSession, path: str) -> DataFrame:
+    """Each merchant's refunds against what its risk profile expects."""
+    t = Tables(spark, path)
+    return merchants.review_refund_risk(t.payment_attempts, t.accounts, t.account_risk_profiles)
+
+
+def near_equal_emails(spark: SparkSession, path: str) -> DataFrame:
+    """Emails that are equal but for case, or one typing error apart."""
+    return merchants.near_equal_emails(Tables(spark, path).accounts)
+
+
+def provider_outages(spark: SparkSession, path: str) -> DataFrame:
+    """Stretches in which all payments of a provider failed."""
+    return operations.provider_outages(Tables(spark, path).payment_attempts)

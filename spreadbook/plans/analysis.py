@@ -180,7 +180,7 @@ def tier_transitions(pricing: DataFrame, tiers: DataFrame, systems: DataFrame) -
     )
 
 
-def _tier_floors(tiers: DataFrame) -> DataFrame:
+def tier_floors(tiers: DataFrame) -> DataFrame:
     """Per tier: its floor (``_floor``) and the next higher floor of its provider (NULL in the top tier)."""
     floors = tiers.select("payment_system_id", "min_monthly_volume").distinct()
     next_floor = floors.select(
@@ -197,7 +197,7 @@ def _tier_floors(tiers: DataFrame) -> DataFrame:
 
 def tier_threshold_proximity(pricing: DataFrame, tiers: DataFrame, within: str = "0.05") -> DataFrame:
     """Volume missing to the next tier and cushion above the current floor, per provider-month."""
-    joined = pricing.join(bounded_broadcast(_tier_floors(tiers)), "volume_tier_id", "inner")
+    joined = pricing.join(bounded_broadcast(tier_floors(tiers)), "volume_tier_id", "inner")
     share = F.lit(within).cast("decimal(9,6)")
     to_next = (F.col("next_tier_floor") - F.col("monthly_volume")).cast(TOTAL)
     cushion = (F.col("monthly_volume") - F.col("_floor")).cast(TOTAL)
@@ -555,7 +555,7 @@ def tier_headroom_forecast(pricing: DataFrame, tiers: DataFrame, trailing_months
         F.col("monthly_volume").alias("_before"),
     )
     joined = pricing.join(earlier, ["payment_system_id", "pricing_month"], "inner").join(
-        bounded_broadcast(_tier_floors(tiers)), "volume_tier_id", "inner"
+        bounded_broadcast(tier_floors(tiers)), "volume_tier_id", "inner"
     )
     delta = ((F.col("monthly_volume") - F.col("_before")) * F.lit(100)).cast(WHOLE)
     need = ((F.col("next_tier_floor") - F.col("monthly_volume")) * F.lit(100)).cast(WHOLE)

@@ -11,6 +11,7 @@ from spreadbook.functions.measures import is_valid, month_of
 from spreadbook.operators.attempts import valid_payments
 from spreadbook.operators.pricing import period_order, subscription_periods
 from spreadbook.operators.tiers import assign_volume_tier
+from spreadbook.plans.analysis import tier_floors
 from spreadbook.sources.schemas import TOTAL
 
 
@@ -62,22 +63,19 @@ def plan_tier_moves(pricing: DataFrame, tiers: DataFrame) -> DataFrame:
     month gives exactly that much.  The gain is what the receiver's own volume
     saves at the next tier's rate, the loss what the donor's remaining volume
     costs more if its tier falls.  Only moves that pay off are kept, the best
-    one for each receiver.  ``pricing`` has a row per provider and month.
+    one for each receiver.  The next tier is the one with the next higher floor,
+    also where bands overlap.  ``pricing`` has a row per provider and month.
     """
-    next_tiers = bounded_broadcast(
-        tiers.select("payment_system_id", F.col("min_monthly_volume").alias("_floor"), F.col("provider_cost_rate").alias("_next_rate"))
-    )
+    rates = tiers.groupBy("payment_system_id", F.col("min_monthly_volume").alias("next_tier_floor")).agg(
+        F.min_by("provider_cost_rate", "volume_tier_id").alias("_next_rate"))
     months = pricing.select("payment_system_id", "pricing_month", "monthly_volume", "provider_cost_rate")
-    above = F.col("_floor") > F.col("monthly_volume")
     receivers = (
-        months.join(next_tiers, "payment_system_id")
-        .filter(above)
-        .groupBy(*months.columns)
-        .agg(F.min("_floor").alias("_floor"), F.min_by("_next_rate", "_floor").alias("_next_rate"))
+        pricing.join(bounded_broadcast(tier_floors(tiers)), "volume_tier_id")
+        .join(bounded_broadcast(rates), ["payment_system_id", "next_tier_floor"])
         .select(
             "pricing_month",
             F.col("payment_system_id").alias("_receiver"),
-            (F.col("_floor") - F.col("monthly_volume")).cast(TOTAL).alias("missing_volume"),
+            (F.col("next_tier_floor") - F.col("monthly_volume")).cast(TOTAL).alias("missing_volume"),
             F.round(F.col("monthly_volume") * (F.col("provider_cost_rate") - F.col("_next_rate")), 2).cast(TOTAL)
             .alias("receiver_gain"),
         )

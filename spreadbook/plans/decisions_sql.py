@@ -49,9 +49,9 @@ PLAN_TIER_MOVES_SQL = f"""WITH {MONTHLY_PRICING_CTES},
 receivers AS (
   SELECT m.pricing_month, m.payment_system_id AS receiver, m.monthly_volume, m.provider_cost_rate,
     t.min_monthly_volume - m.monthly_volume AS missing_volume, t.provider_cost_rate AS next_rate
-  FROM monthly_pricing m JOIN payment_system_volume_tiers t
-    ON t.payment_system_id = m.payment_system_id AND t.min_monthly_volume > m.monthly_volume
-  QUALIFY row_number() OVER (PARTITION BY m.payment_system_id, m.pricing_month ORDER BY t.min_monthly_volume) = 1
+  FROM monthly_pricing m JOIN payment_system_volume_tiers own ON own.volume_tier_id = m.volume_tier_id
+  JOIN payment_system_volume_tiers t ON t.payment_system_id = m.payment_system_id AND t.min_monthly_volume > own.min_monthly_volume
+  QUALIFY row_number() OVER (PARTITION BY m.payment_system_id, m.pricing_month ORDER BY t.min_monthly_volume, t.volume_tier_id) = 1
 ),
 s AS (
   SELECT d.payment_system_id, d.pricing_month, d.provider_cost_rate AS rate, d.monthly_volume - r.missing_volume AS remaining,

@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from spreadbook.functions.joins import shuffle_partitions
 from spreadbook.operators.pricing import PRICED_COLUMNS, price_payments
@@ -144,13 +144,24 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> dict
 
 
 def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Typed read of a UTF-8 CSV with a header: empty fields are NULL, a bad value fails the read."""
-    schema = INPUT_TABLES.get(table) or PRICED_SCHEMAS[table]
-    reader = spark.read.schema(schema).option("mode", "FAILFAST").option("emptyValue", EMPTY_TEXT)
+    """Typed read of a UTF-8 CSV with a header: empty fields are NULL, a bad value fails the read.
+
+    Columns go by their names in the header, in any order; further ones are
+    left out.  Files of one folder whose headers differ fail the read.
+    """
+    declared = INPUT_TABLES.get(table) or PRICED_SCHEMAS[table]
+    reader = spark.read.option("mode", "FAILFAST").option("emptyValue", EMPTY_TEXT).option("enforceSchema", "false")
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
-    texts = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
-    return reader.csv(path).withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
+    fields = {f.name: f for f in declared.fields}
+    stored = reader.csv(path).columns
+    missing = [c for c in fields if c not in stored]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    rows = reader.schema(StructType([fields.get(c, StructField(c, StringType())) for c in stored])).csv(path)
+    return rows.select(*[
+        F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if isinstance(f.dataType, StringType) else c for c, f in fields.items()
+    ])
 
 
 def export_csv(df: DataFrame, path: str) -> None:

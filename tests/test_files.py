@@ -44,6 +44,18 @@ def test_csv_keeps_spaces_and_tells_empty_text_from_null(spark, scratch):
     assert [r.status for r in back.orderBy("payment_id").collect()] == statuses
 
 
+def test_csv_columns_go_by_name(spark, small_dir, scratch):
+    attempts = Tables(spark, small_dir).payment_attempts
+    names = attempts.columns
+    swapped = [names[0], names[2], names[1], *names[3:]]
+    folder = os.path.join(scratch, "csv")
+    files.export_csv(attempts.select(F.lit("x").alias("note"), *swapped), folder)
+    assert _rows(files.load_csv(spark, folder, "payment_attempts").filter("amount > 0")) == _rows(attempts.filter("amount > 0"))
+    attempts.select(*names).write.mode("append").options(**files.CSV_OPTIONS).csv(folder)
+    with pytest.raises(Exception, match="header"):
+        files.load_csv(spark, folder, "payment_attempts").collect()
+
+
 def test_refresh_refuses_a_table_without_a_declared_column(spark, small_dir, scratch):
     source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
     t = Tables(spark, small_dir)

@@ -10,7 +10,7 @@ from compare import assert_same
 
 from spreadbook import jobs
 from spreadbook.operators import pricing_sql, providers_sql, risk_sql, subscriptions_sql
-from spreadbook.plans import analysis_sql, cube_sql, decisions_sql, kpis_sql, legacy_sql, quality_sql, reports_sql
+from spreadbook.plans import analysis_sql, cube_sql, decisions_sql, kpis_sql, legacy_sql, merchants_sql, operations_sql, quality_sql, reports_sql
 
 CASES = {
     "price_payments": pricing_sql.PRICE_PAYMENTS_SQL,
@@ -30,6 +30,11 @@ CASES = {
     "plan_tier_moves": decisions_sql.PLAN_TIER_MOVES_SQL,
     "recommend_tariffs": decisions_sql.RECOMMEND_TARIFFS_SQL,
     "provider_enablement_time": providers_sql.PROVIDER_ENABLEMENT_TIME_SQL,
+    "merchant_payouts": merchants_sql.MERCHANT_PAYOUTS_SQL,
+    "merchant_survival": merchants_sql.MERCHANT_SURVIVAL_SQL,
+    "review_refund_risk": merchants_sql.REVIEW_REFUND_RISK_SQL,
+    "near_equal_emails": merchants_sql.NEAR_EQUAL_EMAILS_SQL,
+    "provider_outages": operations_sql.PROVIDER_OUTAGES_SQL,
 }
 
 

@@ -7,7 +7,7 @@ from spreadbook import jobs
 from spreadbook.operators import pricing_sql, providers_sql, risk_sql, subscriptions_sql
 from spreadbook.sources import files_sql
 from spreadbook.streaming import streams_sql
-from spreadbook.plans import analysis_sql, cube_sql, decisions_sql, kpis_sql, legacy_sql, quality_sql, reports_sql
+from spreadbook.plans import analysis_sql, cube_sql, decisions_sql, kpis_sql, legacy_sql, merchants_sql, operations_sql, quality_sql, reports_sql
 
 CASES = {
     "monthly_provider_pricing": pricing_sql.MONTHLY_PROVIDER_PRICING_SQL,
@@ -84,6 +84,11 @@ CASES = {
     "recommend_tariffs": decisions_sql.RECOMMEND_TARIFFS_SQL,
     "provider_enablement_time": providers_sql.PROVIDER_ENABLEMENT_TIME_SQL,
     "check_priced_tables": quality_sql.CHECK_PRICED_TABLES_SQL,
+    "merchant_payouts": merchants_sql.MERCHANT_PAYOUTS_SQL,
+    "merchant_survival": merchants_sql.MERCHANT_SURVIVAL_SQL,
+    "review_refund_risk": merchants_sql.REVIEW_REFUND_RISK_SQL,
+    "near_equal_emails": merchants_sql.NEAR_EQUAL_EMAILS_SQL,
+    "provider_outages": operations_sql.PROVIDER_OUTAGES_SQL,
 }
 
 

@@ -99,15 +99,18 @@ def encoder(definition: str) -> Encoder:
 
 
 def small_batches(batches, rows: int = 500):
-    """Cuts Arrow batches to a few hundred rows, so that few texts are held as Python strings at once."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+    """Cuts Arrow batches to a few hundred rows, fewer if texts are long, so that few are held as Python strings at once."""
+    return sized_batches(batches, rows)
 
 
-def sized_batches(batches):
-    """Cuts Arrow batches to rows of about BATCH_BYTES together, but at least one row."""
+def sized_batches(batches, most: int | None = None):
+    """Cuts Arrow batches to rows of about BATCH_BYTES together, but at least one row and no more than `most`.
+
+    Workers outlive their tasks, so at the end the memory that Arrow no longer uses goes back to the system.
+    """
     for batch in batches:
         rows = max(batch.num_rows * BATCH_BYTES // max(batch.nbytes, 1), 1)
+        rows = min(rows, most or rows)
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()

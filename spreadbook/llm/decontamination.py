@@ -39,10 +39,10 @@ def characters(text: str) -> tuple[np.ndarray, np.ndarray]:
     return codes[places], places
 
 
-def grams(codes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the Q characters from each place on."""
-    hashes = np.zeros(max(len(codes) - Q + 1, 0), np.uint64)
-    for i in range(Q):
+def grams(codes: np.ndarray, size: int = Q) -> np.ndarray:
+    """A 64-bit hash of the `size` characters from each place on."""
+    hashes = np.zeros(max(len(codes) - size + 1, 0), np.uint64)
+    for i in range(size):
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + len(hashes)]
     return hashes * np.uint64(0xFF51AFD7ED558CCD)
 
@@ -81,10 +81,36 @@ class Benchmark:
         sizes = np.array([len(x) for x in self.items], int)
         self.edits = (EDITS * sizes).astype(int)
         self.least = np.maximum(sizes + 1 - Q - Q * self.edits, 1)
+        # Items too short for q-grams, by their length and the hash of the whole.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, own in enumerate(self.items):
+            if 0 < len(own) < Q:
+                self.short.setdefault(len(own), {}).setdefault(int(grams(own, len(own))[0]), []).append(i)
+
+    def _find_short(self, codes: np.ndarray, places: np.ndarray) -> list[dict]:
+        """Passages of the items that are too short for q-grams: the same characters, not cut out of a longer word."""
+        found = []
+        if not self.short:
+            return found
+        # Words go on where two characters touch, unless one is of a script that has no spaces between words.
+        spaced = (codes < 0x0E00) | ((codes >= 0x10A0) & (codes < 0x1780)) | ((codes >= 0x1E00) & (codes < 0x2E80))
+        goes_on = np.zeros(len(codes) + 1, bool)
+        goes_on[1:-1] = (np.diff(places) == 1) & spaced[1:] & spaced[:-1]
+        for size, known in self.short.items():
+            hashes = grams(codes, size)
+            at = np.flatnonzero(np.isin(hashes, np.fromiter(known, np.uint64)))
+            for start in at[~goes_on[at] & ~goes_on[at + size]].tolist():
+                for i in known[int(hashes[start])]:
+                    if np.array_equal(codes[start : start + size], self.items[i]):
+                        found.append({"item_id": self.ids[i], "edits": 0, "start": int(places[start]), "end": int(places[start + size - 1]) + 1})
+        return found
 
     def find(self, text: str | None) -> list[dict]:
         """item_id, edits, start and end (in the text) of every passage."""
         codes, places = characters(text or "")
+        return self._find_short(codes, places) + self._find_long(codes, places)
+
+    def _find_long(self, codes: np.ndarray, places: np.ndarray) -> list[dict]:
         hashes = grams(codes)
         at = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
         first, last = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
@@ -112,10 +138,10 @@ class Benchmark:
 
 
 def _blocks(benchmark: DataFrame):
-    """The benchmark's items in lists of limited size. Items of fewer than Q letters and digits are left out."""
+    """The benchmark's items in lists of limited size. Items without a letter or digit are left out."""
     block, size = [], 0
     for row in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
-        if len(characters(row["text"])[0]) < Q:
+        if not len(characters(row["text"])[0]):
             continue
         block.append((row["item_id"], row["text"]))
         size += len(row["text"])
@@ -129,8 +155,9 @@ def _blocks(benchmark: DataFrame):
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Adds `passages` to every document: item_id, edits, and start and end in the text of each benchmark item in it.
 
-    An item counts as a whole, with edits to at most one in twenty of its letters and digits. A document without
-    any, or with null text, has an empty array. A column named passages is replaced.
+    An item counts as a whole, with edits to at most one in twenty of its letters and digits. One of fewer than Q
+    letters and digits counts where the same ones stand as whole words, so an item that is a common word marks every
+    text with that word. A document without any passage, or with null text, has an empty array. A column named passages is replaced.
     """
     documents = documents.withColumn("passages", F.array().cast(PASSAGES))
     types = documents.schema

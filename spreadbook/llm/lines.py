@@ -11,6 +11,8 @@ from spreadbook.llm.near_duplicates import near_duplicates
 #: A line is boilerplate when more than this share of its site's pages have it, and at least so many pages. At a lower
 #: share, short lines that pages have in common by chance, such as "And.", go too.
 RATIO, LEAST_PAGES = 0.005, 5
+#: How lines of program code end in many languages.
+CODE_ENDS = [";", "{", "}"]
 #: Boilerplate lines of all sites that may be broadcast. A site has at most its mean number of lines a page / RATIO.
 BROADCAST_LINES = 4_000_000
 
@@ -22,13 +24,14 @@ def _line_hash(line: Column) -> Column:
 def drop_boilerplate(pages: DataFrame, site: str = "source", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """All pages without the boilerplate lines of their site, and `n_dropped`, how many lines were dropped.
 
-    Lines are compared without spaces around them; blank lines stay. A group of near duplicates counts as one page of
+    Lines are compared without spaces around them. Blank lines, lines without a letter and lines that end like
+    statements or blocks of program code stay, however often they occur, as a text is broken without them. A group of near duplicates counts as one page of
     its site, so copies of a page, also edited ones, don't turn its lines into boilerplate. Pages without a site or text
     stay as they are. doc_id must be unique and not null. Other columns are kept; one named n_dropped is replaced.
     """
     lines = F.split("text", "\n")
-    filled = F.filter(lines, lambda x: F.trim(x) != "")
-    hashes = F.array_distinct(F.transform(filled, _line_hash))
+    counted = F.filter(lines, lambda x: x.rlike(r"\p{L}") & ~F.right(F.trim(x), F.lit(1)).isin(CODE_ENDS))
+    hashes = F.array_distinct(F.transform(counted, _line_hash))
     copies = near_duplicates(pages).where("component_id != doc_id").select("doc_id", "component_id").distinct().checkpoint()
     seen = (
         pages.where(F.col(site).isNotNull() & F.col("text").rlike("[^ \n]")).select(F.col(site).alias("_site"), "doc_id", hashes.alias("lines"))

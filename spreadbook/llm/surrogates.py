@@ -4,7 +4,7 @@ The same value gets the same surrogate wherever it occurs, and two values never
 readable and references stay intact. Only who knows the secret can tell which value a surrogate stands for.
 
 Every letter and digit is replaced by a keyed one of its own alphabet: vowels by vowels, consonants by consonants,
-Latin by Latin, Cyrillic by Cyrillic, capitals by capitals. Names keep their last letter, which often shows the
+Latin by Latin, Cyrillic by Cyrillic, Greek by Greek, capitals by capitals. Letters of further scripts become Latin. Names keep their last letter, which often shows the
 gender. Surrogate mail addresses use the reserved domain `.example`, network addresses the reserved block 240.0.0.0/4.
 """
 
@@ -30,7 +30,17 @@ ENTITY = "|".join(KINDS.values())
 #: A name in a text that has it after a title, as a whole word.
 MENTION = r"(?<![\p{L}\p{N}_])(?:%s)(?![\p{L}\p{N}_])"
 #: Letters and digits that may stand for each other.
-ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "äöü", "àâéèêëîïôûù", "áíóú", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ"]
+ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "äöü", "àâéèêëîïôûù", "áíóú", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+             "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
+#: What stands for a letter of no alphabet above, by the first pattern that it matches.
+OTHER_LETTERS = {
+    r"[\p{IsCyrillic}&&\p{Lu}]": "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+    r"\p{IsCyrillic}": "бвгджзклмнпрстфхцчшщ",
+    r"[\p{IsGreek}&&\p{Lu}]": "ΑΕΗΙΟΥΩ",
+    r"\p{IsGreek}": "αεηιουω",
+    r"\p{Lu}": "BCDFGHJKLMNPQRSTVWXYZ",
+    r"\p{L}": "bcdfghjklmnpqrstvwxyz",
+}
 HEX_ALPHABETS = ["0123456789", "abcdef", "ABCDEF"]
 KEY_ALPHABETS = ["0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 #: Each try settles nearly all values that are left; so many are only needed when a kind has no free surrogates.
@@ -45,7 +55,8 @@ def _disguised(value: Column, secret: str, attempt: int, alphabets: list[str]) -
     def replaced(i: Column) -> Column:
         character = value.substr(i, F.lit(1))
         number = F.conv(digest.substr(i % 62 * 2 + 1, F.lit(3)), 16, 10).cast("int")
-        own = F.get(F.filter(sets, lambda x: F.contains(x, character)), F.lit(0))
+        listed = F.get(F.filter(sets, lambda x: F.contains(x, character)), F.lit(0))
+        own = F.coalesce(listed, *(F.when(character.rlike(pattern), letters) for pattern, letters in OTHER_LETTERS.items()))
         return F.coalesce(own.substr(number % F.length(own) + 1, F.lit(1)), character)
 
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), replaced), "")

@@ -431,25 +431,24 @@ def export_priced_tables_csv(spark: SparkSession, path: str) -> DataFrame:
 # Streaming -----------------------------------------------------------------------------------
 
 
-def _pricer(spark: SparkSession, path: str) -> tuple[IncrementalPricer, str]:
+def _pricer(spark: SparkSession, path: str) -> IncrementalPricer:
+    streams.use_rocksdb_state_store(spark)
     t = Tables(spark, path)
-    out = files.job_output_dir(spark, "incremental", path)
+    out = files.job_output_dir(spark, "priced-stream", path)
     pricer = IncrementalPricer(out, t.subscriptions, t.account_risk_profiles, t.tariff_payment_conditions,
                                t.payment_system_volume_tiers)
     run_incremental_pricing(streams.attempt_stream(spark, path), pricer, f"{out}/_checkpoint")
-    return pricer, out
+    return pricer
 
 
 def reprice_changed_months(spark: SparkSession, path: str) -> DataFrame:
     """Price the attempt stream incrementally, repricing provider-months whose tier moved."""
-    pricer, _ = _pricer(spark, path)
-    return pricer.priced(spark)
+    return _pricer(spark, path).priced(spark)
 
 
 def stream_monthly_kpis(spark: SparkSession, path: str) -> DataFrame:
     """Monthly KPIs kept current as attempts stream in, late tier moves included."""
-    pricer, _ = _pricer(spark, path)
-    return pricer.monthly_kpis(spark)
+    return _pricer(spark, path).monthly_kpis(spark)
 
 
 def stream_dedupe_attempts(spark: SparkSession, path: str) -> DataFrame:

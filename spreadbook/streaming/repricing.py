@@ -4,17 +4,18 @@ A provider-month's tier prices its whole volume, so a late valid payment can
 change the cost rate and fees of every payment of that provider and month.
 Each micro-batch therefore
 
-1. adds its valid amounts to the stored monthly volumes and finds the tiers;
-2. prices its own rows, and again the stored rows of those provider-months
-   whose tier moved; no other stored row is read;
-3. writes both as one new segment of the fact, and then a new version of the
-   state: the monthly pricing, and which segments are live for each
-   provider-month.
-
-Files are never changed.  Only the last step, marking the version complete,
-makes a batch count, so a stop at any point leaves the version before it in
-force, and the batch is simply done again.  Segments that no version lists
-stay on disk until the operator retires them.
+1. adds its valid amounts to the monthly volumes so far and finds the tiers;
+2. prices its own rows, and again the rows so far of those provider-months
+   whose tier moved; no other row is read;
+3. appends both to the table ``payments``, and then one row for each of its
+   provider-months to the small table ``months``.
+
+Both are plain Parquet that only grows.  The latest row of a provider-month
+says which batch priced all of it last (``since``); its current payments are
+those of that batch and of later ones.  A batch counts once its rows of
+``months``, a single file, are there.  A batch that stopped earlier is done
+again under another ``run``, and payments of a run that ``months`` doesn't name
+are not read.
 """
 
 from __future__ import annotations
@@ -30,16 +31,23 @@ from spreadbook.operators.attempts import ATTEMPT_COLUMNS, conform_payment_attem
 from spreadbook.operators.pricing import PRICED_COLUMNS, price_conformed
 from spreadbook.operators.tiers import assign_volume_tier, monthly_volumes
 from spreadbook.plans.kpis import finish_monthly_kpis, monthly_sums
-from spreadbook.sources.files import clustered_for_write, latest_version, mark_complete
+from spreadbook.sources.files import clustered_for_write
 from spreadbook.sources.schemas import MONTHLY_PRICING, PRICED_PAYMENTS, column_names
 from spreadbook.streaming.attempts import _run, distinct_attempts
 
 PROVIDER_MONTH = ["payment_system_id", "pricing_month"]
-LIVE = "payment_system_id bigint, pricing_month date, segment string"
+RUN = StructField("run", StringType())
+PAYMENTS = StructType([*PRICED_PAYMENTS.fields, RUN])
+MONTHS = StructType([
+    *(f for f in MONTHLY_PRICING.fields if f.name != "monthly_pricing_id"),
+    StructField("batch", LongType()), StructField("since", LongType()), RUN,
+])
+#: The partition columns of each table.
+STORED_BY = {"payments": ["pricing_month", "payment_system_id"], "months": []}
 
 
 class IncrementalPricer:
-    """Maintains the priced fact in ``<out>/payments`` and the versions of its state in ``<out>/state``."""
+    """Maintains the priced fact in the tables ``payments`` and ``months`` under ``out``."""
 
     def __init__(self, out: str, subscriptions: DataFrame, risk_profiles: DataFrame,
                  conditions: DataFrame, tiers: DataFrame):
@@ -49,26 +57,32 @@ class IncrementalPricer:
         self.conditions = conditions
         self.tiers = tiers
 
-    def _state(self, spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
-        version = latest_version(spark, f"{self.out}/state")
-        if version is None:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(f"{version}/{table}")
+    def _table(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+        path = f"{self.out}/{name}"
+        spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*STORED_BY[name]).parquet(path)  # only where there is none yet
+        return spark.read.schema(schema).parquet(path)
+
+    def _months(self, spark: SparkSession) -> DataFrame:
+        """The latest row of each provider and month."""
+        months = self._table(spark, "months", MONTHS)
+        values = [c for c in months.columns if c not in PROVIDER_MONTH]
+        latest = F.max_by(F.struct(*values), "batch").alias("latest")
+        return months.groupBy(*PROVIDER_MONTH).agg(latest).select(*PROVIDER_MONTH, "latest.*")
 
     def priced(self, spark: SparkSession, provider_months: DataFrame | None = None) -> DataFrame:
-        """The live rows of the priced fact, for all or some provider-months."""
-        live = self._state(spark, "live", LIVE)
+        """The current rows of the priced fact, for all or some provider-months."""
+        latest = self._months(spark).select(*PROVIDER_MONTH, F.col("since").alias("_since"))
         if provider_months is not None:
-            live = live.join(provider_months, PROVIDER_MONTH, "left_semi")
-        live = live.checkpoint()
-        if live.isEmpty():
-            return spark.createDataFrame([], PRICED_PAYMENTS).select(*PRICED_COLUMNS)
-        schema = StructType([*PRICED_PAYMENTS.fields, StructField("segment", StringType())])
-        stored = spark.read.schema(schema).parquet(f"{self.out}/payments")
-        return stored.join(bounded_broadcast(live), [*PROVIDER_MONTH, "segment"], "left_semi").select(*PRICED_COLUMNS)
+            latest = latest.join(provider_months, PROVIDER_MONTH, "left_semi")
+        runs = self._table(spark, "months", MONTHS).select(*PROVIDER_MONTH, "batch", "run")
+        current = runs.join(latest, PROVIDER_MONTH).filter("batch >= _since").select(*PROVIDER_MONTH, "run").checkpoint()
+        stored = self._table(spark, "payments", PAYMENTS)
+        return stored.join(bounded_broadcast(current), [*PROVIDER_MONTH, "run"], "left_semi").select(*PRICED_COLUMNS)
 
     def pricing(self, spark: SparkSession) -> DataFrame:
-        return self._state(spark, "pricing", MONTHLY_PRICING).select(*column_names(MONTHLY_PRICING))
+        order = Window.orderBy(*PROVIDER_MONTH)  # one row for each provider and month
+        numbered = self._months(spark).withColumn("monthly_pricing_id", F.row_number().over(order).cast(LongType()))
+        return numbered.select(*column_names(MONTHLY_PRICING))
 
     def monthly_kpis(self, spark: SparkSession) -> DataFrame:
         return finish_monthly_kpis(monthly_sums(self.priced(spark)))
@@ -76,46 +90,36 @@ class IncrementalPricer:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Prices one micro-batch of payments that no earlier batch had."""
         spark = batch.sparkSession
-        done = latest_version(spark, f"{self.out}/state")
-        if done is not None and int(done.rsplit("v=", 1)[1].split("-")[0]) >= batch_id:
+        before = self._months(spark).checkpoint()
+        if not before.filter(F.col("batch") >= batch_id).isEmpty():
             return
-        new = conform_payment_attempts(batch).checkpoint(eager=True)
+        new = conform_payment_attempts(batch).checkpoint()
         if new.isEmpty():
             return
-        current = self.pricing(spark)
+        added = monthly_volumes(new).select(*PROVIDER_MONTH, "monthly_volume")
         touched = new.select("payment_system_id", F.col("payment_month").alias("pricing_month")).distinct()
         volumes = (
-            current.join(touched, PROVIDER_MONTH, "left_semi").select(*PROVIDER_MONTH, "monthly_volume")
-            .unionByName(monthly_volumes(new).select(*PROVIDER_MONTH, "monthly_volume"))
+            before.join(touched, PROVIDER_MONTH, "left_semi").select(*PROVIDER_MONTH, "monthly_volume").unionByName(added)
             .groupBy(*PROVIDER_MONTH).agg(F.sum("monthly_volume").cast("decimal(22,2)").alias("monthly_volume"))
         )
-        fresh = assign_volume_tier(volumes, self.tiers).checkpoint(eager=True)
-        before = current.select(*PROVIDER_MONTH, F.col("volume_tier_id").alias("_before"))
-        moved = (
-            fresh.join(before, PROVIDER_MONTH).filter(F.col("_before") != F.col("volume_tier_id"))
-            .select(*PROVIDER_MONTH).checkpoint(eager=True)
+        run = uuid.uuid4().hex
+        known = before.select(*PROVIDER_MONTH, F.col("volume_tier_id").alias("_tier"), F.col("since").alias("_since"))
+        same_tier = F.col("_tier") == F.col("volume_tier_id")
+        months = (
+            assign_volume_tier(volumes, self.tiers).join(known, PROVIDER_MONTH, "left")
+            .withColumn("since", F.when(same_tier, F.col("_since")).otherwise(F.lit(batch_id)))
+            .withColumns({"batch": F.lit(batch_id).cast(LongType()), "run": F.lit(run)}).checkpoint()
         )
-        pricing = self._next_pricing(current, fresh).checkpoint(eager=True)
-
+        moved = months.filter("_tier != volume_tier_id").select(*PROVIDER_MONTH)
         again = conform_payment_attempts(self.priced(spark, moved).select(*ATTEMPT_COLUMNS))
-        priced = price_conformed(again.unionByName(new), self.subscriptions, self.risk_profiles, self.conditions, pricing)
-        segment = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        (clustered_for_write(priced, ["pricing_month", "payment_system_id"], "payment_id")
-         .write.partitionBy("pricing_month", "payment_system_id").parquet(f"{self.out}/payments/segment={segment}"))
-
-        live = self._state(spark, "live", LIVE).join(moved, PROVIDER_MONTH, "left_anti").unionByName(
-            fresh.select(*PROVIDER_MONTH, F.lit(segment).alias("segment"))
-        )
-        version = f"{self.out}/state/v={segment}"
-        live.write.parquet(f"{version}/live")
-        pricing.write.parquet(f"{version}/pricing")
-        mark_complete(spark, version)
-
-    def _next_pricing(self, current: DataFrame, fresh: DataFrame) -> DataFrame:
-        columns = [*PROVIDER_MONTH, "monthly_volume", "volume_tier_id", "provider_cost_rate"]
-        merged = current.join(fresh, PROVIDER_MONTH, "left_anti").select(*columns).unionByName(fresh.select(*columns))
-        order = Window.orderBy(*PROVIDER_MONTH)  # one row for each provider and month
-        return merged.select(F.row_number().over(order).cast(LongType()).alias("monthly_pricing_id"), *columns)
+        priced = price_conformed(again.unionByName(new), self.subscriptions, self.risk_profiles, self.conditions, months)
+        rows = clustered_for_write(priced, STORED_BY["payments"], "payment_id").withColumn("run", F.lit(run))
+        rows.select(*PAYMENTS.fieldNames()).write.mode("append").partitionBy(*STORED_BY["payments"]).parquet(f"{self.out}/payments")
+        self._finish(months.select(*MONTHS.fieldNames()))
+
+    def _finish(self, months: DataFrame) -> None:
+        """Makes a batch count."""
+        months.coalesce(1).write.mode("append").parquet(f"{self.out}/months")
 
 
 def run_incremental_pricing(stream: DataFrame, pricer: IncrementalPricer, checkpoint: str) -> None:

@@ -10,6 +10,7 @@ import os
 
 import pytest
 from compare import assert_same
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spreadbook import jobs
@@ -64,12 +65,24 @@ def test_incremental_pricing_equals_batch_pricing(spark, small_dir, staged, scra
     t = Tables(spark, small_dir)
     out = os.path.join(scratch, "out")
     inbox = os.path.join(scratch, "inbox")
-    pricer = IncrementalPricer(out, t.subscriptions, t.account_risk_profiles, t.tariff_payment_conditions,
-                               t.payment_system_volume_tiers)
+    checkpoint = os.path.join(out, "_checkpoint")
+    pricing_of = (t.subscriptions, t.account_risk_profiles, t.tariff_payment_conditions, t.payment_system_volume_tiers)
+
+    class Stopped(IncrementalPricer):
+        """Stops in its second batch, after the payments are written."""
+
+        def _finish(self, months):
+            if months.first()["batch"] == 1:
+                raise RuntimeError("stopped")
+            super()._finish(months)
+
     _feed(spark, staged, 2, inbox)
-    run_incremental_pricing(_stream(spark, inbox), pricer, os.path.join(out, "_checkpoint"))
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        run_incremental_pricing(_stream(spark, inbox), Stopped(out, *pricing_of), checkpoint)
+    pricer = IncrementalPricer(out, *pricing_of)
+    run_incremental_pricing(_stream(spark, inbox), pricer, checkpoint)
     _feed(spark, staged, CHUNKS, inbox)
-    run_incremental_pricing(_stream(spark, inbox), pricer, os.path.join(out, "_checkpoint"))
+    run_incremental_pricing(_stream(spark, inbox), pricer, checkpoint)
     assert_same(pricer.priced(spark), small_dir, pricing_sql.PRICE_PAYMENTS_SQL)
     assert_same(pricer.monthly_kpis(spark), small_dir, kpis_sql.MONTHLY_PAYMENT_KPIS_SQL)
     assert_same(pricer.pricing(spark), small_dir, pricing_sql.MONTHLY_PROVIDER_PRICING_SQL)

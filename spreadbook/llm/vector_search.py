@@ -1,9 +1,10 @@
 """Exact top-k search by inner product: a ball tree for each shard, searched by branch and bound.
 
 Queries are grouped in blocks. A block visits the shards of a lane one after another and carries each query's best
-scores along, so a shard starts with the k-th score that the shards before it have reached; the first one starts
-with the k-th score among the block's own vectors. A node whose upper bound is below that score is left out, which
-never changes a result.
+scores along, so a shard starts with the k-th score that the shards before it have reached. A node whose upper bound
+is below that score is left out, which never changes a result.
+
+Each block reads all shards once, so blocks are large: one copy of the vectors is shuffled for every 8192 queries.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS, BLOCK_ROWS, LEAF_ROWS, LANES = 8192, 512, 64, 8
+SHARD_ROWS, BLOCK_ROWS, LEAF_ROWS, LANES = 8192, 8192, 64, 32
 LAST = np.iinfo(np.int64).max
 
 
@@ -50,14 +51,7 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.nd
     return np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
 
 
-def floors(ids: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
-    """A score that k other vectors of the block reach, for each of its vectors; minus infinity if it has fewer."""
-    scores = points @ points.T
-    scores[ids[:, None] == ids] = -np.inf
-    return np.sort(scores, axis=1)[:, -k] if len(ids) > k else np.full(len(ids), -np.inf)
-
-
-def search(tree: dict, ids: np.ndarray, points: np.ndarray, floor: np.ndarray, top: tuple[np.ndarray, np.ndarray]) -> None:
+def search(tree: dict, ids: np.ndarray, points: np.ndarray, top: tuple[np.ndarray, np.ndarray]) -> None:
     """Updates `top`, the best scores and ids of each query so far, with the vectors of one tree."""
     scores, found = top
     k, norms, waiting = scores.shape[1], np.linalg.norm(points, axis=1), [(0, np.arange(len(ids)))]
@@ -67,8 +61,7 @@ def search(tree: dict, ids: np.ndarray, points: np.ndarray, floor: np.ndarray, t
 
     while waiting:
         node, rows = waiting.pop()
-        last = np.maximum(scores[rows, -1], floor[rows])
-        last_id = np.where(scores[rows, -1] >= floor[rows], found[rows, -1], LAST)
+        last, last_id = scores[rows, -1], found[rows, -1]
         bound = bounds(node, rows)
         bound += 1e-9 * np.abs(bound) + 1e-6
         rows = rows[(bound >= last) & ((np.floor(bound) > last) | (tree["least"][node] < last_id))]
@@ -80,7 +73,7 @@ def search(tree: dict, ids: np.ndarray, points: np.ndarray, floor: np.ndarray, t
             continue
         here, own = points[rows] @ tree["points"][start:end].T, tree["ids"][start:end]
         here[ids[rows, None] == own] = -np.inf
-        better = here.max(axis=1) >= np.maximum(scores[rows, -1], floor[rows])
+        better = here.max(axis=1) >= scores[rows, -1]
         rows, here = rows[better], here[better]
         both = np.hstack([scores[rows], here]), np.hstack([found[rows], np.broadcast_to(own, here.shape)])
         scores[rows], found[rows] = best(*both, k)
@@ -135,7 +128,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: int = 256) -> D
                 if block:
                     yield rows()
                 ids, points = pickle.loads(row["data"])
-                block = ids, points, floors(ids, points, k)
+                block = ids, points
                 top = np.full((len(ids), k), -np.inf), np.full((len(ids), k), LAST)
                 at = row["dims"], row["block"], row["lane"]
             elif block and at == (row["dims"], row["block"], row["lane"]):

@@ -6,10 +6,13 @@ readable and references stay intact. Only who knows the secret can tell which va
 Every letter and digit is replaced by a keyed one of its own alphabet: vowels by vowels, consonants by consonants,
 Latin by Latin, Cyrillic by Cyrillic, Greek by Greek, capitals by capitals. Letters of further scripts become Latin. Names keep their last letter, which often shows the
 gender. Surrogate mail addresses use the reserved domain `.example`, network addresses the reserved block 240.0.0.0/4.
+Where a kind runs short of surrogates, some get longer.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,13 +46,23 @@ OTHER_LETTERS = {
 }
 HEX_ALPHABETS = ["0123456789", "abcdef", "ABCDEF"]
 KEY_ALPHABETS = ["0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
-#: Each try settles nearly all values that are left; so many are only needed when a kind has no free surrogates.
-TRIES = 30
+#: Tries after which surrogates get longer, so that no kind runs out of them.
+SAME_LENGTH_TRIES = 2
+#: Tries after which network addresses come from the block 2001:db8::/32, which has far more of them.
+SHORT_ADDRESS_TRIES = 4
+
 
+def _disguised(value: Column, whole: Column, secret: str, attempt: int, alphabets: list[str]) -> Column:
+    """A part of the `whole` value with each letter and digit replaced by one of its alphabet, as a keyed hash says.
 
-def _disguised(value: Column, secret: str, attempt: int, alphabets: list[str]) -> Column:
-    """The value with each letter and digit replaced by one of its alphabet, as the keyed hash of the value says."""
-    digest = F.sha2(F.concat_ws("\0", F.lit(secret), F.lit(str(attempt)), F.lower(value)), 512)
+    The first try goes by the part alone, so that equal parts stay equal. Later ones go by the whole value, and in the
+    end add more letters and digits of the same kinds.
+    """
+    key = F.lower(value) if attempt == 0 else F.lower(whole) if attempt < SAME_LENGTH_TRIES else whole
+    if attempt >= SAME_LENGTH_TRIES:
+        own = F.lower(F.regexp_replace(value, r"[^\p{L}\p{N}]", ""))
+        value = F.concat(value, F.repeat(F.when(own == "", "0").otherwise(own), F.lit(attempt - SAME_LENGTH_TRIES + 1)))
+    digest = F.sha2(F.concat_ws("\0", F.lit(secret), F.lit(str(attempt)), key), 512)
     sets = F.array(*map(F.lit, alphabets))
 
     def replaced(i: Column) -> Column:
@@ -64,29 +77,33 @@ def _disguised(value: Column, secret: str, attempt: int, alphabets: list[str]) -
 
 def surrogate(value: Column, secret: str, attempt: int = 0) -> Column:
     """The surrogate of a value that ENTITY has found, in a given try."""
-    plain = lambda part: _disguised(part, secret, attempt, ALPHABETS)
+    plain = lambda part: _disguised(part, value, secret, attempt, ALPHABETS)
     octets = F.sha2(F.concat_ws("\0", F.lit(secret), F.lit(str(attempt)), value), 256)
     octet = lambda i: F.conv(octets.substr(2 * i + 1, 2), 16, 10).cast("int")
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0)
-    more = "" if attempt < 2 else "".join("aeiou"[(attempt // 5**i) % 5] + "n" for i in range(2))  # short names run out
+    if attempt < SHORT_ADDRESS_TRIES:
+        address = F.concat_ws(".", (octet(0) % 15 + 240).cast("string"), *(octet(i).cast("string") for i in (1, 2, 3)))
+    else:
+        address = F.concat_ws(":", F.lit("2001"), F.lit("db8"), *(octets.substr(4 * i + 1, 4) for i in range(6)))
     return (
         F.when(F.contains(value, F.lit("@")), F.concat(plain(F.substring_index(value, "@", 1)), F.lit("@"), plain(F.regexp_extract(value, r"@([\w-]+)", 1)), F.lit(".example")))
-        .when(value.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.concat_ws(".", (octet(0) % 15 + 240).cast("string"), *(octet(i).cast("string") for i in (1, 2, 3))))
+        .when(value.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), address)
         .when(value.startswith("+"), F.concat(country, plain(value.substr(F.length(country) + 1, F.length(value)))))
-        .when(value.rlike("^AKIA[0-9A-Z]{16}$"), F.concat(F.lit("AKIA"), _disguised(value.substr(5, 16), secret, attempt, KEY_ALPHABETS)))
-        .when(value.rlike(r"^(?=.*\d)[0-9A-Fa-f -]+$"), _disguised(value, secret, attempt, HEX_ALPHABETS))
-        .otherwise(F.concat(plain(value.substr(F.lit(1), F.length(value) - 1)), F.lit(more), F.right(value, F.lit(1))))
+        .when(value.rlike("^AKIA[0-9A-Z]{16}$"), F.concat(F.lit("AKIA"), _disguised(value.substr(5, 16), value, secret, attempt, KEY_ALPHABETS)))
+        .when(value.rlike(r"^(?=.*\d)[0-9A-Fa-f -]+$"), _disguised(value, value, secret, attempt, HEX_ALPHABETS))
+        .otherwise(F.concat(plain(value.substr(F.lit(1), F.length(value) - 1)), F.right(value, F.lit(1))))
     )
 
 
 def clashing(values: DataFrame, secret: str) -> DataFrame:
     """value and surrogate of those distinct `values` whose first surrogate is another's or a real value.
 
-    Of the values that share a surrogate, the smallest keeps it. The others try again with other surrogates.
+    Of the values that share a surrogate, the smallest keeps it. The others try again with other, later with longer
+    surrogates, until each has its own.
     """
     values = values.select("value").distinct().checkpoint()
     taken, left, later = values.select(F.col("value").alias("surrogate")), values, None
-    for attempt in range(TRIES):
+    for attempt in count():
         first = F.row_number().over(Window.partitionBy("surrogate").orderBy("value")) == 1
         tried = left.withColumn("surrogate", surrogate(F.col("value"), secret, attempt)).withColumn("first", first)
         tried = tried.join(taken.withColumn("used", F.lit(True)), "surrogate", "left").withColumn("settled", F.col("first") & F.col("used").isNull()).select("value", "surrogate", "settled").checkpoint()
@@ -97,7 +114,6 @@ def clashing(values: DataFrame, secret: str) -> DataFrame:
         left = tried.where("NOT settled").select("value")
         if left.isEmpty():
             return later or settled.limit(0)
-    raise ValueError(f"some values have no free surrogate after {TRIES} tries")
 
 
 def _entities(found: Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 
 from spreadbook import jobs
 from spreadbook.operators.attempts import valid_payments
+from spreadbook.operators.pricing import attach_tariff
 from spreadbook.sources.tables import Tables
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -65,3 +66,10 @@ def test_finding_copies_shuffles_only_the_columns_asked_for(spark, small_dir):
     amounts = valid_payments(attempts, ["amount"])
     assert "account_id" not in plan_text(amounts) and "created_at" not in plan_text(amounts)
     assert amounts.count() == valid_payments(attempts).count()  # equal amounts of different payments stay
+
+
+def test_partitions_of_priced_payments_grow_with_their_number(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("spreadbook.functions.joins.ROWS_PER_TASK", 100)
+    tables = Tables(spark, small_dir)
+    looked_up = attach_tariff(tables.payment_attempts, tables.subscriptions)
+    assert looked_up.rdd.getNumPartitions() >= tables.payment_attempts.count() / 100

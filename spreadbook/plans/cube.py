@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -11,6 +11,8 @@ from spreadbook.functions.measures import COST, FEES, GMV, REV, RISK, N, finish,
 
 ALL = "(all)"
 UNKNOWN = "(unknown)"
+#: The dimensions in which one merchant has several values.
+PAID_BY = ["payment_system_name", "tariff_name"]
 COUNTS = ["all_attempts", N]
 SUMS = [GMV, FEES, COST, REV, RISK]
 
@@ -19,27 +21,44 @@ def _level(name: str) -> Column:
     return F.when(F.grouping(name) == 1, F.lit(ALL)).otherwise(F.col(name)).alias(f"_{name}")
 
 
-def _rolled_up(df: DataFrame, keys: list[str], dimensions: list[str], measures: list[str]) -> DataFrame:
-    """Sums of ``measures`` by ``keys`` and each subset of ``dimensions``; the others read '(all)'."""
-    subsets = [[]]
-    for name in dimensions:
+def _subsets(names: list[str]) -> list[list[str]]:
+    subsets: list[list[str]] = [[]]
+    for name in names:
         subsets += [[*s, name] for s in subsets]
-    sums = [F.sum(m).alias(m) for m in measures]
-    rolled = df.groupingSets([[*keys, *s] for s in subsets], *keys, *dimensions).agg(*sums, *[_level(d) for d in dimensions])
-    return rolled.drop(*dimensions).withColumnsRenamed({f"_{d}": d for d in dimensions})
+    return subsets
+
+
+def _first_of_merchant(names: list[str]) -> dict[str, Column]:
+    """For each subset of ``names``, whether a row is its merchant's first of the month with a valid payment and these values.
+
+    Their sums count each merchant once at that level.
+    """
+    before = Window.partitionBy("payment_month", "account_id").orderBy("payment_system_id", "tariff_id").rowsBetween(Window.unboundedPreceding, -1)
+    flags = {}
+    for subset in _subsets(names):
+        values = F.struct(F.lit(ALL).alias("all"), *subset)
+        seen = F.array_contains(F.collect_set(F.when(F.col(N) > 0, values)).over(before), values)
+        flags[_merchants(subset)] = ((F.col(N) > 0) & ~seen).cast("long")
+    return flags
+
+
+def _merchants(subset: list[str]) -> str:
+    return "_".join(["_merchants", *subset])
 
 
 def dashboard_cube(priced: DataFrame, accounts: DataFrame, risk_profiles: DataFrame, systems: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Monthly economics for each of the 16 subsets of provider, tariff, risk level and segment.
 
-    The fact is first summed by merchant, provider, tariff and month.
-    Provider and tariff are rolled up within each merchant, so a merchant has
-    one row at each of their levels and counts once there; risk level and
-    segment belong to the merchant and are rolled up last, over a few rows.
+    The fact is shuffled once, by month and merchant, and summed by these,
+    provider and tariff.  There each merchant is marked once for every subset of provider and tariff; risk
+    level and segment belong to the merchant.  So all measures add up, and the
+    levels are rolled up last, over a few rows.
     """
     per_merchant = (
         flag_valid(priced)
-        .groupBy(F.col("pricing_month").alias("payment_month"), "account_id", "payment_system_id", "tariff_id")
+        .withColumnRenamed("pricing_month", "payment_month")
+        .repartition("payment_month", "account_id")
+        .groupBy("payment_month", "account_id", "payment_system_id", "tariff_id")
         .agg(F.count(F.lit(1)).alias("all_attempts"), *valid_aggs(N, *SUMS))
     )
     named = (
@@ -47,15 +66,24 @@ def dashboard_cube(priced: DataFrame, accounts: DataFrame, risk_profiles: DataFr
         .join(bounded_broadcast(tariffs.select("tariff_id", "tariff_name")), "tariff_id", "left")
         .fillna(UNKNOWN, ["payment_system_name", "tariff_name"])
     )
-    levels = _rolled_up(named, ["payment_month", "account_id"], ["payment_system_name", "tariff_name"], COUNTS + SUMS)
+    flags = _first_of_merchant(PAID_BY)
     merchants = accounts.select("account_id", "business_segment").join(
         risk_profiles.select("account_id", "risk_level"), "account_id", "full")
-    described = levels.join(merchants, "account_id", "left").fillna(UNKNOWN, ["risk_level", "business_segment"])
-    keys = ["payment_month", "payment_system_name", "tariff_name"]
-    described = described.groupBy(*keys, "risk_level", "business_segment").agg(
-        F.count_if(F.col(N) > 0).alias("transacting_accounts"), *[F.sum(m).alias(m) for m in COUNTS + SUMS])
+    described = named.withColumns(flags).join(merchants, "account_id", "left").fillna(UNKNOWN, ["risk_level", "business_segment"])
+    dimensions = [*PAID_BY, "risk_level", "business_segment"]
+    summed = described.groupBy("payment_month", *dimensions).agg(*[F.sum(m).alias(m) for m in [*COUNTS, *SUMS, *flags]])
+    counted = F.lit(None)
+    for subset in _subsets(PAID_BY):
+        here = F.lit(True)
+        for name in PAID_BY:
+            here = here & (F.grouping(name) == (0 if name in subset else 1))
+        counted = F.when(here, F.sum(_merchants(subset))).otherwise(counted)
+    cube = (
+        summed.groupingSets([["payment_month", *s] for s in _subsets(dimensions)], "payment_month", *dimensions)
+        .agg(*[F.sum(m).alias(m) for m in COUNTS + SUMS], counted.alias("transacting_accounts"), *[_level(d) for d in dimensions])
+        .drop(*dimensions).withColumnsRenamed({f"_{d}": d for d in dimensions})
+    )
     counts = [*COUNTS, "transacting_accounts"]
-    cube = _rolled_up(described, keys, ["risk_level", "business_segment"], counts + SUMS)
     return finish(
         cube.withColumns({c: F.col(c).cast(LongType()) for c in counts}),
         ["payment_month", "payment_system_name", "tariff_name", "risk_level", "business_segment"],

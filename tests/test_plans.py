@@ -8,6 +8,7 @@ import pytest
 from spreadbook import jobs
 from spreadbook.operators.attempts import valid_payments
 from spreadbook.operators.pricing import attach_tariff
+from spreadbook.plans.cube import dashboard_cube
 from spreadbook.sources.tables import Tables
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -73,3 +74,10 @@ def test_partitions_of_priced_payments_grow_with_their_number(spark, small_dir,
     tables = Tables(spark, small_dir)
     looked_up = attach_tariff(tables.payment_attempts, tables.subscriptions)
     assert looked_up.rdd.getNumPartitions() >= tables.payment_attempts.count() / 100
+
+
+def test_cube_rolls_up_no_rows_of_single_merchants(spark, small_dir):
+    tables, priced = jobs._payments(spark, small_dir)
+    result = dashboard_cube(priced, tables.accounts, tables.account_risk_profiles, tables.payment_systems, tables.tariffs)
+    copied = [b for b in plan_text(result).split("\n\n") if ") Expand" in b]
+    assert copied and all("account_id" not in b for b in copied), copied

@@ -102,13 +102,20 @@ def recommend_tariffs(attempts: DataFrame, subscriptions: DataFrame, conditions:
 
     A tariff costs its rates on the merchant's valid payments plus its price
     for each month with one.  Only active tariffs with a rate for every
-    provider used are recommended.  The payments are first summed by merchant,
-    provider and month; the tariffs and rates, a few rows each, come as arrays.
+    provider used are recommended.  The payments are first summed by merchant
+    and provider, so the tariffs, a few rows, meet a few rows of each merchant.
     """
     volumes = (
         valid_payments(attempts, ["account_id", "payment_system_id", "created_at", "amount"])
-        .groupBy("account_id", "payment_system_id", month_of("created_at").alias("_month"))
-        .agg(F.sum("amount").alias("_volume"), F.max("created_at").alias("_latest"))
+        .groupBy("account_id", "payment_system_id")
+        .agg(F.sum("amount").alias("_volume"), F.collect_set(month_of("created_at")).alias("_months"), F.max("created_at").alias("_latest"))
+        .groupBy("account_id")
+        .agg(
+            F.size(F.array_distinct(F.flatten(F.collect_list("_months")))).cast(LongType()).alias("_n_months"),
+            F.max("_latest").alias("_latest"),
+            F.collect_list(F.struct("payment_system_id", "_volume")).alias("_volumes"),
+        )
+        .select("account_id", "_n_months", "_latest", F.inline("_volumes"))
     )
     rates = conditions.groupBy("payment_system_id").agg(
         F.map_from_entries(F.collect_list(F.struct("tariff_id", "client_fee_rate"))).alias("_rates")
@@ -116,20 +123,14 @@ def recommend_tariffs(attempts: DataFrame, subscriptions: DataFrame, conditions:
     offers = tariffs.agg(F.collect_list(F.struct(
         "tariff_id", "monthly_price", F.coalesce("is_active", F.lit(True)).alias("is_active")))).scalar()
     offered = volumes.join(bounded_broadcast(rates), "payment_system_id", "left").withColumn("_offers", offers).select(
-        "account_id", "_month", "_volume", "_latest", "_rates", F.inline("_offers")
+        "account_id", "_n_months", "_volume", "_latest", "_rates", F.inline("_offers")
     )
     fee = F.col("_volume") * F.try_element_at("_rates", F.col("tariff_id"))
-    tariff = ["account_id", "tariff_id", "monthly_price", "is_active"]
+    price = F.col("monthly_price") * F.col("_n_months")
     costs = (
         offered.withColumn("_fee", fee)
-        .groupBy(*tariff, "_month")
-        .agg(F.sum("_fee").alias("_fee"), F.count_if(F.col("_fee").isNull()).alias("_unrated"), F.max("_latest").alias("_latest"))
-        .groupBy(*tariff)
-        .agg(
-            F.when(F.sum("_unrated") == 0, F.round(F.sum("_fee") + F.col("monthly_price") * F.count(F.lit(1)), 2)).cast(TOTAL)
-            .alias("cost"),
-            F.max("_latest").alias("_latest"),
-        )
+        .groupBy("account_id", "tariff_id", "monthly_price", "is_active", "_n_months", "_latest")
+        .agg(F.when(F.count_if(F.col("_fee").isNull()) == 0, F.round(F.sum("_fee") + price, 2)).cast(TOTAL).alias("cost"))
     )
     merchants = costs.groupBy("account_id").agg(
         F.max("_latest").alias("_latest"), F.collect_list(F.struct("tariff_id", "cost", "is_active")).alias("_costs")

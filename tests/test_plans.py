@@ -81,3 +81,9 @@ def test_cube_rolls_up_no_rows_of_single_merchants(spark, small_dir):
     result = dashboard_cube(priced, tables.accounts, tables.account_risk_profiles, tables.payment_systems, tables.tariffs)
     copied = [b for b in plan_text(result).split("\n\n") if ") Expand" in b]
     assert copied and all("account_id" not in b for b in copied), copied
+
+
+def test_offers_of_tariffs_are_not_shuffled_with_each_month(spark, small_dir):
+    text = plan_text(jobs.recommend_tariffs(spark, small_dir))
+    assert "monthly_price" in text
+    assert not [b for b in text.split("\n\n") if ") Exchange" in b and "monthly_price" in b]

@@ -121,12 +121,11 @@ def publish_priced_tables(spark: SparkSession, path: str, out: str) -> dict[str,
     t = Tables(spark, path)
     result = price_payments(
         t.payment_attempts, t.subscriptions, t.account_risk_profiles, t.tariff_payment_conditions,
-        t.payment_system_volume_tiers,
+        t.payment_system_volume_tiers, gather=lambda payments: clustered_for_write(payments, ["payment_month"], "payment_id"),
     )
     version_dir = f"{out.rstrip('/')}/v={new_version()}"
     result.monthly_pricing.write.mode("error").parquet(f"{version_dir}/payment_system_monthly_pricing")
-    payments = clustered_for_write(result.payments, ["pricing_month"], "payment_id")
-    payments.write.mode("error").partitionBy("pricing_month").parquet(f"{version_dir}/payments")
+    result.payments.write.mode("error").partitionBy("pricing_month").parquet(f"{version_dir}/payments")
     mark_complete(spark, version_dir)
     return {
         "payment_system_monthly_pricing": read_published(spark, out, "payment_system_monthly_pricing", MONTHLY_PRICING),

@@ -7,7 +7,7 @@ import pytest
 
 from spreadbook import jobs
 from spreadbook.operators.attempts import valid_payments
-from spreadbook.operators.pricing import attach_tariff
+from spreadbook.operators.pricing import attach_tariff, price_payments
 from spreadbook.plans.cube import dashboard_cube
 from spreadbook.sources.tables import Tables
 
@@ -87,3 +87,11 @@ def test_offers_of_tariffs_are_not_shuffled_with_each_month(spark, small_dir):
     text = plan_text(jobs.recommend_tariffs(spark, small_dir))
     assert "monthly_price" in text
     assert not [b for b in text.split("\n\n") if ") Exchange" in b and "monthly_price" in b]
+
+
+def test_payments_are_gathered_before_rates_and_money_are_added(spark, small_dir):
+    t = Tables(spark, small_dir)
+    result = price_payments(t.payment_attempts, t.subscriptions, t.account_risk_profiles, t.tariff_payment_conditions,
+                            t.payment_system_volume_tiers, gather=lambda payments: payments.repartition("payment_month"))
+    gathered = [b for b in plan_text(result.payments).split("\n\n") if ") Exchange" in b and "hashpartitioning(payment_month" in b]
+    assert len(gathered) == 1 and "client_fee" not in gathered[0] and "provider_cost_rate" not in gathered[0]

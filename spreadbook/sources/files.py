@@ -164,8 +164,8 @@ def load_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new CSV folder with a header: NULL as an empty field, empty text in quotes."""
-    writer = df.write.option("emptyValue", '""')
+    """Write ``df`` as a new folder of gzipped CSV files with a header: NULL as an empty field, empty text in quotes."""
+    writer = df.write.option("emptyValue", '""').option("compression", "gzip")
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(path)

@@ -119,3 +119,10 @@ def test_conform_derives_the_margin_rate_of_priced_rows(spark, small_dir):
     conformed = files.conform_table(priced.drop("platform_margin_rate"), "payments")
     assert conformed.columns == PRICED_COLUMNS
     assert _rows(conformed) == _rows(priced.select(*PRICED_COLUMNS))
+
+
+def test_csv_export_is_compressed(spark, scratch):
+    folder = os.path.join(scratch, "csv")
+    files.export_csv(spark.range(10), folder)
+    parts = [name for name in os.listdir(folder) if name.startswith("part-")]
+    assert parts and all(name.endswith(".csv.gz") for name in parts)

@@ -13,12 +13,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from spreadbook.functions.joins import shuffle_partitions
+from spreadbook.functions.joins import DEFAULT_BROADCAST_ROWS, partitions_for, shuffle_partitions
 from spreadbook.operators.pricing import PRICED_COLUMNS, price_payments
 from spreadbook.sources.storage import shared_folder
 from spreadbook.sources.schemas import INPUT_TABLES, MONTHLY_PRICING, PRICED_PAYMENTS, column_names
@@ -77,6 +78,17 @@ def clustered_for_write(df: DataFrame, partition_columns: list[str], spread_colu
     return df.repartition(*[F.col(c) for c in partition_columns], bucket)
 
 
+def distinct_for_write(df: DataFrame, partition_columns: list[str], spread_column: str) -> DataFrame:
+    """Distinct rows, gathered as by :func:`clustered_for_write`, with one shuffle for both.
+
+    A task holds its rows twice, to compare and to sort them, so there are twice as many as for other steps.
+    """
+    n = partitions_for(df.sparkSession, 2 * df.count())
+    buckets = max(1, shuffle_partitions(df.sparkSession) // 8)
+    spread = df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(spread_column)), F.lit(buckets)))
+    return spread.repartition(n, *partition_columns, "_bucket").distinct().drop("_bucket")
+
+
 def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
@@ -232,18 +244,30 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
 def _orphan_rows(child: DataFrame, links: list[tuple[str, str, str]], parents: dict[str, DataFrame]) -> DataFrame:
     """Rows whose non-NULL linking id is missing from its parent, counted once per row.
 
-    The child is first reduced to one row per combination of its linking
-    ids, so parent lookups move one row per combination.
+    Parents of few rows are looked up where the child's rows are.  For the
+    others the child is reduced to one row per combination of linking ids, so
+    their lookups move one row per combination.
     """
-    cols = [c for c, _, _ in links]
-    combos = child.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
-    missing = None
-    for i, (col, parent, pcol) in enumerate(links):
-        keys = parents[parent].select(F.col(pcol).alias(f"_k{i}"), F.lit(True).alias(f"_hit{i}")).distinct()
-        combos = combos.join(keys, combos[col] == keys[f"_k{i}"], "left")
-        gone = F.col(col).isNotNull() & F.col(f"_hit{i}").isNull()
-        missing = gone if missing is None else (missing | gone)
-    return combos.agg(F.coalesce(F.sum(F.when(missing, F.col("_rows"))), F.lit(0)).cast(LongType()).alias("orphan_rows"))
+    large = []
+    rows = child.select(*[c for c, _, _ in links], F.lit(False).alias("_missing"))
+    for link in links:
+        if parents[link[1]].count() > DEFAULT_BROADCAST_ROWS:
+            large.append(link)
+        else:
+            rows = _mark_orphans(rows, link, parents, F.broadcast)
+    rows = rows.groupBy(*[c for c, _, _ in large], "_missing").agg(F.count(F.lit(1)).alias("_rows"))
+    for link in large:
+        rows = _mark_orphans(rows, link, parents)
+    return rows.agg(F.coalesce(F.sum(F.when(F.col("_missing"), F.col("_rows"))), F.lit(0)).cast(LongType()).alias("orphan_rows"))
+
+
+def _mark_orphans(rows: DataFrame, link: tuple[str, str, str], parents: dict[str, DataFrame],
+                  hint: Callable[[DataFrame], DataFrame] = lambda keys: keys) -> DataFrame:
+    """Sets ``_missing`` where the linking id has no parent."""
+    col, parent, key = link
+    keys = parents[parent].select(F.col(key).alias("_key"), F.lit(True).alias("_hit")).distinct()
+    gone = F.col(col).isNotNull() & F.col("_hit").isNull()
+    return rows.join(hint(keys), F.col(col) == F.col("_key"), "left").withColumn("_missing", F.col("_missing") | gone).drop("_key", "_hit")
 
 
 def _read_complete(spark: SparkSession, path: str, table: str, schema: StructType, form: str) -> DataFrame:
@@ -272,12 +296,13 @@ def refresh_tables(spark: SparkSession, path: str, out: str, schemas: dict[str,
     version_dir = f"{out.rstrip('/')}/v={new_version()}"
     given = {name: _read_complete(spark, path, name, schema, form) for name, schema in schemas.items()}
     for name, df in given.items():
-        df = conform_table(df, name).distinct()
+        df = conform_table(df, name)
         if name in ("payments", "payment_attempts"):
             df = df.withColumn("payment_month", F.trunc(F.col("created_at").cast("date"), "month"))
-            clustered_for_write(df, ["payment_month"], "payment_id").write.partitionBy("payment_month").parquet(f"{version_dir}/{name}")
+            rows = distinct_for_write(df, ["payment_month"], "payment_id")
+            rows.write.option("compression", "zstd").partitionBy("payment_month").parquet(f"{version_dir}/{name}")
         else:
-            df.write.parquet(f"{version_dir}/{name}")
+            df.distinct().write.parquet(f"{version_dir}/{name}")
     tables = {name: spark.read.schema(schema).parquet(f"{version_dir}/{name}").select(*column_names(schema))
               for name, schema in schemas.items()}
     report = _load_report(tables).checkpoint()

@@ -9,6 +9,7 @@ from spreadbook import jobs
 from spreadbook.operators.attempts import valid_payments
 from spreadbook.operators.pricing import attach_tariff, price_payments
 from spreadbook.plans.cube import dashboard_cube
+from spreadbook.sources.files import distinct_for_write
 from spreadbook.sources.tables import Tables
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -95,3 +96,12 @@ def test_payments_are_gathered_before_rates_and_money_are_added(spark, small_dir
                             t.payment_system_volume_tiers, gather=lambda payments: payments.repartition("payment_month"))
     gathered = [b for b in plan_text(result.payments).split("\n\n") if ") Exchange" in b and "hashpartitioning(payment_month" in b]
     assert len(gathered) == 1 and "client_fee" not in gathered[0] and "provider_cost_rate" not in gathered[0]
+
+
+
+
+
+def test_distinct_rows_are_gathered_for_a_write_by_one_shuffle(spark, small_dir):
+    attempts = Tables(spark, small_dir).payment_attempts
+    text = plan_text(distinct_for_write(attempts, ["status"], "payment_id"))
+    assert len([b for b in text.split("\n\n") if ") Exchange" in b]) == 1

@@ -8,6 +8,7 @@ import pytest
 from spreadbook import jobs
 from spreadbook.operators.attempts import valid_payments
 from spreadbook.operators.pricing import attach_tariff, price_payments
+from spreadbook.plans.analysis import SPAN_END, SPAN_START, billed_subscriptions
 from spreadbook.plans.cube import dashboard_cube
 from spreadbook.sources.files import distinct_for_write
 from spreadbook.sources.tables import Tables
@@ -100,6 +101,12 @@ def test_payments_are_gathered_before_rates_and_money_are_added(spark, small_dir
 
 
 
+def test_billing_holds_no_row_for_each_month_of_an_account(spark, small_dir):
+    t = Tables(spark, small_dir)
+    text = plan_text(billed_subscriptions(t.subscriptions, t.tariffs, t.accounts, SPAN_START, SPAN_END))
+    grouped = [b for b in text.split("\n\n") if "Aggregate\n" in b]
+    assert grouped and all("payment_month" not in b for b in grouped), grouped
+
 
 def test_distinct_rows_are_gathered_for_a_write_by_one_shuffle(spark, small_dir):
     attempts = Tables(spark, small_dir).payment_attempts

@@ -20,6 +20,7 @@ are not read.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,6 +43,8 @@ MONTHS = StructType([
     *(f for f in MONTHLY_PRICING.fields if f.name != "monthly_pricing_id"),
     StructField("batch", LongType()), StructField("since", LongType()), RUN,
 ])
+#: Payments of a provider and month that one file holds, on average.
+ROWS_PER_FILE = 100_000
 #: The partition columns of each table.
 STORED_BY = {"payments": ["pricing_month", "payment_system_id"], "months": []}
 
@@ -112,8 +115,10 @@ class IncrementalPricer:
         )
         moved = months.filter("_tier != volume_tier_id").select(*PROVIDER_MONTH)
         again = conform_payment_attempts(self.priced(spark, moved).select(*ATTEMPT_COLUMNS))
-        priced = price_conformed(again.unionByName(new), self.subscriptions, self.risk_profiles, self.conditions, months)
-        rows = clustered_for_write(priced, STORED_BY["payments"], "payment_id").withColumn("run", F.lit(run))
+        changed = again.unionByName(new)
+        files = math.ceil(changed.count() / months.count() / ROWS_PER_FILE)
+        priced = price_conformed(changed, self.subscriptions, self.risk_profiles, self.conditions, months)
+        rows = clustered_for_write(priced, STORED_BY["payments"], "payment_id", files).withColumn("run", F.lit(run))
         rows.select(*PAYMENTS.fieldNames()).write.mode("append").partitionBy(*STORED_BY["payments"]).parquet(f"{self.out}/payments")
         self._finish(months.select(*MONTHS.fieldNames()))
 

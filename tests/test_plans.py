@@ -2,12 +2,16 @@
 
 import contextlib
 import io
+import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from spreadbook import jobs
+from spreadbook.functions.joins import hot_keys
 from spreadbook.operators.attempts import valid_payments
 from spreadbook.operators.pricing import attach_tariff, price_payments
+from spreadbook.operators.tiers import monthly_volumes
 from spreadbook.plans.analysis import SPAN_END, SPAN_START, billed_subscriptions
 from spreadbook.plans.cube import dashboard_cube
 from spreadbook.sources.files import distinct_for_write
@@ -99,6 +103,16 @@ def test_payments_are_gathered_before_rates_and_money_are_added(spark, small_dir
     assert len(gathered) == 1 and "client_fee" not in gathered[0] and "provider_cost_rate" not in gathered[0]
 
 
+def test_a_merchant_with_many_payments_is_dealt_over_small_buckets(spark):
+    rows = spark.range(400_000).select(F.when(F.col("id") < 300_000, 0).otherwise(F.col("id")).alias("account_id"))
+    assert [tuple(r) for r in hot_keys(rows, "account_id", 400_000).collect()] == [(0, 6)]
+
+
+def test_copies_are_found_in_partitions_that_grow_with_the_payments(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("spreadbook.functions.joins.ROWS_PER_TASK", 100)
+    attempts = Tables(spark, small_dir).payment_attempts
+    n = math.ceil(attempts.count() / 100)
+    assert f", {n})" in "".join(b for b in plan_text(monthly_volumes(attempts)).split("\n\n") if "hashpartitioning(payment_id" in b)
 
 
 def test_billing_holds_no_row_for_each_month_of_an_account(spark, small_dir):

@@ -118,6 +118,11 @@ def test_stateful_streams_count_each_payment_once(spark, small_dir, staged, scra
 def test_a_small_batch_leaves_one_file_for_each_provider_and_month(spark, small_dir, scratch):
     t = Tables(spark, small_dir)
     pricer = IncrementalPricer(scratch, t.subscriptions, t.account_risk_profiles, t.tariff_payment_conditions, t.payment_system_volume_tiers)
-    pricer.process(t.payment_attempts.distinct(), 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        pricer.process(t.payment_attempts.distinct(), 0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     stored = spark.read.parquet(f"{scratch}/payments")
     assert len(stored.inputFiles()) == stored.select("pricing_month", "payment_system_id").distinct().count()

@@ -4,10 +4,12 @@ A provider-month's tier prices its whole volume, so a late valid payment can
 change the cost rate and fees of every payment of that provider and month.
 Each micro-batch therefore
 
-1. adds its valid amounts to the monthly volumes so far and finds the tiers;
-2. prices its own rows, and again the rows so far of those provider-months
-   whose tier moved; no other row is read;
-3. appends both to the table ``payments``, and then one row for each of its
+1. drops the payments that an earlier batch had; of these only the ids in the
+   batch's own provider-months are read;
+2. adds its valid amounts to the monthly volumes so far and finds the tiers;
+3. prices its own rows, and again the rows so far of those provider-months
+   whose tier moved;
+4. appends both to the table ``payments``, and then one row for each of its
    provider-months to the small table ``months``.
 
 Both are plain Parquet that only grows.  The latest row of a provider-month
@@ -23,18 +25,19 @@ from __future__ import annotations
 import math
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from spreadbook.functions.joins import bounded_broadcast
+from spreadbook.functions.joins import bounded_broadcast, partitions_for
 from spreadbook.operators.attempts import ATTEMPT_COLUMNS, conform_payment_attempts
 from spreadbook.operators.pricing import PRICED_COLUMNS, price_conformed
 from spreadbook.operators.tiers import assign_volume_tier, monthly_volumes
 from spreadbook.plans.kpis import finish_monthly_kpis, monthly_sums
 from spreadbook.sources.files import clustered_for_write
 from spreadbook.sources.schemas import MONTHLY_PRICING, PRICED_PAYMENTS, column_names
-from spreadbook.streaming.attempts import _run, distinct_attempts
+from spreadbook.streaming.attempts import _run
 
 PROVIDER_MONTH = ["payment_system_id", "pricing_month"]
 RUN = StructField("run", StringType())
@@ -90,19 +93,40 @@ class IncrementalPricer:
     def monthly_kpis(self, spark: SparkSession) -> DataFrame:
         return finish_monthly_kpis(monthly_sums(self.priced(spark)))
 
+    def _unseen(self, attempts: DataFrame, touched: DataFrame) -> DataFrame:
+        """The attempts whose payment no earlier batch had.
+
+        Copies of a payment share its provider and month, so only ids stored for those in ``touched`` are read.
+        """
+        ids, stored = attempts.select("payment_id"), self.priced(attempts.sparkSession, touched).select("payment_id")
+        sought = bounded_broadcast(ids)
+        if sought is ids:  # too many to broadcast
+            n = partitions_for(attempts.sparkSession, ids.count())
+            sought, stored = ids.repartition(n, "payment_id").hint("shuffle_hash"), stored.repartition(n, "payment_id")
+        seen = stored.join(sought, "payment_id", "left_semi").checkpoint()
+        return attempts.join(bounded_broadcast(seen), "payment_id", "left_anti")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Prices one micro-batch of payments that no earlier batch had."""
+        """Prices the payments of one micro-batch, copies allowed, that no earlier batch had."""
         spark = batch.sparkSession
         before = self._months(spark).checkpoint()
         if not before.filter(F.col("batch") >= batch_id).isEmpty():
             return
-        new = conform_payment_attempts(batch).checkpoint()
-        if new.isEmpty():
+        attempts = conform_payment_attempts(batch).persist(StorageLevel.DISK_ONLY)  # of which each step reads only its own columns
+        try:
+            self._append(attempts, before, batch_id)
+        finally:
+            attempts.unpersist()
+
+    def _append(self, new: DataFrame, before: DataFrame, batch_id: int) -> None:
+        spark = new.sparkSession
+        if not before.isEmpty():
+            new = self._unseen(new, new.select("payment_system_id", F.col("payment_month").alias("pricing_month")).distinct())
+        added = monthly_volumes(new).select(*PROVIDER_MONTH, "monthly_volume").checkpoint()
+        if added.isEmpty():
             return
-        added = monthly_volumes(new).select(*PROVIDER_MONTH, "monthly_volume")
-        touched = new.select("payment_system_id", F.col("payment_month").alias("pricing_month")).distinct()
         volumes = (
-            before.join(touched, PROVIDER_MONTH, "left_semi").select(*PROVIDER_MONTH, "monthly_volume").unionByName(added)
+            before.join(added, PROVIDER_MONTH, "left_semi").select(*PROVIDER_MONTH, "monthly_volume").unionByName(added)
             .groupBy(*PROVIDER_MONTH).agg(F.sum("monthly_volume").cast("decimal(22,2)").alias("monthly_volume"))
         )
         run = uuid.uuid4().hex
@@ -117,9 +141,11 @@ class IncrementalPricer:
         again = conform_payment_attempts(self.priced(spark, moved).select(*ATTEMPT_COLUMNS))
         changed = again.unionByName(new)
         files = math.ceil(changed.count() / months.count() / ROWS_PER_FILE)
-        priced = price_conformed(changed, self.subscriptions, self.risk_profiles, self.conditions, months)
-        rows = clustered_for_write(priced, STORED_BY["payments"], "payment_id", files).withColumn("run", F.lit(run))
-        rows.select(*PAYMENTS.fieldNames()).write.mode("append").partitionBy(*STORED_BY["payments"]).parquet(f"{self.out}/payments")
+        priced = price_conformed(
+            changed, self.subscriptions, self.risk_profiles, self.conditions, months,
+            gather=lambda payments: clustered_for_write(payments, ["payment_month", "payment_system_id"], "payment_id", files),
+        )
+        priced.withColumn("run", F.lit(run)).select(*PAYMENTS.fieldNames()).write.mode("append").partitionBy(*STORED_BY["payments"]).parquet(f"{self.out}/payments")
         self._finish(months.select(*MONTHS.fieldNames()))
 
     def _finish(self, months: DataFrame) -> None:
@@ -130,6 +156,6 @@ class IncrementalPricer:
 def run_incremental_pricing(stream: DataFrame, pricer: IncrementalPricer, checkpoint: str) -> None:
     """Drive ``pricer`` over the attempt stream until all available input is processed.
 
-    Re-delivered copies are dropped by the stream's own state, whenever they arrive.
+    The pricer drops re-delivered copies, whenever they arrive, so the stream keeps no state.
     """
-    _run(distinct_attempts(stream).writeStream.foreachBatch(pricer.process), checkpoint)
+    _run(stream.writeStream.foreachBatch(pricer.process), checkpoint)

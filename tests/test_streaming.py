@@ -126,3 +126,15 @@ def test_a_small_batch_leaves_one_file_for_each_provider_and_month(spark, small_
         spark.conf.set("spark.sql.shuffle.partitions", before)
     stored = spark.read.parquet(f"{scratch}/payments")
     assert len(stored.inputFiles()) == stored.select("pricing_month", "payment_system_id").distinct().count()
+
+
+def test_a_payment_that_comes_again_in_a_later_batch_is_priced_once_without_stream_state(spark, small_dir, staged, scratch):
+    t = Tables(spark, small_dir)
+    pricer = IncrementalPricer(f"{scratch}/out", t.subscriptions, t.account_risk_profiles, t.tariff_payment_conditions, t.payment_system_volume_tiers)
+    _feed(spark, staged, 1, f"{scratch}/inbox")
+    run_incremental_pricing(_stream(spark, f"{scratch}/inbox"), pricer, f"{scratch}/checkpoint")
+    assert not os.path.exists(f"{scratch}/checkpoint/state")
+    pricer.process(t.payment_attempts, 1)  # the first file's payments again, and all others
+    assert_same(pricer.priced(spark), small_dir, pricing_sql.PRICE_PAYMENTS_SQL)
+    pricer.process(t.payment_attempts, 2)
+    assert pricer.priced(spark).count() == t.payment_attempts.distinct().count()
